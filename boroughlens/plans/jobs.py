@@ -24,16 +24,7 @@ from boroughlens.operators import (
 from boroughlens.plans import tables as T
 from boroughlens.sources import conform, sinks
 
-# Fixed clock of a run, the morning after the last event day.
-NOW = dt.datetime(2026, 5, 2, 0, 0, 0)
-TODAY = dt.date(2026, 5, 2)
-# Default dashboard window: all of history, inclusive.
-WINDOW_START = dt.date(2015, 1, 1)
-WINDOW_END = dt.date(2026, 12, 31)
-# Default ingest window: all of history, half-open.
-INGEST_START = dt.date(2015, 1, 1)
-INGEST_END = dt.date(2027, 1, 1)
-
+from boroughlens.params import COMPARE_BOROUGHS, INGEST_END, INGEST_START, NOW, TODAY, TREND_BOROUGH, WINDOW_END, WINDOW_START
 
 # Ingest: typed bronze tables.
 
@@ -263,11 +254,11 @@ def complaint_overview(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW
     return complaints.complaint_overview(served)
 
 
-def complaint_trend(spark: SparkSession, sf_dir: str, borough: str = "BROOKLYN", start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+def complaint_trend(spark: SparkSession, sf_dir: str, borough: str = TREND_BOROUGH, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
     return complaints.complaint_trend(T.complaint_fact(spark, sf_dir), borough, start, end)
 
 
-def compare_boroughs(spark: SparkSession, sf_dir: str, left: str = "BROOKLYN", right: str = "QUEENS") -> DataFrame:
+def compare_boroughs(spark: SparkSession, sf_dir: str, left: str = COMPARE_BOROUGHS[0], right: str = COMPARE_BOROUGHS[1]) -> DataFrame:
     return complaints.compare_boroughs(T.complaint_fact(spark, sf_dir), left, right)
 
 
