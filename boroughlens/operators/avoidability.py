@@ -227,7 +227,8 @@ def avoidability_scores(street: DataFrame, crime: DataFrame, transit: DataFrame,
         band = F.when(cond, label) if band is None else band.when(cond, label)
     band = band.otherwise(LOWEST_BAND)
     rotation = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for kv in FEATURE_ROTATION.items() for x in kv]), F.col("borough")), F.lit(0))
-    pick = F.get(F.col("signal_options"), F.pmod(rotation, F.size("signal_options")))
+    n_opts = F.coalesce(F.size("signal_options"), F.lit(0))
+    pick = F.when(n_opts > 0, F.get(F.col("signal_options"), F.pmod(rotation, F.greatest(n_opts, F.lit(1)))))
     scored = base.withColumn("avoidability_score", score)
     return scored.select(
         *[c for c in base.columns if c != "signal_options"],

@@ -203,47 +203,3 @@ p AS (SELECT * FROM s WHERE crimes > 0),
 c AS (SELECT * FROM p WHERE k = (SELECT min(k) FROM p))
 SELECT slice_kind, slice_name, crimes, crimes / sum(crimes) OVER ()::DOUBLE AS share FROM c
 ORDER BY crimes DESC, slice_name"""
-
-
-def by_query() -> dict[str, str]:
-    return {
-        "nta_demographics": NTA_DEMOGRAPHICS_SQL,
-        "borough_demographics": BOROUGH_DEMOGRAPHICS_SQL,
-        "borough_income_rent": BOROUGH_INCOME_RENT_SQL,
-        "list_nta": LIST_NTA_SQL,
-        "richest_nta": RICHEST_NTA_SQL,
-        "complaint_volume_by_day": COMPLAINT_VOLUME_BY_DAY_SQL,
-        "dim_building": DIM_BUILDING_SQL,
-        "dim_complaint_type": DIM_COMPLAINT_TYPE_SQL,
-        "dim_geo": DIM_GEO_SQL,
-        "complaint_data_range": COMPLAINT_DATA_RANGE_SQL,
-        "complaints_with_fallback": COMPLAINTS_WITH_FALLBACK_SQL,
-        "complaint_window_count": COMPLAINT_WINDOW_COUNT_SQL,
-        "complaints_by_borough": COMPLAINTS_BY_BOROUGH_SQL,
-        "complaints_daily": COMPLAINTS_DAILY_SQL,
-        "top_complaint_types": TOP_COMPLAINT_TYPES_SQL,
-        "complaint_trend": COMPLAINT_TREND_SQL,
-        "compare_boroughs": COMPARE_BOROUGHS_SQL,
-        "building_lookup": BUILDING_LOOKUP_SQL,
-        "busiest_boroughs": BUSIEST_BOROUGHS_SQL,
-        "crime_by_borough_day": CRIME_BY_BOROUGH_DAY_SQL,
-        "crime_by_hour": CRIME_BY_HOUR_SQL,
-        "offense_counts": OFFENSE_COUNTS_SQL,
-        "borough_law_counts": BOROUGH_LAW_COUNTS_SQL,
-        "top_offense_names": TOP_OFFENSE_NAMES_SQL,
-        "crime_data_range": CRIME_DATA_RANGE_SQL,
-        "crime_window_count": CRIME_WINDOW_COUNT_SQL,
-        "crime_by_borough": CRIME_BY_BOROUGH_SQL,
-        "crime_by_law_category": CRIME_BY_LAW_CATEGORY_SQL,
-        "weekday_hour_density": WEEKDAY_HOUR_DENSITY_SQL,
-        "hourly_profile": HOURLY_PROFILE_SQL,
-        "daily_offense_ranks": DAILY_OFFENSE_RANKS_SQL,
-        "daily_crime_trend": DAILY_CRIME_TREND_SQL,
-        "top_offenses": TOP_OFFENSES_SQL,
-        "crime_rate_per_100k": CRIME_RATE_PER_100K_SQL,
-        "sample_map_points": SAMPLE_MAP_POINTS_SQL,
-        "latest_window": LATEST_WINDOW_SQL,
-        "offense_family": OFFENSE_FAMILY_SQL,
-        "density_heatmap": DENSITY_HEATMAP_SQL,
-        "filing_mix": FILING_MIX_SQL,
-    }

@@ -4,13 +4,13 @@ boosted trees.
 Both are ``pyspark.ml`` pipelines, so fitting and scoring are distributed
 Spark jobs.  Category inputs go through ``StringIndexer`` with
 ``handleInvalid="keep"`` so unseen values still score; NULL numeric inputs
-are imputed with means learned from training rows only.
+are filled with means learned from training rows only.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +34,24 @@ def _risk_frame(df: DataFrame) -> DataFrame:
     )
 
 
-def risk_pipeline() -> Pipeline:
+def _fill_stage(train: DataFrame, numeric: list[str], filled: list[str]) -> SQLTransformer:
+    """Fill NULL inputs with their mean over the training rows (0 when a column
+    has no values there).  The means are fixed into the fitted pipeline, so
+    scoring fills exactly as training did."""
+    means = train.agg(*[F.avg(c).alias(c) for c in numeric]).first()
+    cols = ", ".join(
+        f"coalesce({c}, CAST({float(means[c]) if means[c] is not None else 0.0!r} AS DOUBLE)) AS {o}"
+        for c, o in zip(numeric, filled)
+    )
+    return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
+
+
+def risk_pipeline(train: DataFrame) -> Pipeline:
     numeric = [f"_x_{n}" for n in RISK_NUMERIC]
     imputed = [f"_i_{n}" for n in RISK_NUMERIC]
     return Pipeline(stages=[
         StringIndexer(inputCol="_x_borough", outputCol="_borough_idx", handleInvalid="keep", stringOrderType="alphabetAsc"),
-        Imputer(inputCols=numeric, outputCols=imputed, strategy="mean"),
+        _fill_stage(train, numeric, imputed),
         VectorAssembler(inputCols=["_borough_idx", *imputed, "_x_is_weekend"], outputCol="_features", handleInvalid="keep"),
         RandomForestRegressor(
             featuresCol="_features", labelCol=RISK_LABEL, predictionCol="prediction",
@@ -55,7 +67,7 @@ RISK_VECTOR_NAMES = ["borough", *RISK_NUMERIC, "is_weekend"]
 def train_risk_model(split: DataFrame) -> PipelineModel:
     """Fit the forest on rows with ``is_eval`` false."""
     train = _risk_frame(split.where(~F.col("is_eval"))).withColumn(RISK_LABEL, F.col(RISK_LABEL).cast("double"))
-    return risk_pipeline().fit(train)
+    return risk_pipeline(train).fit(train)
 
 
 def score_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
