@@ -25,6 +25,12 @@ HASH_SPLIT_MOD = 5
 MAX_RESOLUTION_HOURS = 24 * 90
 RESOLUTION_EVAL_DAYS = 60
 
+FEATURE_COLUMNS = [
+    "feature_date", "borough", "hour", "day_of_week", "month", "is_weekend", "incident_count", "crime_pressure_score",
+    "felony_count", "misdemeanor_count", "violation_count", "felony_share", "misdemeanor_share", "recent_7d_incidents",
+    "recent_14d_incidents", "recent_30d_incidents", "recent_14d_severity_score", "total_population", "poverty_rate",
+    "renter_share", "bachelors_or_higher_share", "approx_median_household_income", "approx_median_gross_rent",
+]
 RISK_INPUTS = [
     "borough", "hour", "day_of_week", "month", "is_weekend", "recent_7d_incidents", "recent_14d_incidents",
     "recent_30d_incidents", "recent_14d_severity_score", "total_population", "poverty_rate", "renter_share",
@@ -57,30 +63,47 @@ def daily_severity(fact: DataFrame) -> DataFrame:
     )
 
 
-def _day_borough_grid(fact: DataFrame, start=None, end=None) -> DataFrame:
-    """Every calendar day of the fact's range (optionally bounded) x boroughs with events.
+def date_bounds(daily: DataFrame) -> tuple:
+    """Earliest and latest day of the daily aggregate (one small job; two values)."""
+    row = daily.agg(F.min("complaint_date").alias("lo"), F.max("complaint_date").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def _day_borough_grid(daily: DataFrame, lo, hi) -> DataFrame:
+    """Every calendar day in [lo, hi] x boroughs with events.
 
-    The range bounds are scalar subqueries; each borough row expands to its
-    days with ``sequence``, so the grid is built without a join.
+    Each borough row expands to its days with ``sequence`` over literal
+    bounds, so the grid is built without a join and without re-running the
+    aggregate for the bounds.
     """
-    lo = fact.agg(F.min("complaint_date")).scalar()
-    hi = fact.agg(F.max("complaint_date")).scalar()
-    if start is not None:
-        lo = F.greatest(lo, F.lit(start))
-    if end is not None:
-        hi = F.least(hi, F.lit(end))
-    boroughs = fact.select("borough").distinct()
-    return boroughs.select(
-        F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("feature_date"), "borough"
-    )
+    boroughs = daily.select("borough").distinct()
+    if lo is None or hi is None or lo > hi:
+        return boroughs.select(F.lit(None).cast("date").alias("feature_date"), "borough").limit(0)
+    return boroughs.select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("feature_date"), "borough")
 
 
 def rolling_crime_history(fact: DataFrame, start=None, end=None) -> DataFrame:
     """Per borough and day: incidents in the previous 7, 14 and 30 days and
-    severity in the previous 14, excluding the day itself; zero-filled."""
-    daily = daily_severity(fact).withColumnRenamed("complaint_date", "feature_date")
-    grid = _day_borough_grid(fact, start, end)
-    dense = grid.join(daily, ["feature_date", "borough"], "left").select(
+    severity in the previous 14, excluding the day itself; zero-filled.
+
+    Days run over the fact's whole range (optionally bounded by start and
+    end).  The dense grid is small (days x boroughs), so the range windows,
+    partitioned by borough, hold a few thousand rows per task whatever the
+    event volume.
+    """
+    daily = daily_severity(fact)
+    lo, hi = date_bounds(daily)
+    if start is not None and lo is not None:
+        lo = max(lo, start)
+    if end is not None and hi is not None:
+        hi = min(hi, end)
+    return _history(daily, lo, hi)
+
+
+def _history(daily: DataFrame, lo, hi) -> DataFrame:
+    days = daily.withColumnRenamed("complaint_date", "feature_date")
+    grid = _day_borough_grid(daily, lo, hi)
+    dense = grid.join(days, ["feature_date", "borough"], "left").select(
         "feature_date", "borough",
         F.coalesce("daily_incidents", F.lit(0)).alias("n"),
         F.coalesce("daily_severity_score", F.lit(0)).alias("s"),
@@ -100,10 +123,12 @@ def rolling_crime_history(fact: DataFrame, start=None, end=None) -> DataFrame:
 def crime_risk_features(fact: DataFrame, boroughs: DataFrame) -> DataFrame:
     """Dense hourly crime-risk rows after a 30-day warm-up (23 columns)."""
     hourly = hourly_severity(fact)
-    history = rolling_crime_history(fact)
-    first = fact.agg(F.min("complaint_date")).scalar()
+    daily = daily_severity(fact)
+    lo, hi = date_bounds(daily)
+    history = _history(daily, lo, hi)
+    first = lo if lo is not None else dt.date(9000, 1, 1)
     grid = history.select("feature_date", "borough").where(
-        F.col("feature_date") >= F.date_add(first, WARM_UP_DAYS)
+        F.col("feature_date") >= F.date_add(F.lit(first), WARM_UP_DAYS)
     ).select("feature_date", "borough", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(23).cast("bigint"))).alias("hour"))
     joined = (
         grid.join(hourly, ["feature_date", "borough", "hour"], "left")

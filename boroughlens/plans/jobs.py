@@ -436,8 +436,7 @@ def _feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = os.path.join(session.new_run_dir(spark, "features"), "features_crime_risk_hourly")
         sinks.write_partitioned(T.risk_features(spark, sf_dir), path, "feature_date", ("borough", "hour"))
         _CACHE[key] = path
-    cols = T.risk_features(spark, sf_dir).columns
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.parquet(path).select(*features.FEATURE_COLUMNS)
 
 
 _CACHE: dict = {}

@@ -85,7 +85,10 @@ def boroughs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def risk_features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.crime_risk_features(crime_fact(spark, folder), boroughs(spark, folder))
+    """Hourly risk features.  The fact feeds three aggregates, so only the four
+    columns they need are kept and persisted, and the fact is deduplicated once."""
+    narrow = crime_fact(spark, folder).select("complaint_date", "borough", "complaint_hour", "law_category").persist()
+    return features.crime_risk_features(narrow, boroughs(spark, folder))
 
 
 def news_items(spark: SparkSession, folder: str) -> DataFrame:

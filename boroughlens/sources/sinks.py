@@ -21,14 +21,17 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str, ...] = (), mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``day_col``, one file set per day, rows sorted
-    by the cluster columns so Parquet min/max statistics skip row groups.
-
-    With the session's dynamic partition-overwrite mode, ``overwrite`` replaces
-    only the days present in ``df``.
+    """Write ``df`` partitioned by ``day_col``, rows sorted by the cluster
+    columns so Parquet min/max statistics skip row groups.
+
+    The rows are rebalanced by day before the write: adaptive execution splits
+    a day that holds a large share of the rows over several tasks (and files)
+    and merges small days, so neither a hot day nor a long tail of quiet days
+    decides the task sizes.  With dynamic partition overwrite, ``overwrite``
+    replaces only the days present in ``df``.
     """
     (
-        df.repartition(day_col)
+        df.hint("rebalance", day_col)
         .sortWithinPartitions(day_col, *cluster_by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
