@@ -434,7 +434,11 @@ def _feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = _CACHE.get(key)
     if path is None:
         path = os.path.join(session.new_run_dir(spark, "features"), "features_crime_risk_hourly")
-        sinks.write_partitioned(T.risk_features(spark, sf_dir), path, "feature_date", ("borough", "hour"))
+        # Every feature day holds boroughs x 24 rows, so days are uniform.
+        sinks.write_partitioned(
+            T.risk_features(spark, sf_dir), path, "feature_date", ("borough", "hour"),
+            uniform_tasks=spark.sparkContext.defaultParallelism,
+        )
         _CACHE[key] = path
     return spark.read.parquet(path).select(*features.FEATURE_COLUMNS)
 
@@ -707,7 +711,10 @@ def daily_refresh(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, now:
         avoidability.latest_day(signals, "signal_date"),
     )
     put("gold_avoidability_area_latest", scores)
-    feat_path = put("features_crime_risk_hourly", features.crime_risk_features(fact, boro), "feature_date", ("borough", "hour"))
+    feat_path = os.path.join(root, "features_crime_risk_hourly")
+    sinks.write_partitioned(features.crime_risk_features(fact, boro), feat_path, "feature_date", ("borough", "hour"),
+                            uniform_tasks=spark.sparkContext.defaultParallelism)
+    written.append(("features_crime_risk_hourly", feat_path))
     feats = spark.read.parquet(feat_path)
     split = features.risk_split(feats)
     model = models.train_risk_model(split)

@@ -103,3 +103,51 @@ def police_complaint_window(raw: DataFrame, source: str, start: dt.date, end: dt
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time())
     return typed.where((F.col("cmplnt_fr_dt") >= F.lit(lo)) & (F.col("cmplnt_fr_dt") < F.lit(hi)))
+
+
+# Columns of the 311 bronze view, with an always-NULL building id.
+BRONZE_311_VIEW = [
+    "unique_key", "created_date", "closed_date", "agency", "agency_name", "complaint_type", "descriptor",
+    "incident_zip", "incident_address", "borough", "bbl", "bin", "latitude", "longitude",
+]
+
+
+def bronze_311_view(typed: DataFrame) -> DataFrame:
+    """The 311 bronze projection read by the silver builders (typed rows in)."""
+    return typed.select(
+        *[F.lit(None).cast("string").alias(c) if c == "bin" else F.col(c) for c in BRONZE_311_VIEW]
+    )
+
+
+def read_pages(spark, path: str, columns: list[str], ts_col: str | None = None, start: dt.date | None = None,
+               end: dt.date | None = None) -> DataFrame:
+    """Landed API pages (JSON arrays of records, any field may be absent) as
+    all-text rows, optionally only records whose ``ts_col`` lies in [start, end).
+
+    The declared all-string schema avoids inference over the whole landing
+    folder and keeps leading zeros of codes.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    df = spark.read.schema(schema).option("multiLine", True).json(path)
+    if ts_col is None:
+        return df
+    if start is None or end is None or not start < end:
+        raise ValueError("a page window needs start < end")
+    ts = X.parse_source_ts(F.col(ts_col))
+    lo = dt.datetime.combine(start, dt.time())
+    hi = dt.datetime.combine(end, dt.time())
+    return df.where((ts >= F.lit(lo)) & (ts < F.lit(hi)))
+
+
+def union_pages(frames: list[DataFrame]) -> DataFrame:
+    """Stack batches whose columns and types differ: every column as text,
+    columns a batch lacks filled with NULL."""
+    if not frames:
+        raise ValueError("no batches to stack")
+    as_text = [f.select(*[F.col(c).cast("string").alias(c) for c in f.columns]) for f in frames]
+    out = as_text[0]
+    for f in as_text[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -20,7 +20,8 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_partitioned(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str, ...] = (), mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str, ...] = (), mode: str = "overwrite",
+                      uniform_tasks: int | None = None) -> None:
     """Write ``df`` partitioned by ``day_col``, rows sorted by the cluster
     columns so Parquet min/max statistics skip row groups.
 
@@ -29,9 +30,14 @@ def write_partitioned(df: DataFrame, path: str, day_col: str, cluster_by: tuple[
     and merges small days, so neither a hot day nor a long tail of quiet days
     decides the task sizes.  With dynamic partition overwrite, ``overwrite``
     replaces only the days present in ``df``.
+
+    ``uniform_tasks`` is for tables whose days all hold the same, bounded
+    number of rows (a dense grid): a plain hash repartition into that many
+    tasks cannot be skewed there and writes the many small days in parallel.
     """
+    spread = df.repartition(uniform_tasks, day_col) if uniform_tasks else df.hint("rebalance", day_col)
     (
-        df.hint("rebalance", day_col)
+        spread
         .sortWithinPartitions(day_col, *cluster_by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -90,5 +96,11 @@ def append_table(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str,
     write_partitioned(df, path, day_col, cluster_by, mode="append")
 
 
+def land_parquet(df: DataFrame, root: str, keys: list[str]) -> None:
+    """Land an extract under ``key=value`` folders, replacing the same folders
+    (day; source and range; year; vintage) and leaving the others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(root)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
