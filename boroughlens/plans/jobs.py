@@ -335,8 +335,8 @@ def latest_window(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, days
 
 
 def crime_overview(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
-    fact = T.crime_fact(spark, sf_dir).persist()  # read by every section
-    rows = crime.crime_in_window(fact, start, end, borough)
+    # Every section reads the window's rows: deduplicate once and keep them.
+    rows = crime.crime_in_window(T.crime_fact(spark, sf_dir), start, end, borough).persist()
     last = rows.agg(F.max("complaint_date")).first()[0]
     latest_rows = rows.where(F.col("complaint_date") == F.lit(last)) if last else rows.limit(0)
     return crime.crime_overview(rows, T.boroughs(spark, sf_dir), latest_rows)

@@ -106,7 +106,9 @@ def _upsert_by_key(spark: SparkSession, batch_rows: DataFrame, path: str, key: s
 
     For every key in the batch the newest version (under ``order``) of the
     stored row and the new rows wins.  Days touched by those keys, old or
-    new, are rewritten whole; other days are left as they are.
+    new, are rewritten whole; other days are neither read in full nor
+    rewritten.  The stored days of the batch's keys come from a two-column
+    scan (key, day); full rows are read only from the touched day partitions.
     """
     current = _table_or_none(spark, path)
     if current is None:
@@ -115,14 +117,19 @@ def _upsert_by_key(spark: SparkSession, batch_rows: DataFrame, path: str, key: s
         return
     current = current.select(*batch_rows.columns)
     keys = batch_rows.select(key).distinct()
-    stored = current.join(keys, key, "left_semi")
+    stored_days = current.select(key, day_col).join(keys, key, "left_semi").select(day_col)
+    # The days one micro-batch touches: a short list.
+    touched_days = [r[0] for r in stored_days.unionByName(batch_rows.select(day_col)).distinct().collect()]
+    known = [d for d in touched_days if d is not None]
+    in_touched = F.col(day_col).isin(known) if known else F.lit(False)
+    if None in touched_days:
+        in_touched = in_touched | F.col(day_col).isNull()
+    touched = current.where(in_touched)
+    stored = touched.join(keys, key, "left_semi")
     winners = X.latest_per_key(stored.unionByName(batch_rows), [key], order)
-    touched = stored.select(day_col).unionByName(batch_rows.select(day_col)).distinct()
-    untouched_keys = current.join(touched, current[day_col].eqNullSafe(touched[day_col]), "left_semi").join(keys, key, "left_anti")
-    merged = untouched_keys.unionByName(winners)
+    merged = touched.join(keys, key, "left_anti").unionByName(winners)
     # Cut the lineage from the table being rewritten before overwriting it.
     merged = merged.checkpoint(eager=True)
-    touched_days = [r[0] for r in touched.collect()]  # the days of one micro-batch
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
     present = {r[0] for r in merged.select(day_col).distinct().collect()}
     empty = merged.limit(0).drop(day_col)
