@@ -190,3 +190,29 @@ p AS (SELECT scenario_id, CAST({_map_case('time_range', L.TIME_POINTS, 0)} AS BI
   CAST({_WITNESS} AS BIGINT) AS witness_points, CAST({_map_case('movement', L.ROUTE_POINTS, 0)} AS BIGINT) AS route_points
   FROM resolved)
 SELECT scenario_id, time_points, witness_points, CAST(time_points + witness_points AS BIGINT) AS comfort_points, route_points FROM p"""
+
+# 311 restatement at the default run: every version fetched before the run
+# time whose created day lies in the restated range.
+RESTATE_LATE_SERVICE_REQUESTS_SQL = f"""SELECT unique_key, created_date, closed_date, complaint_type, status, borough
+FROM (SELECT {BRONZE_311_COLUMNS}, fetched_at FROM service_requests)
+WHERE fetched_at < TIMESTAMP '{NOW}' AND created_date >= TIMESTAMP '2024-01-01 00:00:00'
+  AND created_date < TIMESTAMP '2026-05-02 00:00:00'"""
+
+STREET_ROLLUP_SQL = f"""WITH {CATEGORY_CTE}
+SELECT borough, CAST(sum(latest_count) AS BIGINT) AS street_signal_count_24h,
+  CAST(sum(count_7d) AS BIGINT) AS street_signal_count_7d,
+  round(avg(spike_ratio) * 100) / 100 AS avg_spike_ratio, round(avg(open_ratio) * 100) / 100 AS open_ratio,
+  CAST(least(45, round(sum(category_score))) AS BIGINT) AS street_signal_score,
+  list(struct_pack(category := signal_category, latest_count := latest_count,
+    spike_ratio := round(spike_ratio * 100) / 100, score := category_score, complaint_type := latest_complaint_type,
+    descriptor := latest_descriptor, incident_zip := latest_incident_zip)
+    ORDER BY category_score DESC, latest_count DESC, signal_category) AS signal_options
+FROM scored GROUP BY borough"""
+
+LATEST_FEATURE_ROWS_SQL = f"""WITH {FEATURES_CTE}, {RESOLVED_CTE},
+req AS (SELECT DISTINCT borough, hour FROM resolved),
+latest AS (SELECT borough, max(feature_date) AS latest_day FROM features GROUP BY borough)
+SELECT r.borough, r.hour, l.latest_day, f.recent_7d_incidents, f.recent_14d_incidents, f.recent_30d_incidents,
+  f.recent_14d_severity_score, f.total_population, f.poverty_rate
+FROM req r JOIN latest l USING (borough)
+JOIN features f ON f.borough = r.borough AND f.hour = r.hour AND f.feature_date = l.latest_day"""

@@ -203,3 +203,26 @@ p AS (SELECT * FROM s WHERE crimes > 0),
 c AS (SELECT * FROM p WHERE k = (SELECT min(k) FROM p))
 SELECT slice_kind, slice_name, crimes, crimes / sum(crimes) OVER ()::DOUBLE AS share FROM c
 ORDER BY crimes DESC, slice_name"""
+
+MAP_SUMMARY_SQL = f"""{W},
+sample AS (
+  SELECT complaint_id, law_category, upper(coalesce(offense_description, '')) AS o FROM w
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  ORDER BY {stable_hash('complaint_id')}, complaint_id LIMIT 1500),
+pts AS (
+  SELECT law_category,
+    CASE WHEN contains(o, 'ROBBERY') THEN 'ROBBERY'
+      WHEN contains(o, 'FORGERY') OR contains(o, 'FRAUD') THEN 'FORGERY'
+      WHEN contains(o, 'LARCENY') OR contains(o, 'THEFT') OR contains(o, 'BURGLARY') OR contains(o, 'STOLEN') THEN 'THEFT'
+      WHEN contains(o, 'ASSAULT') THEN 'ASSAULT'
+      WHEN contains(o, 'DRUG') OR contains(o, 'CONTROLLED SUBSTANCE') THEN 'DRUGS'
+      ELSE 'OTHER' END AS offense_family
+  FROM sample WHERE upper(law_category) IN ('FELONY', 'MISDEMEANOR', 'VIOLATION')),
+fams AS (SELECT * FROM (VALUES (0, 'ROBBERY'), (1, 'THEFT'), (2, 'FORGERY'), (3, 'ASSAULT'), (4, 'DRUGS'), (5, 'OTHER')) t(k, offense_family)),
+counts AS (
+  SELECT f.k, f.offense_family, CAST(count(p.offense_family) AS BIGINT) AS point_count
+  FROM fams f LEFT JOIN pts p USING (offense_family) GROUP BY f.k, f.offense_family)
+SELECT offense_family, point_count,
+  row_number() OVER (ORDER BY point_count DESC, k) = 1 AS is_top,
+  (SELECT CAST(count(*) AS BIGINT) FROM pts WHERE law_category = 'FELONY') AS felony_count
+FROM counts ORDER BY k"""

@@ -76,6 +76,10 @@ CASES = [
     ("resolve_scenarios", FS.RESOLVE_SCENARIOS_SQL),
     ("scenario_behaviour_points", FS.SCENARIO_BEHAVIOUR_POINTS_SQL),
     ("scenario_comfort_points", FS.SCENARIO_COMFORT_POINTS_SQL),
+    ("restate_late_service_requests", FS.RESTATE_LATE_SERVICE_REQUESTS_SQL),
+    ("street_rollup", FS.STREET_ROLLUP_SQL),
+    ("latest_feature_rows", FS.LATEST_FEATURE_ROWS_SQL),
+    ("map_summary", MS.MAP_SUMMARY_SQL),
 ]
 
 
