@@ -673,7 +673,8 @@ def check_unique(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> Da
 
 def daily_refresh(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, now: dt.datetime = NOW) -> DataFrame:
     """End to end: land the three daily sources, rebuild silver, gold and
-    feature tables, retrain the risk model and predict the latest risk.
+    feature tables, retrain the risk and resolution-time models and write
+    their predictions.
 
     Returns one row per written table with its row count.
     """
@@ -720,5 +721,11 @@ def daily_refresh(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, now:
     model = models.train_risk_model(split)
     models.save_model(model, os.path.join(root, "crime_risk_rf_model"))
     put("predictions_crime_risk_latest", models.predict_latest_risk(model, feats))
+    # The resolution-time model is refreshed from the complaint fact as well.
+    res = features.resolution_features(spark.read.parquet(os.path.join(root, "gold_fct_complaints")))
+    res_split = features.resolution_split(res, today)
+    res_model = models.train_resolution_model(res_split)
+    models.save_model(res_model, os.path.join(root, "resolution_time_model"))
+    put("predictions_resolution_time", models.predict_resolution(res_model, res), cluster=("borough", "complaint_type"))
     counts = [(name, spark.read.parquet(path).count()) for name, path in written]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
