@@ -171,23 +171,34 @@ def crime_rate_per_100k(rows: DataFrame, boroughs: DataFrame) -> DataFrame:
     ).orderBy(F.col("crime_rate_per_100k").desc_nulls_last(), F.col("borough"))
 
 
-def sample_map_points(rows: DataFrame, n: int = 1500) -> DataFrame:
+HASH_SPACE = 2 ** 60  # stable_hash values lie in [0, 2^60)
+PREFILTER_FACTOR = 4
+
+
+def sample_map_points(rows: DataFrame, n: int = 1500, expected_rows: int | None = None) -> DataFrame:
     """The ``n`` geocoded events with the smallest stable id hash.
 
-    Plans as a top-k (each task keeps its best ``n``), so no full sort.
+    A top-k keeps the best ``n`` rows of every task and merges them in one
+    task, so that merge grows with the number of input partitions.  When the
+    caller knows (an upper bound of) the row count, the hash being uniform
+    lets a plain filter keep only rows below a threshold expected to hold
+    about ``4 n`` of them; if at least ``n`` survive, the true top ``n`` are
+    all among the survivors (every excluded row hashes higher).  Otherwise
+    the plain top-k over all rows runs, so the result is always exact.
     """
     if not 1 <= n <= 5000:
         raise ValueError("n must be in 1..5000")
-    geo = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    return (
-        geo.select(
-            "complaint_id", "source_dataset", "complaint_date", "borough", "law_category", "offense_description",
-            "premise_type", "latitude", "longitude", X.stable_hash("complaint_id").alias("_h"),
-        )
-        .orderBy("_h", "complaint_id")
-        .limit(n)
-        .drop("_h")
+    geo = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "complaint_id", "source_dataset", "complaint_date", "borough", "law_category", "offense_description",
+        "premise_type", "latitude", "longitude", X.stable_hash("complaint_id").alias("_h"),
     )
+    if expected_rows and expected_rows > 50 * n:
+        threshold = int(HASH_SPACE * min(1.0, PREFILTER_FACTOR * n / expected_rows))
+        candidates = geo.where(F.col("_h") < F.lit(threshold)).persist()
+        if candidates.count() >= n:
+            return candidates.orderBy("_h", "complaint_id").limit(n).drop("_h")
+        candidates.unpersist()
+    return geo.orderBy("_h", "complaint_id").limit(n).drop("_h")
 
 
 def offense_family(offense: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boroughlens import session
-from boroughlens.functions import lookups as L
+from boroughlens.functions import exprs as X
 from boroughlens.operators import (
     avoidability, complaints, crime, demographics, features, headlines, models, quality, scenarios, silver,
 )
@@ -326,8 +326,16 @@ def crime_rate_per_100k(spark: SparkSession, sf_dir: str, start: dt.date = WINDO
     return crime.crime_rate_per_100k(_window(spark, sf_dir, start, end, borough), T.boroughs(spark, sf_dir))
 
 
+def _raw_crime_rows_in_window(spark: SparkSession, sf_dir: str, start: dt.date, end: dt.date) -> int:
+    """Upper bound of the window's events: raw records by occurrence date
+    (one column scanned, no deduplication)."""
+    day = F.to_date(X.parse_source_ts(F.col("cmplnt_fr_dt")))
+    return T.raw(spark, sf_dir, "police_complaints").where(day.between(F.lit(start), F.lit(end))).count()
+
+
 def sample_map_points(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None, n: int = 1500) -> DataFrame:
-    return crime.sample_map_points(_window(spark, sf_dir, start, end, borough), n)
+    bound = _raw_crime_rows_in_window(spark, sf_dir, start, end)
+    return crime.sample_map_points(_window(spark, sf_dir, start, end, borough), n, expected_rows=bound)
 
 
 def latest_window(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, days: int = 90) -> DataFrame:
