@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Outer white space as the warehouse trims it: tabs and line breaks as well as spaces.
+# Outer white space of every kind: tabs and line breaks as well as spaces.
 _OUTER_SPACE = r"^\s+|\s+$"
 
 # Timestamp text as the open-data API sends it, e.g. 2024-01-01T13:05:00.000.
