@@ -121,6 +121,20 @@ def street_rollup(categories: DataFrame) -> DataFrame:
     )
 
 
+def street_rollup_flat(rollup: DataFrame) -> DataFrame:
+    """The ordered street-signal options as one row per (borough, option_rank),
+    1-based, so the option order can be read and compared without arrays."""
+    return rollup.select("borough", "street_signal_score", F.posexplode("signal_options").alias("_i", "o")).select(
+        "borough",
+        (F.col("_i") + 1).cast("bigint").alias("option_rank"),
+        F.col("o.category").alias("signal_category"),
+        F.col("o.latest_count").alias("latest_count"),
+        F.col("o.spike_ratio").alias("spike_ratio"),
+        F.col("o.score").alias("category_score"),
+        "street_signal_score",
+    )
+
+
 def crime_pressure_scores(fact: DataFrame) -> DataFrame:
     """Per borough over the 90 days ending on the latest crime day."""
     c = F.col("latest_crime_day")

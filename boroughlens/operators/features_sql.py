@@ -216,3 +216,10 @@ SELECT r.borough, r.hour, l.latest_day, f.recent_7d_incidents, f.recent_14d_inci
   f.recent_14d_severity_score, f.total_population, f.poverty_rate
 FROM req r JOIN latest l USING (borough)
 JOIN features f ON f.borough = r.borough AND f.hour = r.hour AND f.feature_date = l.latest_day"""
+
+STREET_ROLLUP_FLAT_SQL = f"""WITH {CATEGORY_CTE},
+roll AS (SELECT borough, CAST(least(45, round(sum(category_score))) AS BIGINT) AS street_signal_score FROM scored GROUP BY borough)
+SELECT s.borough,
+  CAST(row_number() OVER (PARTITION BY s.borough ORDER BY category_score DESC, latest_count DESC, signal_category) AS BIGINT) AS option_rank,
+  signal_category, latest_count, round(spike_ratio * 100) / 100 AS spike_ratio, category_score, r.street_signal_score
+FROM scored s JOIN roll r USING (borough)"""

@@ -266,3 +266,13 @@ def clean_tract_crosswalk(bronze: DataFrame) -> DataFrame:
         F.col("cdtatype").alias("cdta_type"),
         F.col("cdtaname").alias("cdta_name"),
     )
+
+
+def transit_alert_weights(alerts: DataFrame) -> DataFrame:
+    """Per snapshot day, mode and alert weight: distinct alerts, routes and
+    rows of the cleaned alert table (a compact view of the weighting)."""
+    return alerts.groupBy("snapshot_date", "mode", "alert_weight").agg(
+        F.countDistinct("alert_id").alias("alert_count"),
+        F.countDistinct("route_id").alias("route_count"),
+        F.count(F.lit(1)).alias("row_count"),
+    )

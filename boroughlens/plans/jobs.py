@@ -388,6 +388,14 @@ def street_rollup(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> D
     return avoidability.street_rollup(street_category_scores(spark, sf_dir, now))
 
 
+def street_rollup_flat(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    return avoidability.street_rollup_flat(street_rollup(spark, sf_dir, now))
+
+
+def transit_alert_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return silver.transit_alert_weights(T.transit_alerts(spark, sf_dir))
+
+
 def crime_pressure_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return avoidability.crime_pressure_scores(T.crime_fact(spark, sf_dir))
 

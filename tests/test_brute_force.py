@@ -175,3 +175,13 @@ def test_scenario_scores_match_python(spark, small_dir):
         assert 1 <= p.baseline_points <= 34
         t = min(1.0, max(0.0, (p.raw_points + 64) / 223))
         assert scores[sid].risk_score == min(99, max(1, round(1 + 98 * t)))
+
+
+def test_transit_alert_weights_match_python(spark, small_dir):
+    alerts = jobs.clean_transit_alerts(spark, small_dir).collect()
+    groups = defaultdict(list)
+    for a in alerts:
+        groups[(a.snapshot_date, a.mode, a.alert_weight)].append(a)
+    got = {(r.snapshot_date, r.mode, r.alert_weight): (r.alert_count, r.route_count, r.row_count)
+           for r in jobs.transit_alert_weights(spark, small_dir).collect()}
+    assert got == {k: (len({a.alert_id for a in v}), len({a.route_id for a in v}), len(v)) for k, v in groups.items()}

@@ -78,6 +78,7 @@ CASES = [
     ("scenario_comfort_points", FS.SCENARIO_COMFORT_POINTS_SQL),
     ("restate_late_service_requests", FS.RESTATE_LATE_SERVICE_REQUESTS_SQL),
     ("street_rollup", FS.STREET_ROLLUP_SQL),
+    ("street_rollup_flat", FS.STREET_ROLLUP_FLAT_SQL),
     ("latest_feature_rows", FS.LATEST_FEATURE_ROWS_SQL),
     ("map_summary", MS.MAP_SUMMARY_SQL),
 ]
