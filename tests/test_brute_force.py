@@ -185,3 +185,22 @@ def test_transit_alert_weights_match_python(spark, small_dir):
     got = {(r.snapshot_date, r.mode, r.alert_weight): (r.alert_count, r.route_count, r.row_count)
            for r in jobs.transit_alert_weights(spark, small_dir).collect()}
     assert got == {k: (len({a.alert_id for a in v}), len({a.route_id for a in v}), len(v)) for k, v in groups.items()}
+
+
+def test_receipts_add_up_to_raw_points(spark, small_dir):
+    rows = jobs.explain_scenarios(spark, small_dir).collect()
+    assert rows
+    for r in rows:
+        assert sum(line.points for line in r.receipt) == r.raw_points
+        sizes = [abs(line.points) for line in r.receipt]
+        assert sizes == sorted(sizes, reverse=True)
+        assert len(r.top_features) == 5
+
+
+def test_results_ignore_input_order_and_partitioning(spark, small_dir):
+    from boroughlens.operators import silver
+
+    bronze = T.bronze_crime(spark, small_dir)
+    a = silver.clean_crime_events(bronze).collect()
+    b = silver.clean_crime_events(bronze.repartition(7).sortWithinPartitions("fetched_at", ascending=False)).collect()
+    assert sorted(a, key=repr) == sorted(b, key=repr)

@@ -30,18 +30,21 @@ def _docs(spark):
         (4, "secondary", dt.datetime(2024, 1, 3, 7), _rss([("Subway theft in Queens", "new york police", "s3")])),
         (5, "primary", dt.datetime(2024, 1, 3, 7), _rss([("tiny", "", "p6")])),
         (6, "primary", dt.datetime(2023, 12, 31), _rss([])),
+        (7, "primary", dt.datetime(2024, 1, 2, 10), _rss([("tiny", "", "p7")])),
+        (8, "secondary", dt.datetime(2024, 1, 2, 11), _rss([("NYC police note", "crime", "s4")])),
     ]
     return spark.createDataFrame(docs, "doc_id bigint, feed string, fetched_at timestamp, xml string")
 
 
 def test_parse_and_filter(spark):
     items = feeds.parse_rss(_docs(spark))
-    assert items.count() == 9
+    assert items.count() == 11
     kept = headlines.filter_headlines(items)
     got = sorted((r.doc_id, r.position, r.title) for r in kept.collect())
     assert got == [
         (1, 0, "Police arrest in Brooklyn"), (2, 1, "A long enough & title"), (3, 0, "Another long title here"),
         (3, 1, "Second long title here"), (3, 2, "Third long title here"), (4, 0, "Subway theft in Queens"),
+        (8, 0, "NYC police note"),
     ]
     tags = {(r.doc_id, r.position): r.borough for r in headlines.tag_headline_borough(kept).collect()}
     assert tags[(1, 0)] == "Brooklyn" and tags[(4, 0)] == "Queens" and tags[(2, 1)] == "NYC"
@@ -67,7 +70,9 @@ def test_merge_feeds_matches_brute_force(spark):
         expected += [(pid, i + 1, s, t) for i, (s, t) in enumerate(out)]
     assert got == sorted(expected)
     digest = {r.fetch_doc_id: (r.source, r.headline_count) for r in headlines.headline_digest(headlines.merge_feeds(kept, docs), docs).collect()}
-    assert digest == {2: ("primary+secondary", 2), 3: ("primary", 3), 5: ("secondary", 1), 6: ("static-fallback", 0)}
+    # Doc 7 has no secondary fetch earlier that day, so it takes doc 1 from the day before.
+    assert digest == {2: ("primary+secondary", 2), 3: ("primary", 3), 5: ("secondary", 1), 6: ("static-fallback", 0),
+                      7: ("secondary", 1)}
 
 
 def test_dedupe_prefers_primary(spark):
@@ -77,7 +82,7 @@ def test_dedupe_prefers_primary(spark):
     )
     extra = docs.where("doc_id = 3").withColumn("doc_id", F.lit(99).cast("bigint"))
     out = headlines.dedupe_headlines(kept, docs.unionByName(extra))
-    assert out.count() == 6 and out.where("doc_id = 99").count() == 0
+    assert out.count() == 7 and out.where("doc_id = 99").count() == 0
 
 
 def test_risk_forest_beats_the_mean(spark):
