@@ -453,7 +453,7 @@ def _feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
         # Every feature day holds boroughs x 24 rows, so days are uniform.
         sinks.write_partitioned(
             T.risk_features(spark, sf_dir), path, "feature_date", ("borough", "hour"),
-            uniform_tasks=spark.sparkContext.defaultParallelism,
+            uniform_tasks=session.parallelism(spark),
         )
         _CACHE[key] = path
     return spark.read.parquet(path).select(*features.FEATURE_COLUMNS)
@@ -730,7 +730,7 @@ def daily_refresh(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, now:
     put("gold_avoidability_area_latest", scores)
     feat_path = os.path.join(root, "features_crime_risk_hourly")
     sinks.write_partitioned(features.crime_risk_features(fact, boro), feat_path, "feature_date", ("borough", "hour"),
-                            uniform_tasks=spark.sparkContext.defaultParallelism)
+                            uniform_tasks=session.parallelism(spark))
     written.append(("features_crime_risk_hourly", feat_path))
     feats = spark.read.parquet(feat_path)
     split = features.risk_split(feats)

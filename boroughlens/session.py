@@ -70,7 +70,10 @@ def storage_root(spark: SparkSession) -> str:
     root = _checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    try:
+        master = spark.sparkContext.master
+    except Exception:
+        master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="boroughlens-lake-")
@@ -78,6 +81,15 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Task slots of the cluster (default parallelism), or the shuffle
+    partition count where the session exposes no SparkContext."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the storage root for one job run."""
     return os.path.join(storage_root(spark), "boroughlens", f"{label}-{uuid.uuid4().hex[:12]}")

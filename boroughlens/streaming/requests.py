@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boroughlens import session
 from boroughlens.functions import exprs as X
 from boroughlens.operators import silver
 from boroughlens.sources import conform
@@ -51,6 +52,8 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> None:
+    # The upserts cut lineage with checkpoint(); make sure the shared folder is set.
+    session.storage_root(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start()
