@@ -41,10 +41,15 @@ def _with_latest(df: DataFrame, day_col: str, name: str) -> DataFrame:
     return df.withColumn(name, latest_day(df, day_col))
 
 
-def street_category_scores(signals: DataFrame) -> DataFrame:
-    """Per borough and category over the 28 days ending on the latest signal day."""
+def street_category_scores(signals: DataFrame, latest=None) -> DataFrame:
+    """Per borough and category over the 28 days ending on the latest signal day.
+
+    ``latest`` may supply that day as a column; by default it is taken from
+    ``signals`` itself.
+    """
     d = F.col("_d")
-    rows = _with_latest(signals, "signal_date", "_d").where(
+    base = signals.withColumn("_d", latest) if latest is not None else _with_latest(signals, "signal_date", "_d")
+    rows = base.where(
         F.col("signal_date") >= F.date_sub(d, STREET_WINDOW_DAYS - 1)
     )
     on_latest = F.col("signal_date") == d
@@ -157,10 +162,15 @@ def crime_pressure_scores(fact: DataFrame) -> DataFrame:
     )
 
 
-def transit_rollup(alerts: DataFrame) -> DataFrame:
-    """Per hinted borough on the latest snapshot day (city-wide rows excluded)."""
+def transit_rollup(alerts: DataFrame, latest=None) -> DataFrame:
+    """Per hinted borough on the latest snapshot day (city-wide rows excluded).
+
+    ``latest`` may supply that day as a column; by default it is taken from
+    ``alerts`` itself.
+    """
     m = F.col("latest_mta_day")
-    rows = _with_latest(alerts, "snapshot_date", "latest_mta_day").where(
+    base = alerts.withColumn("latest_mta_day", latest) if latest is not None else _with_latest(alerts, "snapshot_date", "latest_mta_day")
+    rows = base.where(
         (F.col("snapshot_date") == m) & (F.col("borough_hint") != "NYC")
     )
     mode_rank = F.when(F.col("mode") == "subway", 0).when(F.col("mode") == "bus", 1).otherwise(2)

@@ -180,13 +180,10 @@ def street_signals(bronze: DataFrame, now: dt.datetime) -> DataFrame:
     return newest.drop("fetched_at")
 
 
-def clean_transit_alerts(bronze: DataFrame, spark: SparkSession) -> DataFrame:
-    """One row per snapshot day, mode, alert, route and hinted borough.
-
-    Subway routes fan out to every borough they serve; bus routes map by their
-    leading letters; anything unmatched is hinted ``NYC``.  Per key the newest
-    update wins (NULL last), then the newest snapshot.
-    """
+def transit_alert_rows(bronze: DataFrame, spark: SparkSession) -> DataFrame:
+    """Alert rows expanded per route and hinted borough, weighted, before the
+    per-key deduplication (whose key includes the snapshot day, so these rows
+    cover exactly the days of the cleaned table)."""
     typed = bronze.where(F.col("alert_id").isNotNull()).select(
         "*",
         F.to_date("snapshot_ts").alias("snapshot_date"),
@@ -212,12 +209,22 @@ def clean_transit_alerts(bronze: DataFrame, spark: SparkSession) -> DataFrame:
         .when(h.contains("suspended") | h.contains("no train") | h.contains("no bus"), 10)
         .otherwise(5)
     )
-    out = hinted.select(
+    return hinted.select(
         "snapshot_ts", "snapshot_date", "feed_timestamp", "mode", "alert_id",
         F.col("_type").alias("alert_type"), "header_text", "route_ids", "route_id", "borough_hint",
         weight.cast("bigint").alias("alert_weight"),
         "active_start_ts", "active_end_ts", "created_at_ts", "updated_at_ts", "informed_entity_count",
     )
+
+
+def clean_transit_alerts(bronze: DataFrame, spark: SparkSession) -> DataFrame:
+    """One row per snapshot day, mode, alert, route and hinted borough.
+
+    Subway routes fan out to every borough they serve; bus routes map by their
+    leading letters; anything unmatched is hinted ``NYC``.  Per key the newest
+    update wins (NULL last), then the newest snapshot.
+    """
+    out = transit_alert_rows(bronze, spark)
     return X.latest_per_key(
         out,
         ["snapshot_date", "mode", "alert_id", "route_id", "borough_hint"],

@@ -381,7 +381,7 @@ def headline_metrics(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_S
 
 
 def street_category_scores(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
-    return avoidability.street_category_scores(T.street_signals(spark, sf_dir, now))
+    return avoidability.street_category_scores(T.street_signals(spark, sf_dir, now), _latest_signal_day(spark, sf_dir, now))
 
 
 def street_rollup(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
@@ -401,16 +401,29 @@ def crime_pressure_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def transit_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return avoidability.transit_rollup(T.transit_alerts(spark, sf_dir))
+    return avoidability.transit_rollup(T.transit_alerts(spark, sf_dir), _latest_alert_day(spark, sf_dir))
+
+
+def _latest_signal_day(spark: SparkSession, sf_dir: str, now: dt.datetime):
+    """Latest signal day, from the filtered versions: each request keeps its
+    newest created version, so the latest day over the deduplicated signals
+    is the latest day over all versions, and no shuffle is needed to find it."""
+    versions = silver.street_signal_versions(T.bronze_requests(spark, sf_dir), now)
+    return avoidability.latest_day(versions, "signal_date")
+
+
+def _latest_alert_day(spark: SparkSession, sf_dir: str):
+    """Latest snapshot day of the cleaned alerts, from the rows before their
+    deduplication (whose key includes the day)."""
+    rows = silver.transit_alert_rows(T.alerts_bronze(spark, sf_dir), spark).where(F.col("alert_id").isNotNull())
+    return avoidability.latest_day(rows, "snapshot_date")
 
 
 def _avoidability(spark: SparkSession, sf_dir: str, now: dt.datetime) -> DataFrame:
     signals = T.street_signals(spark, sf_dir, now)
-    street = avoidability.street_rollup(avoidability.street_category_scores(signals))
-    return avoidability.avoidability_scores(
-        street, crime_pressure_scores(spark, sf_dir), transit_rollup(spark, sf_dir),
-        avoidability.latest_day(signals, "signal_date"),
-    )
+    latest = _latest_signal_day(spark, sf_dir, now)
+    street = avoidability.street_rollup(avoidability.street_category_scores(signals, latest))
+    return avoidability.avoidability_scores(street, crime_pressure_scores(spark, sf_dir), transit_rollup(spark, sf_dir), latest)
 
 
 def avoidability_scores(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
