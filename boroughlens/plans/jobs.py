@@ -60,6 +60,7 @@ def ingest_census_tracts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_tract_crosswalk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Conform the crosswalk to its 14 text columns and truncate-and-load it."""
     path = os.path.join(session.new_run_dir(spark, "bronze_crosswalk"), "tract_crosswalk")
     sinks.replace_table(T.crosswalk_bronze(spark, sf_dir), path, ("ntacode", "geoid"))
     return sinks.read_table(spark, path)
@@ -76,6 +77,7 @@ def ingest_transit_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def parse_news_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per RSS item of every fetched document: cleaned title, description, link, source and UTC publication time."""
     return T.news_items(spark, sf_dir)
 
 
@@ -126,6 +128,7 @@ def convert_property_csv(spark: SparkSession, csv_path: str, parquet_path: str)
 
 
 def clean_crime_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crime event fact, one row per complaint; written partitioned by day and clustered by borough, law category and offense."""
     fact = T.crime_fact(spark, sf_dir)
     path = os.path.join(session.new_run_dir(spark, "crime_fact"), "crime_events")
     sinks.write_partitioned(fact, path, "complaint_date", ("borough", "law_category", "offense_description"))
@@ -133,6 +136,7 @@ def clean_crime_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clean_service_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """311 complaint fact, one row per request (its newest version); written partitioned by created day."""
     fact = T.complaint_fact(spark, sf_dir)
     path = os.path.join(session.new_run_dir(spark, "complaint_fact"), "complaints")
     sinks.write_partitioned(fact, path, "complaint_created_date", ("borough", "complaint_type"))
@@ -140,6 +144,7 @@ def clean_service_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def street_signals(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """311 requests classified into six street-signal categories with weight, open flag and age; written by day."""
     sig = T.street_signals(spark, sf_dir, now)
     path = os.path.join(session.new_run_dir(spark, "street_signals"), "street_signals")
     sinks.write_partitioned(sig, path, "signal_date", ("borough", "signal_category"))
@@ -147,6 +152,7 @@ def street_signals(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) ->
 
 
 def clean_transit_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Alert rows per snapshot day, alert, route and hinted borough with a weight, newest update kept; written by day."""
     alerts = T.transit_alerts(spark, sf_dir)
     path = os.path.join(session.new_run_dir(spark, "transit_alerts"), "transit_alerts")
     sinks.write_partitioned(alerts, path, "snapshot_date", ("borough_hint", "mode"))
@@ -154,10 +160,12 @@ def clean_transit_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clean_census_tracts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Decoded census tracts with padded codes and negative money sentinels turned into NULL."""
     return T.census_tracts(spark, sf_dir)
 
 
 def clean_tract_crosswalk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tract-to-neighbourhood crosswalk renamed and padded; borough names kept as given."""
     return T.crosswalk(spark, sf_dir)
 
 
@@ -165,58 +173,72 @@ def clean_tract_crosswalk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def complaint_volume_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cleaned 311 complaints per created day, borough and type."""
     return complaints.complaint_volume_by_day(T.complaint_fact(spark, sf_dir))
 
 
 def dim_building(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct (bbl, bin) pairs named by 311 complaints."""
     return complaints.dim_building(T.complaint_fact(spark, sf_dir))
 
 
 def dim_complaint_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct cleaned 311 complaint types."""
     return complaints.dim_complaint_type(T.complaint_fact(spark, sf_dir))
 
 
 def dim_geo(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct (borough, ZIP) pairs of 311 complaints, NULL ZIP kept."""
     return complaints.dim_geo(T.complaint_fact(spark, sf_dir))
 
 
 def crime_by_borough_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crime events per day, borough, law category and offense."""
     return crime.crime_by_borough_day(T.crime_fact(spark, sf_dir))
 
 
 def crime_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crime events per hour of day, borough and law category."""
     return crime.crime_by_hour(T.crime_fact(spark, sf_dir))
 
 
 def offense_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crime events per offense, law category and borough over all time."""
     return crime.offense_counts(T.crime_fact(spark, sf_dir))
 
 
 def borough_law_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crime events per borough and law category, largest first."""
     return crime.borough_law_counts(T.crime_fact(spark, sf_dir))
 
 
 def top_offense_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 25 most frequent offense descriptions of all time."""
     return crime.top_offense_names(T.crime_fact(spark, sf_dir))
 
 
 def nta_demographics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Census tracts joined to neighbourhoods and aggregated per neighbourhood: sums, weighted means and shares."""
     return T.nta(spark, sf_dir)
 
 
 def borough_demographics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Neighbourhood demographics rolled up per upper-cased borough name."""
     return T.boroughs(spark, sf_dir)
 
 
 def borough_income_rent(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Population-weighted income and rent per borough, rounded to whole dollars, empty neighbourhoods skipped."""
     return demographics.borough_income_rent(T.nta(spark, sf_dir))
 
 
 def list_nta(spark: SparkSession, sf_dir: str, n: int = 500) -> DataFrame:
+    """Neighbourhood demographic rows ordered by borough and name, up to n."""
     return demographics.list_nta(T.nta(spark, sf_dir), n)
 
 
 def richest_nta(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 25 neighbourhoods with the highest weighted household income."""
     return demographics.richest_nta(T.nta(spark, sf_dir))
 
 
@@ -224,41 +246,50 @@ def richest_nta(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def complaint_data_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """First and last complaint day and row count, from the fact or else from raw rows, naming the source."""
     bronze = conform.conform_service_requests(T.raw(spark, sf_dir, "service_requests"))
     return complaints.complaint_data_range(T.complaint_fact(spark, sf_dir), bronze)
 
 
 def complaints_with_fallback(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """Complaint rows of an inclusive window from the fact, or raw rows when the fact has none there."""
     bronze = conform.conform_service_requests(T.raw(spark, sf_dir, "service_requests"))
     return complaints.complaints_with_fallback(T.complaint_fact(spark, sf_dir), bronze, start, end)
 
 
 def complaint_window_count(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """Number of complaint rows served for an inclusive window, with the serving source."""
     return complaints.complaint_window_count(complaints_with_fallback(spark, sf_dir, start, end))
 
 
 def complaints_by_borough(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """Served complaints per borough in a window, largest first."""
     return complaints.complaints_by_borough(complaints_with_fallback(spark, sf_dir, start, end))
 
 
 def complaints_daily(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """Served complaints per day in a window, oldest first, without gap filling."""
     return complaints.complaints_daily(complaints_with_fallback(spark, sf_dir, start, end))
 
 
 def top_complaint_types(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, n: int = 8) -> DataFrame:
+    """The n most frequent complaint types in a window."""
     return complaints.top_complaint_types(complaints_with_fallback(spark, sf_dir, start, end), n)
 
 
 def complaint_overview(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """The 311 dashboard bundle for a window as (section, label, value) rows."""
     served = complaints_with_fallback(spark, sf_dir, start, end)
     return complaints.complaint_overview(served)
 
 
 def complaint_trend(spark: SparkSession, sf_dir: str, borough: str = TREND_BOROUGH, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """One borough's complaints per day and type in a window."""
     return complaints.complaint_trend(T.complaint_fact(spark, sf_dir), borough, start, end)
 
 
 def compare_boroughs(spark: SparkSession, sf_dir: str, left: str = COMPARE_BOROUGHS[0], right: str = COMPARE_BOROUGHS[1]) -> DataFrame:
+    """Complaint count and mean resolution hours of two boroughs over all time."""
     return complaints.compare_boroughs(T.complaint_fact(spark, sf_dir), left, right)
 
 
@@ -276,6 +307,7 @@ def building_lookup(spark: SparkSession, sf_dir: str, address: str | None = None
 
 
 def busiest_boroughs(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame:
+    """Boroughs by all-time complaint count, top n."""
     return complaints.busiest_boroughs(T.complaint_fact(spark, sf_dir), n)
 
 
@@ -283,6 +315,7 @@ def busiest_boroughs(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame
 
 
 def crime_data_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """First and last event day and event count of the crime fact."""
     return crime.crime_data_range(T.crime_fact(spark, sf_dir))
 
 
@@ -291,38 +324,47 @@ def _window(spark, sf_dir, start, end, borough=None) -> DataFrame:
 
 
 def crime_window_count(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
+    """Crime events in an inclusive window, optionally for one borough."""
     return crime.crime_window_count(_window(spark, sf_dir, start, end, borough))
 
 
 def crime_by_borough(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
+    """Crime events per borough in a window, largest first."""
     return crime.crime_by_borough(_window(spark, sf_dir, start, end, borough))
 
 
 def crime_by_law_category(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
+    """Crime events per law category in a window, largest first."""
     return crime.crime_by_law_category(_window(spark, sf_dir, start, end, borough))
 
 
 def weekday_hour_density(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
+    """Crime events per weekday (Sunday = 1) and hour in a window, sparse."""
     return crime.weekday_hour_density(_window(spark, sf_dir, start, end, borough))
 
 
 def hourly_profile(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
+    """Crime events per hour and law category in a window, all boroughs."""
     return crime.hourly_profile(_window(spark, sf_dir, start, end))
 
 
 def daily_offense_ranks(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
+    """Offenses ranked by events within each day of a window."""
     return crime.daily_offense_ranks(_window(spark, sf_dir, start, end, borough))
 
 
 def daily_crime_trend(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
+    """Daily crime totals in a window with each day's five leading offenses."""
     return crime.daily_crime_trend(_window(spark, sf_dir, start, end, borough))
 
 
 def top_offenses(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None, n: int = 10) -> DataFrame:
+    """The n most frequent offense labels with law category in a window."""
     return crime.top_offenses(_window(spark, sf_dir, start, end, borough), n)
 
 
 def crime_rate_per_100k(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
+    """Crime events per 100,000 residents by borough in a window, highest first."""
     return crime.crime_rate_per_100k(_window(spark, sf_dir, start, end, borough), T.boroughs(spark, sf_dir))
 
 
@@ -334,16 +376,19 @@ def _raw_crime_rows_in_window(spark: SparkSession, sf_dir: str, start: dt.date,
 
 
 def sample_map_points(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None, n: int = 1500) -> DataFrame:
+    """Repeatable sample of up to n geocoded events in a window, by stable id hash."""
     bound = _raw_crime_rows_in_window(spark, sf_dir, start, end)
     return crime.sample_map_points(_window(spark, sf_dir, start, end, borough), n, expected_rows=bound)
 
 
 def latest_window(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, days: int = 90) -> DataFrame:
+    """Default dashboard window: the latest 90 days of data not after today, and the latest day."""
     return crime.latest_window(T.crime_fact(spark, sf_dir), today, days)
 
 
 def crime_overview(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
     # Every section reads the window's rows: deduplicate once and keep them.
+    """The crime dashboard bundle for a window as (section, label, value) rows, with a latest-day top-offense overlay."""
     rows = crime.crime_in_window(T.crime_fact(spark, sf_dir), start, end, borough).persist()
     last = rows.agg(F.max("complaint_date")).first()[0]
     latest_rows = rows.where(F.col("complaint_date") == F.lit(last)) if last else rows.limit(0)
@@ -351,28 +396,34 @@ def crime_overview(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_STA
 
 
 def offense_family(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Offense family of every crime event, by keywords in its description."""
     return crime.offense_families(T.crime_fact(spark, sf_dir))
 
 
 def map_points(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END,
                n: int = 1500, severities=("FELONY", "MISDEMEANOR", "VIOLATION"), focus: str | None = None) -> DataFrame:
+    """Sampled map points of chosen law categories (and optional borough) with family and record and map links."""
     return crime.map_points(sample_map_points(spark, sf_dir, start, end, None, n), severities, focus)
 
 
 def map_summary(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END,
                 n: int = 1500, severities=("FELONY", "MISDEMEANOR", "VIOLATION"), focus: str | None = None) -> DataFrame:
+    """Map points per offense family including zeros, the leading family and the felony count."""
     return crime.map_summary(map_points(spark, sf_dir, start, end, n, severities, focus))
 
 
 def density_heatmap(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
+    """Dense 7 x 24 weekday-by-hour grid with intensity against the busiest cell."""
     return crime.density_heatmap(weekday_hour_density(spark, sf_dir, start, end, borough))
 
 
 def filing_mix(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
+    """Share of window crime by borough, else by law category, else one all-events slice."""
     return crime.filing_mix(_window(spark, sf_dir, start, end, borough))
 
 
 def headline_metrics(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
+    """Headline figures of a crime window: lead offense with fallbacks, top borough, highest rate and peak cell."""
     rows = _window(spark, sf_dir, start, end, borough)
     return crime.headline_metrics(rows, crime.crime_rate_per_100k(rows, T.boroughs(spark, sf_dir)))
 
@@ -381,26 +432,32 @@ def headline_metrics(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_S
 
 
 def street_category_scores(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """Per borough and signal category over the 28 days ending on the latest signal day: counts, spike, open ratio, score."""
     return avoidability.street_category_scores(T.street_signals(spark, sf_dir, now), _latest_signal_day(spark, sf_dir, now))
 
 
 def street_rollup(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """Street scores rolled up per borough with the capped street score and ordered category options."""
     return avoidability.street_rollup(street_category_scores(spark, sf_dir, now))
 
 
 def street_rollup_flat(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """The ordered street-signal options as one row per (borough, option_rank)."""
     return avoidability.street_rollup_flat(street_rollup(spark, sf_dir, now))
 
 
 def transit_alert_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct alerts, routes and rows per snapshot day, mode and alert weight."""
     return silver.transit_alert_weights(T.transit_alerts(spark, sf_dir))
 
 
 def crime_pressure_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per borough over the 90 days ending on the latest crime day: counts and the two pressure scores."""
     return avoidability.crime_pressure_scores(T.crime_fact(spark, sf_dir))
 
 
 def transit_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per hinted borough on the latest alert day: distinct alerts and routes, capped transit score, top alert."""
     return avoidability.transit_rollup(T.transit_alerts(spark, sf_dir), _latest_alert_day(spark, sf_dir))
 
 
@@ -435,10 +492,12 @@ def avoidability_scores(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW
 
 
 def avoidability_rankings(spark: SparkSession, sf_dir: str, n: int = 10, borough: str | None = None, now: dt.datetime = NOW) -> DataFrame:
+    """Top n boroughs by avoidability score, optionally one borough."""
     return avoidability.avoidability_rankings(_avoidability(spark, sf_dir, now), n, borough)
 
 
 def area_advice(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """Per borough: caption, stamp and advice line shown beside the avoidability rankings."""
     return avoidability.area_advice(_avoidability(spark, sf_dir, now))
 
 
@@ -446,14 +505,17 @@ def area_advice(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> Dat
 
 
 def hourly_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, borough and hour: events, severity score and counts per law category."""
     return features.hourly_severity(T.crime_fact(spark, sf_dir))
 
 
 def daily_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day and borough: events and severity score."""
     return features.daily_severity(T.crime_fact(spark, sf_dir))
 
 
 def rolling_crime_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per borough and day: incidents in the previous 7, 14 and 30 days and severity in the previous 14."""
     return features.rolling_crime_history(T.crime_fact(spark, sf_dir))
 
 
@@ -476,14 +538,17 @@ _CACHE: dict = {}
 
 
 def crime_risk_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hourly crime-risk feature table (written partitioned by day) after a 30-day warm-up."""
     return _feature_table(spark, sf_dir)
 
 
 def risk_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Training or evaluation flag of each hourly feature row."""
     return features.risk_split(_feature_table(spark, sf_dir)).select("feature_date", "borough", "hour", "is_eval")
 
 
 def risk_training_summary(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """Name, type, time, row count and date range of a crime-risk training run."""
     return features.risk_training_summary(_feature_table(spark, sf_dir), now)
 
 
@@ -501,6 +566,7 @@ def _risk_model(spark: SparkSession, sf_dir: str):
 
 
 def train_crime_risk_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit (and save) the crime-pressure forest; report holdout RMSE against a mean-label baseline."""
     _, _, report = _risk_model(spark, sf_dir)
     return report
 
@@ -519,19 +585,23 @@ def predict_latest_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def risk_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per model input: split count, total and mean gain and mean cover, from the saved forest."""
     _, path, _ = _risk_model(spark, sf_dir)
     return models.risk_feature_importance(spark, path)
 
 
 def top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five model inputs with the highest mean gain."""
     return models.top_features(risk_feature_importance(spark, sf_dir))
 
 
 def resolution_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Resolved 311 complaints with plausible resolution hours and their model inputs."""
     return features.resolution_features(T.complaint_fact(spark, sf_dir))
 
 
 def resolution_split(spark: SparkSession, sf_dir: str, today: dt.date = TODAY) -> DataFrame:
+    """Evaluation flag of each resolution feature row: created in the 60 days before today."""
     return features.resolution_split(resolution_features(spark, sf_dir), today).select("unique_key", "is_eval")
 
 
@@ -549,10 +619,12 @@ def _resolution_model(spark: SparkSession, sf_dir: str, today: dt.date):
 
 
 def train_resolution_model(spark: SparkSession, sf_dir: str, today: dt.date = TODAY) -> DataFrame:
+    """Fit (and save) the resolution-time boosted trees; report holdout MAE against a median baseline."""
     return _resolution_model(spark, sf_dir, today)[1]
 
 
 def predict_resolution(spark: SparkSession, sf_dir: str, today: dt.date = TODAY) -> DataFrame:
+    """Actual and predicted resolution hours per complaint; written as the prediction table."""
     model, _ = _resolution_model(spark, sf_dir, today)
     preds = models.predict_resolution(model, resolution_features(spark, sf_dir))
     path = os.path.join(session.new_run_dir(spark, "predictions"), "predictions_resolution_time")
@@ -561,10 +633,12 @@ def predict_resolution(spark: SparkSession, sf_dir: str, today: dt.date = TODAY)
 
 
 def resolution_placeholder(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Placeholder predictions equal to the actual resolution hours."""
     return features.resolution_placeholder(resolution_features(spark, sf_dir))
 
 
 def fastest_resolutions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 25 borough and type pairs with the lowest mean predicted resolution hours."""
     return features.fastest_resolutions(resolution_placeholder(spark, sf_dir))
 
 
@@ -572,26 +646,32 @@ def fastest_resolutions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resolve_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scenario choices with defaults filled, location resolved to a borough and time bucket to an hour."""
     return scenarios.resolve_scenarios(T.scenarios(spark, sf_dir))
 
 
 def scenario_behaviour_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Points of the six behaviour choices of each scenario and their sum."""
     return scenarios.behaviour_points(resolve_scenarios(spark, sf_dir))
 
 
 def scenario_comfort_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Time-of-day and witness points and route weight of each scenario."""
     return scenarios.comfort_points(resolve_scenarios(spark, sf_dir))
 
 
 def latest_feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For requested (borough, hour) pairs, the feature row at the borough's latest feature date."""
     return features.latest_feature_rows(_feature_table(spark, sf_dir), resolve_scenarios(spark, sf_dir))
 
 
 def recent_top_offenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Top three offenses per borough in the 14 days ending on its latest feature date."""
     return features.recent_top_offenses(T.crime_fact(spark, sf_dir), _feature_table(spark, sf_dir))
 
 
 def attach_top_offenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Latest risk predictions with each borough's recent top offenses nested."""
     preds = _predictions(spark, sf_dir)
     nested = _nested_top_offenses(spark, sf_dir)
     empty = F.array().cast("array<struct<offense_description:string,crime_count:bigint>>")
@@ -612,16 +692,19 @@ def _nested_top_offenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scenario_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw points of each scenario from model pressure, recent incidents, route, behaviour and comfort."""
     resolved = resolve_scenarios(spark, sf_dir)
     recent = features.latest_feature_rows(_feature_table(spark, sf_dir), resolved)
     return scenarios.scenario_points(resolved, _predictions(spark, sf_dir), recent)
 
 
 def scenario_risk_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each scenario's raw points rescaled to a 1..99 risk score and banded."""
     return scenarios.risk_scores(scenario_points(spark, sf_dir), scenarios.calibration_bounds(spark))
 
 
 def explain_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Receipt lines ordered by size, a headline, recent top offenses and top model inputs per scenario."""
     points = scenario_points(spark, sf_dir)
     scores = scenarios.risk_scores(points, scenarios.calibration_bounds(spark))
     return scenarios.explain_scenarios(
@@ -633,22 +716,27 @@ def explain_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def filter_headlines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Usable headlines: long primary titles and secondary items naming the city and public safety."""
     return T.kept_headlines(spark, sf_dir).select("doc_id", "position", "feed", "title", "url", "published_at")
 
 
 def tag_headline_borough(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Borough each kept headline mentions first, else the whole city."""
     return headlines.tag_headline_borough(T.kept_headlines(spark, sf_dir))
 
 
 def dedupe_headlines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """First occurrence of each headline title, compared lower-cased and trimmed."""
     return headlines.dedupe_headlines(T.kept_headlines(spark, sf_dir), T.news_docs(spark, sf_dir))
 
 
 def merge_feeds(spark: SparkSession, sf_dir: str, n: int = 12) -> DataFrame:
+    """Per primary fetch its headlines, plus the latest secondary fetch's when it has fewer than three."""
     return headlines.merge_feeds(T.kept_headlines(spark, sf_dir), T.news_docs(spark, sf_dir), n)
 
 
 def headline_digest(spark: SparkSession, sf_dir: str, n: int = 12) -> DataFrame:
+    """Per primary fetch, the first n distinct headlines joined into a ticker line."""
     return headlines.headline_digest(merge_feeds(spark, sf_dir, n), T.news_docs(spark, sf_dir), n)
 
 
@@ -669,6 +757,7 @@ def _published(spark: SparkSession, sf_dir: str, now: dt.datetime):
 
 
 def check_not_null(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """The declared not-NULL checks of the published tables with their NULL counts."""
     t = _published(spark, sf_dir, now)
     return quality.check_not_null({
         "clean_service_requests": (t["clean_service_requests"], ["unique_key", "complaint_created_date"]),
@@ -685,6 +774,7 @@ def check_not_null(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) ->
 
 
 def check_unique(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """Every non-NULL key value seen more than once in the declared unique keys."""
     t = _published(spark, sf_dir, now)
     return quality.check_unique(spark, {
         "clean_service_requests": (t["clean_service_requests"], "unique_key"),
