@@ -55,9 +55,12 @@ def complaints_with_fallback(fact: DataFrame, bronze: DataFrame, start, end) ->
         F.lit("gold").alias("source"),
         F.col("complaint_created_date").alias("day"),
         "borough", "complaint_type", "resolution_hours",
-    )
+    ).persist()
+    # The emptiness probe and the caller's query share one computation of the
+    # deduplicated window (the persisted plan keeps its shuffle output).
     if not gold.isEmpty():
         return gold
+    gold.unpersist()
     raw = bronze.select(
         F.lit("bronze").alias("source"),
         F.to_date("created_date").alias("day"),
