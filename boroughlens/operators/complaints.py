@@ -38,9 +38,15 @@ def data_range(df: DataFrame, day_col: str) -> DataFrame:
 
 
 def complaint_data_range(fact: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Range of the cleaned fact, or of raw bronze rows when the fact is empty."""
-    if not fact.isEmpty():
-        return data_range(fact, "complaint_created_date").select(F.lit("gold").alias("source"), "*")
+    """Range of the cleaned fact, or of raw bronze rows when the fact is empty.
+
+    Only the day column is kept and persisted, so the emptiness probe and the
+    range share one deduplication.
+    """
+    days_gold = fact.select("complaint_created_date").persist()
+    if not days_gold.isEmpty():
+        return data_range(days_gold, "complaint_created_date").select(F.lit("gold").alias("source"), "*")
+    days_gold.unpersist()
     if not bronze.isEmpty():
         days = bronze.select(F.to_date("created_date").alias("d"))
         return data_range(days, "d").select(F.lit("bronze").alias("source"), "*")
