@@ -556,11 +556,14 @@ def _risk_model(spark: SparkSession, sf_dir: str):
     """Train (once per session and folder) and save the crime-risk forest."""
     key = ("risk_model", sf_dir)
     if key not in _CACHE:
-        split = features.risk_split(_feature_table(spark, sf_dir))
+        # Fitting reads the rows several times (indexer, fills, bins, report):
+        # keep them once instead of rescanning the table.
+        split = features.risk_split(_feature_table(spark, sf_dir)).persist()
         model = models.train_risk_model(split)
         path = os.path.join(session.new_run_dir(spark, "models"), "crime_risk_rf_model")
         models.save_model(model, path)
         _CACHE[key] = (path, models.risk_model_report(model, split))
+        split.unpersist()
     path, report = _CACHE[key]
     return models.load_model(path), path, report
 
@@ -836,7 +839,7 @@ def daily_refresh(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, now:
                             uniform_tasks=session.parallelism(spark))
     written.append(("features_crime_risk_hourly", feat_path))
     feats = spark.read.parquet(feat_path)
-    split = features.risk_split(feats)
+    split = features.risk_split(feats).persist()
     model = models.train_risk_model(split)
     models.save_model(model, os.path.join(root, "crime_risk_rf_model"))
     put("predictions_crime_risk_latest", models.predict_latest_risk(model, feats))
