@@ -105,7 +105,9 @@ def predict_latest_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def _forest_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """Internal nodes of the saved forest: one row per split with its gain and cover."""
-    forest_stage = f"{model_path}/stages/3_RandomForestRegressor_*/data"
+    # The saved pipeline keeps each stage under "<position>_<uid>"; match the
+    # forest whatever its position.
+    forest_stage = f"{model_path}/stages/*_RandomForestRegressor_*/data"
     data = spark.read.parquet(forest_stage)
     return data.select("treeID", "nodeData.*").where(F.col("leftChild") >= 0)
 
