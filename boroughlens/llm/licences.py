@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boroughlens.llm.storage import listed
+
 #: Lines that can be part of a licence notice.
 NOTICE = r"(?i)licen[cs]e|copyright|permission is|public domain|all rights reserved"
 #: Names of files that state the licence of their folder.
@@ -52,7 +54,7 @@ def _vectors(terms: DataFrame, rarity: DataFrame, unseen: float) -> tuple[DataFr
 def own_licences(files: DataFrame, path: str = "path", text: str = "text", templates: Iterable[tuple[str, str]] = TEMPLATES, least: float = 0.5) -> DataFrame:
     """Rows (path, licence, similarity) for files with a notice that is at least `least` similar to a known one."""
     templates = list(templates)
-    known = files.sparkSession.createDataFrame([(i, name, notice) for i, (name, notice) in enumerate(templates)], "key int, licence string, notice string")
+    known = listed(files.sparkSession, ((i, *template) for i, template in enumerate(templates)), "key", "licence", "notice")
     lines = F.filter(F.split(F.col(text), "\n"), lambda line: line.rlike(NOTICE))
     notices = files.where(F.col(text).rlike(NOTICE)).select(F.col(path).alias("key"), F.concat_ws("\n", lines).alias("notice")).distinct()
     known_terms = _terms(known)

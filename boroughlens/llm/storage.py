@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boroughlens import session
 
@@ -16,3 +19,9 @@ def land(df: DataFrame, label: str) -> DataFrame:
     path = session.new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def listed(spark: SparkSession, rows: Iterable[tuple], *names: str) -> DataFrame:
+    """A few given rows as a table of SQL literals, which needs no Python worker."""
+    made = [F.struct(*(F.lit(v).alias(n) for v, n in zip(row, names))) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*made)))

@@ -16,6 +16,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boroughlens.llm.storage import listed
+
 #: Addresses under one scope that a single task sweeps.
 SWEPT = 1_000_000
 
@@ -57,7 +59,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] | DataFra
     """
     spark = pages.sparkSession
     if not isinstance(rules, DataFrame):
-        rules = spark.createDataFrame(list(rules), "action string, host string, path string")
+        rules = listed(spark, rules, "action", "host", "path")
     rules = (
         rules.groupBy("host", "path").agg(F.max("action").alias("action")).where("host <> ''")
         .withColumn("labels", F.size(_labels(F.col("host"))))
