@@ -6,6 +6,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,6 +100,11 @@ def safe_div(num: str | Column, den: str | Column) -> Column:
     return F.when(d != 0, col_(num).cast("double") / d)
 
 
+def utc(moment: dt.datetime) -> Column:
+    """A zone-less UTC time as a timestamp, whatever the zone of the machine that plans the query."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp")
+
+
 def day_filter(df: DataFrame, day_col: str, start, end) -> DataFrame:
     """Inclusive date window; filters on the stored day column so partitions prune."""
     return df.where((F.col(day_col) >= F.lit(start)) & (F.col(day_col) <= F.lit(end)))

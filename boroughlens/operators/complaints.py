@@ -40,17 +40,15 @@ def data_range(df: DataFrame, day_col: str) -> DataFrame:
 def complaint_data_range(fact: DataFrame, bronze: DataFrame) -> DataFrame:
     """Range of the cleaned fact, or of raw bronze rows when the fact is empty.
 
-    Only the day column is kept and persisted, so the emptiness probe and the
-    range share one deduplication.
+    Both ranges are single rows, so the choice needs no probe beforehand.
     """
-    days_gold = fact.select("complaint_created_date").persist()
-    if not days_gold.isEmpty():
-        return data_range(days_gold, "complaint_created_date").select(F.lit("gold").alias("source"), "*")
-    days_gold.unpersist()
-    if not bronze.isEmpty():
-        days = bronze.select(F.to_date("created_date").alias("d"))
-        return data_range(days, "d").select(F.lit("bronze").alias("source"), "*")
-    return data_range(fact, "complaint_created_date").select(F.lit("none").alias("source"), "*")
+    ranges = [
+        (0, "gold", data_range(fact, "complaint_created_date")),
+        (1, "bronze", data_range(bronze.select(F.to_date("created_date").alias("day")), "day")),
+    ]
+    rows = [r.select(F.lit(order).alias("_order"), F.lit(source).alias("source"), "*") for order, source, r in ranges]
+    first = rows[0].unionByName(rows[1]).orderBy(F.col("row_count") == 0, "_order").limit(1)
+    return first.withColumn("source", F.when(F.col("row_count") > 0, F.col("source")).otherwise("none")).drop("_order")
 
 
 def complaints_with_fallback(fact: DataFrame, bronze: DataFrame, start, end) -> DataFrame:
@@ -61,12 +59,9 @@ def complaints_with_fallback(fact: DataFrame, bronze: DataFrame, start, end) ->
         F.lit("gold").alias("source"),
         F.col("complaint_created_date").alias("day"),
         "borough", "complaint_type", "resolution_hours",
-    ).persist()
-    # The emptiness probe and the caller's query share one computation of the
-    # deduplicated window (the persisted plan keeps its shuffle output).
+    )
     if not gold.isEmpty():
         return gold
-    gold.unpersist()
     raw = bronze.select(
         F.lit("bronze").alias("source"),
         F.to_date("created_date").alias("day"),

@@ -70,9 +70,9 @@ def crime_data_range(fact: DataFrame) -> DataFrame:
 def latest_window(fact: DataFrame, today: dt.date, days: int = 90) -> DataFrame:
     """Default dashboard window: the latest ``days`` of data not after ``today``."""
     r = crime_data_range(fact)
-    end = F.least(F.col("max_day"), F.lit(today))
+    end = F.when(F.col("max_day").isNotNull(), F.least(F.col("max_day"), F.lit(today)))
     return r.select(
-        F.greatest(F.date_sub(end, days - 1), F.col("min_day")).alias("start_date"),
+        F.when(end.isNotNull(), F.greatest(F.date_sub(end, days - 1), F.col("min_day"))).alias("start_date"),
         end.alias("end_date"),
         F.col("max_day").alias("latest_day"),
     )
@@ -162,7 +162,7 @@ def crime_rate_per_100k(rows: DataFrame, boroughs: DataFrame) -> DataFrame:
     broadcast; the event side is aggregated before the join.
     """
     counts = rows.groupBy("borough").agg(_count())
-    joined = counts.join(F.broadcast(boroughs), "borough", "inner")
+    joined = counts.join(boroughs, "borough", "inner")
     rate = X.safe_div(F.col("crime_count") * F.lit(100000.0), "total_population")
     return joined.select(
         "borough", "total_population", "poverty_rate", "renter_share", "bachelors_or_higher_share",
@@ -171,34 +171,21 @@ def crime_rate_per_100k(rows: DataFrame, boroughs: DataFrame) -> DataFrame:
     ).orderBy(F.col("crime_rate_per_100k").desc_nulls_last(), F.col("borough"))
 
 
-HASH_SPACE = 2 ** 60  # stable_hash values lie in [0, 2^60)
-PREFILTER_FACTOR = 4
-
-
-def sample_map_points(rows: DataFrame, n: int = 1500, expected_rows: int | None = None) -> DataFrame:
+def sample_map_points(rows: DataFrame, n: int = 1500) -> DataFrame:
     """The ``n`` geocoded events with the smallest stable id hash.
 
-    A top-k keeps the best ``n`` rows of every task and merges them in one
-    task, so that merge grows with the number of input partitions.  When the
-    caller knows (an upper bound of) the row count, the hash being uniform
-    lets a plain filter keep only rows below a threshold expected to hold
-    about ``4 n`` of them; if at least ``n`` survive, the true top ``n`` are
-    all among the survivors (every excluded row hashes higher).  Otherwise
-    the plain top-k over all rows runs, so the result is always exact.
+    Each task keeps its own best ``n`` rows before they are merged.
     """
     if not 1 <= n <= 5000:
         raise ValueError("n must be in 1..5000")
-    geo = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "complaint_id", "source_dataset", "complaint_date", "borough", "law_category", "offense_description",
-        "premise_type", "latitude", "longitude", X.stable_hash("complaint_id").alias("_h"),
+    return (
+        rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        .select(
+            "complaint_id", "source_dataset", "complaint_date", "borough", "law_category", "offense_description",
+            "premise_type", "latitude", "longitude", X.stable_hash("complaint_id").alias("_h"),
+        )
+        .orderBy("_h", "complaint_id").limit(n).drop("_h")
     )
-    if expected_rows and expected_rows > 50 * n:
-        threshold = int(HASH_SPACE * min(1.0, PREFILTER_FACTOR * n / expected_rows))
-        candidates = geo.where(F.col("_h") < F.lit(threshold)).persist()
-        if candidates.count() >= n:
-            return candidates.orderBy("_h", "complaint_id").limit(n).drop("_h")
-        candidates.unpersist()
-    return geo.orderBy("_h", "complaint_id").limit(n).drop("_h")
 
 
 def offense_family(offense: Column) -> Column:

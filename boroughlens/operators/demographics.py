@@ -41,7 +41,7 @@ def nta_demographics(census: DataFrame, crosswalk: DataFrame) -> DataFrame:
     denominator.
     """
     xw = crosswalk.select("tract_geoid", "nta_code", "nta_name", "borough")
-    tracts = census.join(F.broadcast(xw), "tract_geoid", "inner")
+    tracts = census.join(xw, "tract_geoid", "inner")
     weight = F.when(F.col("total_population") != 0, F.col("total_population"))
     degrees = F.col("bachelors_degree") + F.col("masters_degree") + F.col("professional_degree") + F.col("doctorate_degree")
     agg = tracts.groupBy("nta_code").agg(

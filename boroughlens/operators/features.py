@@ -133,7 +133,7 @@ def crime_risk_features(fact: DataFrame, boroughs: DataFrame) -> DataFrame:
     joined = (
         grid.join(hourly, ["feature_date", "borough", "hour"], "left")
         .join(history, ["feature_date", "borough"], "left")
-        .join(F.broadcast(boroughs), "borough", "left")  # one row per borough name
+        .join(boroughs, "borough", "left")  # one row per borough name
     )
     dow = F.dayofweek("feature_date").cast("bigint")
 
@@ -182,7 +182,7 @@ def risk_training_summary(features: DataFrame, now: dt.datetime) -> DataFrame:
     ).select(
         F.lit("crime_risk_rf_model").alias("model_name"),
         F.lit("RANDOM_FOREST_REGRESSOR").alias("model_type"),
-        F.lit(now).cast("timestamp").alias("trained_at"),
+        X.utc(now).alias("trained_at"),
         "training_rows", "training_start_date", "training_end_date",
     )
 
@@ -240,7 +240,7 @@ def latest_feature_rows(features: DataFrame, requests: DataFrame) -> DataFrame:
 def recent_top_offenses(fact: DataFrame, features: DataFrame, top: int = 3, days: int = 14) -> DataFrame:
     """Top offenses per borough in the ``days`` ending on its latest feature date."""
     latest = features.groupBy("borough").agg(F.max("feature_date").alias("_l"))
-    rows = fact.where(F.col("offense_description").isNotNull()).join(F.broadcast(latest), "borough", "inner").where(
+    rows = fact.where(F.col("offense_description").isNotNull()).join(latest, "borough", "inner").where(
         (F.col("complaint_date") >= F.date_sub("_l", days - 1)) & (F.col("complaint_date") <= F.col("_l"))
     )
     counts = rows.groupBy("borough", "offense_description").agg(F.count(F.lit(1)).alias("crime_count"))

@@ -56,6 +56,8 @@ def risk_pipeline(train: DataFrame) -> Pipeline:
         RandomForestRegressor(
             featuresCol="_features", labelCol=RISK_LABEL, predictionCol="prediction",
             numTrees=RISK_TREES, maxDepth=RISK_DEPTH, seed=SEED,
+            # A categorical input needs a bin for each of its values.
+            maxBins=max(32, train.select("_x_borough").distinct().count() + 2),
         ),
     ])
 
@@ -177,11 +179,8 @@ def score_resolution(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def resolution_model_report(model: PipelineModel, split: DataFrame) -> DataFrame:
     """One row: counts, model MAE on evaluation rows and a training-median baseline MAE."""
     counts = split.agg(F.count_if(~F.col("is_eval")).alias("t"), F.count_if(F.col("is_eval")).alias("e")).first()
-    # A bounded-memory quantile sketch: the median of all training rows never
-    # passes through one task as a list.
-    median = split.where(~F.col("is_eval")).agg(
-        F.percentile_approx(F.col("resolution_hours").cast("double"), 0.5, 100000).alias("m")
-    ).first()["m"]
+    # Whole hours below a limit: the exact median needs a count for each hour only.
+    median = split.where(~F.col("is_eval")).agg(F.median("resolution_hours").alias("m")).first()["m"]
     spark = split.sparkSession
     if counts["e"] == 0:
         return spark.createDataFrame(

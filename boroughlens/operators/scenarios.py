@@ -192,6 +192,21 @@ HEADLINES = [
 ]
 
 
+# What each risk band tells the asker: verdict and persona.
+BAND_VERDICTS = {
+    "LOW": ("You're chilling", "Daytime Bubble"),
+    "MEDIUM": ("Keep your head up", "Busy but Watchful"),
+    "HIGH": ("Eyes up. Phone down.", "Classic NYC Chaos"),
+    "VERY HIGH": ("Respectfully... go home", "Late Night Gamble Zone"),
+}
+
+
+def scenario_verdicts(scores: DataFrame) -> DataFrame:
+    """Scored scenarios with the verdict and persona of their risk band."""
+    said = [F.element_at(F.create_map(*(F.lit(x) for band, pair in BAND_VERDICTS.items() for x in (band, pair[i]))), F.col("risk_band")) for i in (0, 1)]
+    return scores.select("scenario_id", "risk_score", "risk_band", said[0].alias("verdict"), said[1].alias("persona"))
+
+
 def explain_scenarios(points: DataFrame, scores: DataFrame, resolved: DataFrame, top_offenses: DataFrame, features: DataFrame) -> DataFrame:
     """Receipt lines ordered by absolute points (stable by position), a
     headline, the borough's recent top offenses and the model's top features.
@@ -224,7 +239,7 @@ def explain_scenarios(points: DataFrame, scores: DataFrame, resolved: DataFrame,
     rows = (
         points.join(scores.select("scenario_id", "risk_score", "risk_band"), "scenario_id")
         .join(resolved.select("scenario_id", "borough", "awareness", "time_range", "group_context"), "scenario_id")
-        .join(F.broadcast(top_offenses), "borough", "left")
+        .join(top_offenses, "borough", "left")
         .withColumn("top_features", feats)
     )
     return rows.select(

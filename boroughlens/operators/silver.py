@@ -156,7 +156,7 @@ def street_signal_versions(bronze: DataFrame, now: dt.datetime) -> DataFrame:
         "latitude",
         "longitude",
         X.whole_hours_between(
-            F.col("created_date"), F.coalesce(F.col("closed_date"), F.lit(now).cast("timestamp"))
+            F.col("created_date"), F.coalesce(F.col("closed_date"), X.utc(now))
         ).alias("age_hours"),
         (~status.isin(CLOSED_STATUSES)).alias("is_open"),
         "fetched_at",

@@ -53,50 +53,46 @@ BRONZE_CRIME_COLUMNS = f"""
     {parse_double('latitude')} AS latitude, {parse_double('longitude')} AS longitude, patrol_boro, station_name,
     transit_district"""
 
-_VALID_TIME = r"'([01]\d|2[0-3]):[0-5]\d:[0-5]\d'"
+def moment(day: str, time: str) -> str:
+    """A day with its time of day; midnight if the time is missing or invalid."""
+    valid = rf"regexp_full_match({time}, '([01]\d|2[0-3])(:[0-5]\d){{2}}')"
+    return f"(CAST({parse_ts(day)} AS DATE) + coalesce(CASE WHEN {valid} THEN try_cast({time} AS TIME) END, TIME '00:00:00'))"
 
 
-def _start(d: str, t: str) -> str:
-    return (
-        f"CASE WHEN {d} IS NULL THEN NULL WHEN regexp_full_match({t}, {_VALID_TIME}) "
-        f"THEN try_strptime(strftime({d}, '%Y-%m-%d') || ' ' || {t}, '%Y-%m-%d %H:%M:%S') "
-        f"ELSE date_trunc('day', {d}) END"
-    )
+def rank(*times: str) -> str:
+    """A list that is larger for later times, the first of them counting most."""
+    return "[" + ", ".join(f"coalesce(epoch_us({t}), -9e18::BIGINT)" for t in times) + "]"
 
 
-# CTE: crime event fact (filters before the per-complaint deduplication).
+# Cleaned label of the fact -> field of the complaint record.
+CRIME_LABELS = {
+    "offense_description": "ofns_desc", "internal_classification_description": "pd_desc", "attempt_completed": "crm_atpt_cptd_cd",
+    "law_category": "law_cat_cd", "occurrence_location": "loc_of_occur_desc", "premise_type": "prem_typ_desc", "jurisdiction": "juris_desc",
+    "park_name": "parks_nm", "housing_development": "hadevelopt", "housing_psa": "housing_psa", "patrol_borough": "patrol_boro",
+    "station_name": "station_name", "transit_district": "transit_district",
+}
+CRIME_NUMBERS = {"precinct": "addr_pct_cd", "offense_code": "ky_cd", "internal_classification_code": "pd_cd"}
+CRIME_PLACES = {"x_coord": "x_coord_cd", "y_coord": "y_coord_cd", "latitude": "latitude", "longitude": "longitude"}
+
+# The newest located report of each complaint.
 CRIME_FACT_CTE = f"""
-crime_bronze AS (SELECT {BRONZE_CRIME_COLUMNS}, fetched_at FROM police_complaints),
-crime_typed AS (
-  SELECT cmplnt_num AS complaint_id, source_dataset,
-    {_start('cmplnt_fr_dt', 'cmplnt_fr_tm')} AS complaint_start_ts,
-    {_start('cmplnt_to_dt', 'cmplnt_to_tm')} AS complaint_end_ts,
-    rpt_dt AS reported_ts, addr_pct_cd AS precinct, ky_cd AS offense_code,
-    {clean_label('ofns_desc')} AS offense_description, pd_cd AS internal_classification_code,
-    {clean_label('pd_desc')} AS internal_classification_description,
-    {clean_label('crm_atpt_cptd_cd')} AS attempt_completed, {clean_label('law_cat_cd')} AS law_category,
-    CASE WHEN {upper_strip('boro_nm')} IN ('', '(NULL)', 'NULL', 'N/A', 'UNKNOWN') THEN NULL ELSE {upper_strip('boro_nm')} END AS borough,
-    {clean_label('loc_of_occur_desc')} AS occurrence_location, {clean_label('prem_typ_desc')} AS premise_type,
-    {clean_label('juris_desc')} AS jurisdiction, {clean_label('parks_nm')} AS park_name,
-    {clean_label('hadevelopt')} AS housing_development, {clean_label('housing_psa')} AS housing_psa,
-    x_coord_cd AS x_coord, y_coord_cd AS y_coord, latitude, longitude,
-    {clean_label('patrol_boro')} AS patrol_borough, {clean_label('station_name')} AS station_name,
-    {clean_label('transit_district')} AS transit_district, fetched_at
-  FROM crime_bronze),
-crime_located AS (
-  SELECT *, CAST(complaint_start_ts AS DATE) AS complaint_date,
-    CAST(year(complaint_start_ts) AS BIGINT) AS complaint_year,
-    CAST(month(complaint_start_ts) AS BIGINT) AS complaint_month,
-    CAST(dayofweek(complaint_start_ts) + 1 AS BIGINT) AS complaint_day_of_week,
-    CAST(hour(complaint_start_ts) AS BIGINT) AS complaint_hour,
-    coalesce(latitude BETWEEN 40.45 AND 40.95 AND longitude BETWEEN -74.30 AND -73.65, false) AS has_valid_nyc_coordinates
-  FROM crime_typed
-  WHERE complaint_start_ts IS NOT NULL AND borough IS NOT NULL
-    AND coalesce(latitude BETWEEN 40.45 AND 40.95 AND longitude BETWEEN -74.30 AND -73.65, false)),
+reports AS (
+  SELECT cmplnt_num AS complaint_id, source_dataset, fetched_at, {moment('cmplnt_fr_dt', 'cmplnt_fr_tm')} AS complaint_start_ts,
+    {moment('cmplnt_to_dt', 'cmplnt_to_tm')} AS complaint_end_ts, {parse_ts('rpt_dt')} AS reported_ts, {clean_label('boro_nm')} AS borough,
+    {", ".join(f"{clean_label(field)} AS {name}" for name, field in CRIME_LABELS.items())},
+    {", ".join(f"{parse_long(field)} AS {name}" for name, field in CRIME_NUMBERS.items())},
+    {", ".join(f"{parse_double(field)} AS {name}" for name, field in CRIME_PLACES.items())}
+  FROM police_complaints),
+newest_report AS (
+  SELECT arg_max(r, {rank('r.reported_ts', 'r.complaint_start_ts', 'r.fetched_at')}) AS r FROM reports r
+  WHERE r.latitude BETWEEN 40.45 AND 40.95 AND r.longitude BETWEEN -74.30 AND -73.65
+    AND r.complaint_start_ts IS NOT NULL AND r.borough NOT IN ('(NULL)', 'NULL', 'N/A', 'UNKNOWN')
+  GROUP BY r.complaint_id),
 crime AS (
-  SELECT * EXCLUDE (fetched_at) FROM crime_located
-  QUALIFY row_number() OVER (PARTITION BY complaint_id
-    ORDER BY reported_ts DESC NULLS LAST, complaint_start_ts DESC NULLS LAST, fetched_at DESC NULLS LAST) = 1)"""
+  SELECT r.*, true AS has_valid_nyc_coordinates, CAST(r.complaint_start_ts AS DATE) AS complaint_date,
+    {", ".join(f"CAST(date_part('{part}', r.complaint_start_ts) AS BIGINT) AS complaint_{part}" for part in ("year", "month", "hour"))},
+    CAST(1 + date_part('dow', r.complaint_start_ts) AS BIGINT) AS complaint_day_of_week
+  FROM newest_report)"""
 
 CRIME_COLUMNS = """complaint_id, source_dataset, complaint_start_ts, complaint_end_ts, reported_ts, precinct,
   offense_code, offense_description, internal_classification_code, internal_classification_description,
@@ -117,34 +113,30 @@ complaints AS (
   QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY created_date DESC NULLS LAST, fetched_at DESC NULLS LAST) = 1)"""
 
 
+# Kinds of street signals in order of precedence: category, weight, pattern of the complaint type.
+SIGNAL_KINDS = (
+    ("noise", 1.35, "NOISE"),
+    ("parking", 1.1, "^(ILLEGAL PARKING|BLOCKED DRIVEWAY|DERELICT VEHICLE)$"),
+    ("lights_and_signals", 1.25, "STREET LIGHT|TRAFFIC SIGNAL"),
+    ("grime", 1.0, "^(DIRTY CONDITION|UNSANITARY CONDITION|RODENT)$"),
+    ("street_condition", 1.05, "STREET CONDITION|SIDEWALK"),
+    ("public_space", 1.2, "HOMELESS"),
+)
+
+
 def signal_cte(now: str) -> str:
-    t = f"coalesce({upper_strip('complaint_type')}, 'UNKNOWN')"
+    """The newest version of each request that is a street signal; reads sr_bronze."""
+    kinds = ", ".join(f"({i}, '{name}', {weight}::DOUBLE, '{pattern}')" for i, (name, weight, pattern) in enumerate(SIGNAL_KINDS))
     return f"""
-sig_versions AS (
-  SELECT *, {t} AS ctype, coalesce({upper_strip('borough')}, 'UNKNOWN') AS boro,
-    coalesce({upper_strip('status')}, 'UNKNOWN') AS stat
-  FROM sr_bronze WHERE created_date IS NOT NULL),
-sig_classified AS (
-  SELECT *,
-    CASE WHEN contains(ctype, 'NOISE') THEN 'noise'
-      WHEN ctype IN ('ILLEGAL PARKING', 'BLOCKED DRIVEWAY', 'DERELICT VEHICLE') THEN 'parking'
-      WHEN contains(ctype, 'STREET LIGHT') OR contains(ctype, 'TRAFFIC SIGNAL') THEN 'lights_and_signals'
-      WHEN ctype IN ('DIRTY CONDITION', 'UNSANITARY CONDITION', 'RODENT') THEN 'grime'
-      WHEN contains(ctype, 'STREET CONDITION') OR contains(ctype, 'SIDEWALK') THEN 'street_condition'
-      WHEN contains(ctype, 'HOMELESS') THEN 'public_space' END AS cat
-  FROM sig_versions),
+kinds(precedence, signal_category, signal_weight, pattern) AS (VALUES {kinds}),
 signals AS (
-  SELECT unique_key, CAST(created_date AS DATE) AS signal_date, created_date AS created_ts, closed_date AS closed_ts,
-    boro AS borough, incident_zip, ctype AS complaint_type, coalesce({upper_strip('descriptor')}, '') AS descriptor,
-    stat AS status, cat AS signal_category,
-    CASE cat WHEN 'noise' THEN 1.35 WHEN 'parking' THEN 1.1 WHEN 'lights_and_signals' THEN 1.25 WHEN 'grime' THEN 1.0
-      WHEN 'street_condition' THEN 1.05 WHEN 'public_space' THEN 1.2 END::DOUBLE AS signal_weight,
-    latitude, longitude,
-    date_sub('hour', created_date, coalesce(closed_date, TIMESTAMP '{now}')) AS age_hours,
-    stat NOT IN ('CLOSED', 'CANCELLED') AS is_open
-  FROM sig_classified
-  WHERE cat IS NOT NULL AND boro NOT IN ('UNKNOWN', 'UNSPECIFIED', 'N/A', '(NULL)', 'NULL')
-  QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY created_date DESC NULLS LAST, fetched_at DESC NULLS LAST) = 1)"""
+  SELECT unique_key, created_date::DATE AS signal_date, created_date AS created_ts, closed_date AS closed_ts, place AS borough, incident_zip,
+    label AS complaint_type, ifnull({upper_strip('descriptor')}, '') AS descriptor, state AS status, signal_category, signal_weight, latitude, longitude,
+    date_sub('hour', created_date, ifnull(closed_date, TIMESTAMP '{now}')) AS age_hours, state NOT IN ('CLOSED', 'CANCELLED') AS is_open
+  FROM (SELECT *, ifnull({upper_strip('complaint_type')}, 'UNKNOWN') AS label, {upper_strip('borough')} AS place,
+    ifnull({upper_strip('status')}, 'UNKNOWN') AS state FROM sr_bronze) JOIN kinds ON regexp_matches(label, pattern)
+  WHERE created_date IS NOT NULL AND place NOT IN ('UNKNOWN', 'UNSPECIFIED', 'N/A', '(NULL)', 'NULL')
+  QUALIFY 1 = row_number() OVER (PARTITION BY unique_key ORDER BY {rank('created_date', 'fetched_at')} DESC, precedence))"""
 
 
 CENSUS_CTE = f"""

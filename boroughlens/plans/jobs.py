@@ -19,37 +19,40 @@ from pyspark.sql import functions as F
 from boroughlens import session
 from boroughlens.functions import exprs as X
 from boroughlens.operators import (
-    avoidability, complaints, crime, demographics, features, headlines, models, quality, scenarios, silver,
+    avoidability, complaints, crime, demographics, features, headlines, history, models, quality, scenarios, silver,
 )
 from boroughlens.plans import tables as T
-from boroughlens.sources import conform, sinks
+from boroughlens.sources import conform, feeds, sinks
 
 from boroughlens.params import COMPARE_BOROUGHS, INGEST_END, INGEST_START, NOW, TODAY, TREND_BOROUGH, WINDOW_END, WINDOW_START
 
 # Ingest: typed bronze tables.
 
 
-def ingest_service_requests(spark: SparkSession, sf_dir: str, start: dt.date = INGEST_START, end: dt.date = INGEST_END) -> DataFrame:
-    """Land 311 records created in [start, end) as a day-partitioned bronze table."""
+def ingest_service_requests(spark: SparkSession, sf_dir: str, start: dt.date = INGEST_START, end: dt.date = INGEST_END,
+                            table: str | None = None) -> DataFrame:
+    """Land 311 records created in [start, end) as a day-partitioned bronze table.
+
+    ``table`` is the path of a lasting table, whose other days stay; by default
+    the run gets a table of its own.
+    """
     batch = conform.service_request_window(T.raw(spark, sf_dir, "service_requests"), start, end)
-    path = os.path.join(session.new_run_dir(spark, "bronze_311"), "service_requests")
+    path = table or os.path.join(session.new_run_dir(spark, "bronze_311"), "service_requests")
     sinks.replace_days(batch.withColumn("created_day", F.to_date("created_date")), path, "created_day", ("borough", "complaint_type"))
     return sinks.read_table(spark, path).drop("created_day").select(*[c for c, _ in conform.SERVICE_REQUEST_COLUMNS])
 
 
 def ingest_police_complaints(spark: SparkSession, sf_dir: str, source: str = "historic",
-                             start: dt.date = INGEST_START, end: dt.date = INGEST_END) -> DataFrame:
-    """Land one complaint extract for [start, end), replacing that whole range."""
+                             start: dt.date = INGEST_START, end: dt.date = INGEST_END, table: str | None = None) -> DataFrame:
+    """Land one complaint extract for [start, end) in ``table``, replacing that whole range."""
     session.prepare(spark)
     batch = conform.police_complaint_window(T.raw(spark, sf_dir, "police_complaints"), source, start, end)
-    path = os.path.join(session.new_run_dir(spark, "bronze_crime"), "police_complaints")
+    path = table or os.path.join(session.new_run_dir(spark, "bronze_crime"), "police_complaints")
     day = batch.withColumn("occurrence_day", F.to_date("cmplnt_fr_dt"))
     sinks.replace_range(spark, day, path, "occurrence_day", start, end, ("boro_nm", "law_cat_cd"))
     cols = [c for c, _ in conform.POLICE_COMPLAINT_COLUMNS]
-    try:
-        return sinks.read_table(spark, path).select(*cols)
-    except Exception:
-        return batch.limit(0).select(*cols)
+    stored = sinks.stored_table(spark, path)
+    return (batch.limit(0) if stored is None else stored).select(*cols)
 
 
 def ingest_census_tracts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,13 +69,14 @@ def ingest_tract_crosswalk(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sinks.read_table(spark, path)
 
 
-def ingest_transit_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flatten alert feeds; each snapshot day of the table is replaced whole."""
+def ingest_transit_alerts(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Flatten alert feeds; each snapshot day of ``table`` is replaced whole, and emptied if its feeds have no alerts."""
     from boroughlens.sources.feeds import ALERT_BRONZE_COLUMNS
 
     rows = T.alerts_bronze(spark, sf_dir).withColumn("snapshot_day", F.to_date("snapshot_ts"))
-    path = os.path.join(session.new_run_dir(spark, "bronze_alerts"), "transit_alerts")
-    sinks.replace_days(rows, path, "snapshot_day", ("mode", "alert_id"))
+    path = table or os.path.join(session.new_run_dir(spark, "bronze_alerts"), "transit_alerts")
+    days = T.raw(spark, sf_dir, "alert_feeds").select(F.to_date("snapshot_ts").alias("snapshot_day"))
+    sinks.replace_days(rows, path, "snapshot_day", ("mode", "alert_id"), days)
     return sinks.read_table(spark, path).select(*ALERT_BRONZE_COLUMNS)
 
 
@@ -93,27 +97,26 @@ def restate_late_service_requests(spark: SparkSession, sf_dir: str, start: dt.da
     """
     raw = T.raw(spark, sf_dir, "service_requests")
     path = os.path.join(session.new_run_dir(spark, "bronze_311_restate"), "service_requests")
-    earlier = raw.where(F.col("fetched_at") < F.lit(previous_run_time))
+    earlier = raw.where(F.col("fetched_at") < X.utc(previous_run_time))
     sinks.replace_days(
         conform.service_request_window(earlier, INGEST_START, end).withColumn("created_day", F.to_date("created_date")),
         path, "created_day",
     )
-    restated = restate_days(spark, raw, path, start, end, today, run_time, lookback_days)
+    restate_days(raw, path, start, end, today, run_time, lookback_days)
     lo = min(start, today - dt.timedelta(days=lookback_days))
     out = sinks.read_table(spark, path)
     return out.where((F.col("created_day") >= F.lit(lo)) & (F.col("created_day") < F.lit(end))).select(
         "unique_key", "created_date", "closed_date", "complaint_type", "status", "borough"
-    ) if restated else out.limit(0).select("unique_key", "created_date", "closed_date", "complaint_type", "status", "borough")
+    )
 
 
-def restate_days(spark: SparkSession, raw: DataFrame, path: str, start: dt.date, end: dt.date, today: dt.date,
-                 run_time: dt.datetime, lookback_days: int = 7) -> bool:
+def restate_days(raw: DataFrame, path: str, start: dt.date, end: dt.date, today: dt.date,
+                 run_time: dt.datetime, lookback_days: int = 7) -> None:
     """Reload every created day of [min(start, today - lookback), end) in one write."""
     lo = min(start, today - dt.timedelta(days=lookback_days))
-    fetched = raw.where(F.col("fetched_at") < F.lit(run_time))
+    fetched = raw.where(F.col("fetched_at") < X.utc(run_time))
     batch = conform.service_request_window(fetched, lo, end).withColumn("created_day", F.to_date("created_date"))
     sinks.replace_days(batch, path, "created_day")
-    return True
 
 
 def convert_property_csv(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
@@ -311,6 +314,23 @@ def busiest_boroughs(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame
     return complaints.busiest_boroughs(T.complaint_fact(spark, sf_dir), n)
 
 
+def request_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The states of every 311 request and from when to when each was known; written as a table."""
+    path = os.path.join(session.new_run_dir(spark, "request_history"), "request_history")
+    sinks.replace_table(history.request_history(T.bronze_requests(spark, sf_dir)), path)
+    return sinks.read_table(spark, path)
+
+
+def daily_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Opened, closed and still open 311 requests per day, borough and complaint type."""
+    return history.daily_backlog(T.complaint_fact(spark, sf_dir))
+
+
+def route_disruption_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hours of each day that a transit route was under an alert of each type, overlaps counted once."""
+    return history.route_disruption_hours(silver.transit_alert_rows(T.alerts_bronze(spark, sf_dir), spark))
+
+
 # Crime reports.
 
 
@@ -368,17 +388,9 @@ def crime_rate_per_100k(spark: SparkSession, sf_dir: str, start: dt.date = WINDO
     return crime.crime_rate_per_100k(_window(spark, sf_dir, start, end, borough), T.boroughs(spark, sf_dir))
 
 
-def _raw_crime_rows_in_window(spark: SparkSession, sf_dir: str, start: dt.date, end: dt.date) -> int:
-    """Upper bound of the window's events: raw records by occurrence date
-    (one column scanned, no deduplication)."""
-    day = F.to_date(X.parse_source_ts(F.col("cmplnt_fr_dt")))
-    return T.raw(spark, sf_dir, "police_complaints").where(day.between(F.lit(start), F.lit(end))).count()
-
-
 def sample_map_points(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None, n: int = 1500) -> DataFrame:
     """Repeatable sample of up to n geocoded events in a window, by stable id hash."""
-    bound = _raw_crime_rows_in_window(spark, sf_dir, start, end)
-    return crime.sample_map_points(_window(spark, sf_dir, start, end, borough), n, expected_rows=bound)
+    return crime.sample_map_points(_window(spark, sf_dir, start, end, borough), n)
 
 
 def latest_window(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, days: int = 90) -> DataFrame:
@@ -387,9 +399,11 @@ def latest_window(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, days
 
 
 def crime_overview(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
-    # Every section reads the window's rows: deduplicate once and keep them.
     """The crime dashboard bundle for a window as (section, label, value) rows, with a latest-day top-offense overlay."""
-    rows = crime.crime_in_window(T.crime_fact(spark, sf_dir), start, end, borough).persist()
+    # Every section reads the window's rows: deduplicate once and store them for this run.
+    path = os.path.join(session.new_run_dir(spark, "crime_overview"), "window")
+    sinks.replace_table(crime.crime_in_window(T.crime_fact(spark, sf_dir), start, end, borough), path)
+    rows = sinks.read_table(spark, path)
     last = rows.agg(F.max("complaint_date")).first()[0]
     latest_rows = rows.where(F.col("complaint_date") == F.lit(last)) if last else rows.limit(0)
     return crime.crime_overview(rows, T.boroughs(spark, sf_dir), latest_rows)
@@ -519,22 +533,37 @@ def rolling_crime_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return features.rolling_crime_history(T.crime_fact(spark, sf_dir))
 
 
-def _feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The feature table, written once per session and folder, partitioned by date."""
-    key = ("features", sf_dir)
-    path = _CACHE.get(key)
-    if path is None:
-        path = os.path.join(session.new_run_dir(spark, "features"), "features_crime_risk_hourly")
-        # Every feature day holds boroughs x 24 rows, so days are uniform.
-        sinks.write_partitioned(
-            T.risk_features(spark, sf_dir), path, "feature_date", ("borough", "hour"),
-            uniform_tasks=session.parallelism(spark),
-        )
-        _CACHE[key] = path
-    return spark.read.parquet(path).select(*features.FEATURE_COLUMNS)
+# Paths of feature tables and models written by this process, by kind, folder and version of the input files.
+_WRITTEN: dict[tuple, str] = {}
+RISK_INPUTS = ("police_complaints", "acs_responses", "tract_crosswalk")
+
+
+def _written_once(spark: SparkSession, kind: str, sf_dir: str, inputs: tuple[str, ...], write) -> str:
+    """The folder that ``write`` filled from these inputs; it runs again as soon as a file of theirs changes."""
+    key = (kind, sf_dir, T.input_version(spark, sf_dir, *inputs))
+    if key not in _WRITTEN:
+        path = session.new_run_dir(spark, kind)
+        write(path)
+        _WRITTEN[key] = path
+    return _WRITTEN[key]
+
+
+def write_risk_features(fact: DataFrame, boroughs: DataFrame, path: str) -> None:
+    """Write the hourly feature table by day.  The fact feeds three aggregates:
+    its four columns are kept while the table is written, then released."""
+    narrow = fact.select("complaint_date", "borough", "complaint_hour", "law_category").persist()
+    # Every feature day holds boroughs x 24 rows, so days are uniform.
+    sinks.write_partitioned(
+        features.crime_risk_features(narrow, boroughs), path, "feature_date", ("borough", "hour"),
+        uniform_tasks=session.parallelism(fact.sparkSession),
+    )
+    narrow.unpersist()
 
 
-_CACHE: dict = {}
+def _feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feature table of the present input files, partitioned by date."""
+    path = _written_once(spark, "features", sf_dir, RISK_INPUTS, lambda p: write_risk_features(T.crime_fact(spark, sf_dir), T.boroughs(spark, sf_dir), p))
+    return spark.read.parquet(path).select(*features.FEATURE_COLUMNS)
 
 
 def crime_risk_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -552,30 +581,29 @@ def risk_training_summary(spark: SparkSession, sf_dir: str, now: dt.datetime = N
     return features.risk_training_summary(_feature_table(spark, sf_dir), now)
 
 
-def _risk_model(spark: SparkSession, sf_dir: str):
-    """Train (once per session and folder) and save the crime-risk forest."""
-    key = ("risk_model", sf_dir)
-    if key not in _CACHE:
-        # Fitting reads the rows several times (indexer, fills, bins, report):
-        # keep them once instead of rescanning the table.
-        split = features.risk_split(_feature_table(spark, sf_dir)).persist()
-        model = models.train_risk_model(split)
-        path = os.path.join(session.new_run_dir(spark, "models"), "crime_risk_rf_model")
-        models.save_model(model, path)
-        _CACHE[key] = (path, models.risk_model_report(model, split))
-        split.unpersist()
-    path, report = _CACHE[key]
-    return models.load_model(path), path, report
+def write_risk_model(rows: DataFrame, path: str, now: dt.datetime) -> None:
+    """Train the crime-risk forest on a feature table; write it with its holdout report and training summary."""
+    # Fitting reads the rows several times (indexer, fills, bins, report).
+    split = features.risk_split(rows).persist()
+    model = models.train_risk_model(split)
+    models.save_model(model, os.path.join(path, "model"))
+    models.risk_model_report(model, split).write.parquet(os.path.join(path, "report"))
+    features.risk_training_summary(rows, now).write.parquet(os.path.join(path, "summary"))
+    split.unpersist()
+
+
+def _risk_model(spark: SparkSession, sf_dir: str) -> str:
+    """The folder of the forest for the present input files."""
+    return _written_once(spark, "risk_model", sf_dir, RISK_INPUTS, lambda p: write_risk_model(_feature_table(spark, sf_dir), p, NOW))
 
 
 def train_crime_risk_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit (and save) the crime-pressure forest; report holdout RMSE against a mean-label baseline."""
-    _, _, report = _risk_model(spark, sf_dir)
-    return report
+    return spark.read.parquet(os.path.join(_risk_model(spark, sf_dir), "report"))
 
 
 def _predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    model, _, _ = _risk_model(spark, sf_dir)
+    model = models.load_model(os.path.join(_risk_model(spark, sf_dir), "model"))
     return models.predict_latest_risk(model, _feature_table(spark, sf_dir))
 
 
@@ -589,8 +617,7 @@ def predict_latest_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def risk_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per model input: split count, total and mean gain and mean cover, from the saved forest."""
-    _, path, _ = _risk_model(spark, sf_dir)
-    return models.risk_feature_importance(spark, path)
+    return models.risk_feature_importance(spark, os.path.join(_risk_model(spark, sf_dir), "model"))
 
 
 def top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -608,27 +635,26 @@ def resolution_split(spark: SparkSession, sf_dir: str, today: dt.date = TODAY) -
     return features.resolution_split(resolution_features(spark, sf_dir), today).select("unique_key", "is_eval")
 
 
-def _resolution_model(spark: SparkSession, sf_dir: str, today: dt.date):
-    key = ("resolution_model", sf_dir, today)
-    if key not in _CACHE:
+def _resolution_model(spark: SparkSession, sf_dir: str, today: dt.date) -> str:
+    """The folder of the resolution-time model for the present input files."""
+    def write(path: str) -> None:
         split = features.resolution_split(resolution_features(spark, sf_dir), today).persist()
         model = models.train_resolution_model(split)
-        path = os.path.join(session.new_run_dir(spark, "models"), "resolution_time_model")
-        models.save_model(model, path)
-        _CACHE[key] = (path, models.resolution_model_report(model, split))
+        models.save_model(model, os.path.join(path, "model"))
+        models.resolution_model_report(model, split).write.parquet(os.path.join(path, "report"))
         split.unpersist()
-    path, report = _CACHE[key]
-    return models.load_model(path), report
+
+    return _written_once(spark, f"resolution_model_{today}", sf_dir, ("service_requests",), write)
 
 
 def train_resolution_model(spark: SparkSession, sf_dir: str, today: dt.date = TODAY) -> DataFrame:
     """Fit (and save) the resolution-time boosted trees; report holdout MAE against a median baseline."""
-    return _resolution_model(spark, sf_dir, today)[1]
+    return spark.read.parquet(os.path.join(_resolution_model(spark, sf_dir, today), "report"))
 
 
 def predict_resolution(spark: SparkSession, sf_dir: str, today: dt.date = TODAY) -> DataFrame:
     """Actual and predicted resolution hours per complaint; written as the prediction table."""
-    model, _ = _resolution_model(spark, sf_dir, today)
+    model = models.load_model(os.path.join(_resolution_model(spark, sf_dir, today), "model"))
     preds = models.predict_resolution(model, resolution_features(spark, sf_dir))
     path = os.path.join(session.new_run_dir(spark, "predictions"), "predictions_resolution_time")
     sinks.replace_table(preds, path, ("borough", "complaint_type"))
@@ -678,7 +704,7 @@ def attach_top_offenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     preds = _predictions(spark, sf_dir)
     nested = _nested_top_offenses(spark, sf_dir)
     empty = F.array().cast("array<struct<offense_description:string,crime_count:bigint>>")
-    return preds.join(F.broadcast(nested), "borough", "left").select(
+    return preds.join(nested, "borough", "left").select(
         "borough", "hour", F.col("feature_date").alias("latest_day"), "predicted_crime_pressure_score",
         F.coalesce("top_offenses", empty).alias("top_offenses"),
     )
@@ -706,6 +732,11 @@ def scenario_risk_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scenarios.risk_scores(scenario_points(spark, sf_dir), scenarios.calibration_bounds(spark))
 
 
+def scenario_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Verdict and persona of each scored scenario, by its risk band."""
+    return scenarios.scenario_verdicts(scenario_risk_scores(spark, sf_dir))
+
+
 def explain_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Receipt lines ordered by size, a headline, recent top offenses and top model inputs per scenario."""
     points = scenario_points(spark, sf_dir)
@@ -793,61 +824,117 @@ def check_unique(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> Da
 # The daily job.
 
 
-def daily_refresh(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, now: dt.datetime = NOW) -> DataFrame:
-    """End to end: land the three daily sources, rebuild silver, gold and
-    feature tables, retrain the risk and resolution-time models and write
-    their predictions.
+def refresh_marts(spark: SparkSession, sources: str, root: str, requests: DataFrame, complaints_: DataFrame, alerts: DataFrame,
+                  today: dt.date, now: dt.datetime) -> list[str]:
+    """Rebuild the cleaned facts, demographics, borough scores, risk features, models and predictions under ``root``.
 
-    Returns one row per written table with its row count.
+    The facts come from the given bronze rows, the census tables from the
+    folder ``sources``.  Returns the names of the written tables.  Reports run
+    over ``root`` read its facts by day.
     """
-    session.prepare(spark)
-    root = session.new_run_dir(spark, "daily_refresh")
-    written: list[tuple[str, str]] = []
+    written: list[str] = []
 
-    def put(name: str, df: DataFrame, day_col: str | None = None, cluster=()) -> str:
+    def put(name: str, df: DataFrame, day_col: str | None = None, cluster=()) -> DataFrame:
         path = os.path.join(root, name)
         if day_col:
-            sinks.write_partitioned(df, path, day_col, cluster)
+            # The whole table is rebuilt: days without rows must go as well.
+            sinks.replace_partitioned(df, path, day_col, cluster)
         else:
             sinks.replace_table(df, path, cluster)
-        written.append((name, path))
-        return path
-
-    raw_311 = T.raw(spark, sf_dir, "service_requests")
-    crime_raw = T.raw(spark, sf_dir, "police_complaints")
-    bronze_311 = put("bronze_service_requests", conform.conform_service_requests(raw_311, keep=("fetched_at",)).withColumn("created_day", F.to_date("created_date")), "created_day")
-    bronze_crime = put("bronze_police_complaints", conform.conform_police_complaints(crime_raw, keep=("fetched_at",)).withColumn("occurrence_day", F.to_date("cmplnt_fr_dt")), "occurrence_day")
-    put("bronze_transit_alerts", T.alerts_bronze(spark, sf_dir).withColumn("snapshot_day", F.to_date("snapshot_ts")), "snapshot_day")
-    b311 = spark.read.parquet(bronze_311).drop("created_day")
-    bcrime = spark.read.parquet(bronze_crime).drop("occurrence_day")
-    fact_path = put("gold_fct_crime_events", silver.clean_crime_events(bcrime), "complaint_date", ("borough", "law_category"))
-    put("gold_fct_complaints", silver.clean_service_requests(b311), "complaint_created_date", ("borough", "complaint_type"))
-    sig_path = put("silver_311_street_signals", silver.street_signals(b311, now), "signal_date", ("borough", "signal_category"))
-    alerts_path = put("silver_mta_service_alerts", T.transit_alerts(spark, sf_dir), "snapshot_date", ("borough_hint",))
-    nta_path = put("gold_agg_demographics_by_nta", T.nta(spark, sf_dir))
-    fact = spark.read.parquet(fact_path)
-    signals = spark.read.parquet(sig_path)
-    boro = demographics.borough_demographics(spark.read.parquet(nta_path))
-    street = avoidability.street_rollup(avoidability.street_category_scores(signals))
-    scores = avoidability.avoidability_scores(
-        street, avoidability.crime_pressure_scores(fact), avoidability.transit_rollup(spark.read.parquet(alerts_path)),
-        avoidability.latest_day(signals, "signal_date"),
-    )
-    put("gold_avoidability_area_latest", scores)
-    feat_path = os.path.join(root, "features_crime_risk_hourly")
-    sinks.write_partitioned(features.crime_risk_features(fact, boro), feat_path, "feature_date", ("borough", "hour"),
-                            uniform_tasks=session.parallelism(spark))
-    written.append(("features_crime_risk_hourly", feat_path))
-    feats = spark.read.parquet(feat_path)
-    split = features.risk_split(feats).persist()
-    model = models.train_risk_model(split)
-    models.save_model(model, os.path.join(root, "crime_risk_rf_model"))
-    put("predictions_crime_risk_latest", models.predict_latest_risk(model, feats))
-    # The resolution-time model is refreshed from the complaint fact as well.
-    res = features.resolution_features(spark.read.parquet(os.path.join(root, "gold_fct_complaints")))
-    res_split = features.resolution_split(res, today)
-    res_model = models.train_resolution_model(res_split)
-    models.save_model(res_model, os.path.join(root, "resolution_time_model"))
-    put("predictions_resolution_time", models.predict_resolution(res_model, res), cluster=("borough", "complaint_type"))
-    counts = [(name, spark.read.parquet(path).count()) for name, path in written]
+        written.append(name)
+        return sinks.read_table(spark, path)
+
+    fact = put(T.CRIME_FACT, silver.clean_crime_events(complaints_), "complaint_date", ("borough", "law_category"))
+    complaint_fact = put(T.COMPLAINT_FACT, silver.clean_service_requests(requests), "complaint_created_date", ("borough", "complaint_type"))
+    signals = put(T.STREET_SIGNALS, silver.street_signals(requests, now), "signal_date", ("borough", "signal_category"))
+    clean_alerts = put(T.TRANSIT_ALERTS, silver.clean_transit_alerts(alerts, spark), "snapshot_date", ("borough_hint",))
+    boroughs = demographics.borough_demographics(put(T.NTA, T.nta(spark, sources)))
+    put("avoidability_scores", avoidability.avoidability_scores(
+        avoidability.street_rollup(avoidability.street_category_scores(signals)), avoidability.crime_pressure_scores(fact),
+        avoidability.transit_rollup(clean_alerts), avoidability.latest_day(signals, "signal_date"),
+    ))
+    write_risk_features(fact, boroughs, os.path.join(root, "crime_risk_features"))
+    written.append("crime_risk_features")
+    rows = sinks.read_table(spark, os.path.join(root, "crime_risk_features"))
+    trained = session.new_run_dir(spark, "risk_model")
+    write_risk_model(rows, trained, now)
+    put("latest_risk_predictions", models.predict_latest_risk(models.load_model(os.path.join(trained, "model")), rows))
+    resolved = features.resolution_features(complaint_fact)
+    model = models.train_resolution_model(features.resolution_split(resolved, today))
+    models.save_model(model, os.path.join(session.new_run_dir(spark, "resolution_model"), "model"))
+    put("predictions_resolution_time", models.predict_resolution(model, resolved), cluster=("borough", "complaint_type"))
+    return written
+
+
+def daily_refresh(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, now: dt.datetime = NOW) -> DataFrame:
+    """A first load, end to end: land the three daily sources whole and build everything on them.
+
+    Returns one row per written table with its row count.  Later days are
+    cheaper with ``incremental_refresh``.
+    """
+    session.prepare(spark)
+    root = session.new_run_dir(spark, "daily_refresh")
+    bronze = {
+        "bronze_service_requests": (T.bronze_requests(spark, sf_dir).withColumn("created_day", F.to_date("created_date")), "created_day"),
+        "bronze_police_complaints": (T.bronze_crime(spark, sf_dir).withColumn("occurrence_day", F.to_date("cmplnt_fr_dt")), "occurrence_day"),
+        "bronze_transit_alerts": (T.alerts_bronze(spark, sf_dir).withColumn("snapshot_day", F.to_date("snapshot_ts")), "snapshot_day"),
+    }
+    for name, (rows, day) in bronze.items():
+        sinks.write_partitioned(rows, os.path.join(root, name), day)
+    stored = [sinks.read_table(spark, os.path.join(root, name)).drop(day) for name, (_, day) in bronze.items()]
+    names = [*bronze, *refresh_marts(spark, sf_dir, root, *stored, today, now)]
+    counts = [(name, sinks.read_table(spark, os.path.join(root, name)).count()) for name in names]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def incremental_refresh(spark: SparkSession, sf_dir: str, first: dt.date | None = None, last: dt.date | None = None,
+                        lookback_days: int = 7, root: str | None = None) -> DataFrame:
+    """Daily runs from ``first`` to ``last`` over lasting tables.
+
+    The tables start with what was fetched before ``first``.  Each run sees what
+    was fetched up to the end of its day and reloads seven created days of 311
+    requests, the day before of police complaints and its own day of transit
+    alerts; other days keep their rows.  After the last run, everything built on
+    the tables is refreshed.  By default the two latest alert days are run.
+
+    Returns rows per table and stored day, with the run that replaced the day.
+    """
+    session.prepare(spark)
+    requests, reports, feeds_ = (T.raw(spark, sf_dir, name) for name in ("service_requests", "police_complaints", "alert_feeds"))
+    if last is None:
+        last = feeds_.agg(F.to_date(F.max("snapshot_ts"))).first()[0] or TODAY
+    first = first or last - dt.timedelta(days=1)
+    if first > last:
+        raise ValueError("first must not be after last")
+    root = root or session.new_run_dir(spark, "incremental")
+    paths = {name: os.path.join(root, f"bronze_{name}") for name in ("service_requests", "police_complaints", "transit_alerts")}
+    kept, day = ("fetched_at",), dt.timedelta(days=1)
+
+    def stamped(rows: DataFrame, time: str, run: dt.date | None) -> DataFrame:
+        return rows.withColumn("last_run", F.lit(run).cast("date")).withColumn("day", F.to_date(time))
+
+    def known(rows: DataFrame, until: dt.date, fetched: str = "fetched_at") -> DataFrame:
+        return rows.where(F.col(fetched).cast("timestamp") < X.utc(dt.datetime.combine(until, dt.time())))
+
+    if sinks.stored_table(spark, paths["service_requests"]) is None:
+        starts = {
+            "service_requests": (conform.conform_service_requests(known(requests, first), keep=kept), "created_date"),
+            "police_complaints": (conform.conform_police_complaints(known(reports, first), keep=kept), "cmplnt_fr_dt"),
+            "transit_alerts": (feeds.flatten_alerts(known(feeds_, first, "snapshot_ts")), "snapshot_ts"),
+        }
+        for name, (rows, time) in starts.items():
+            sinks.write_partitioned(stamped(rows, time, None).where(F.col("day") < F.lit(first)), paths[name], "day")
+    run = first
+    while run <= last:
+        seen = run + day
+        batch = conform.service_request_window(known(requests, seen), run - lookback_days * day, run, keep=kept)
+        sinks.replace_days(stamped(batch, "created_date", run), paths["service_requests"], "day")
+        batch = conform.police_complaint_window(known(reports, seen), "ytd", run - day, run, keep=kept)
+        sinks.replace_range(spark, stamped(batch, "cmplnt_fr_dt", run), paths["police_complaints"], "day", run - day, run)
+        own = known(feeds_, seen, "snapshot_ts").where(F.to_date("snapshot_ts") == F.lit(run))
+        sinks.replace_days(stamped(feeds.flatten_alerts(own), "snapshot_ts", run), paths["transit_alerts"], "day", days=own.select(F.to_date("snapshot_ts")))
+        run = seen
+    stored = {name: sinks.read_table(spark, path) for name, path in paths.items()}
+    refresh_marts(spark, sf_dir, root, *(t.drop("day", "last_run") for t in stored.values()), last, dt.datetime.combine(last + day, dt.time()))
+    days = [t.groupBy("day").agg(F.count("*").alias("row_count"), F.max("last_run").alias("last_run")).select(F.lit(name).alias("table_name"), "*") for name, t in stored.items()]
+    return days[0].union(days[1]).union(days[2])

@@ -4,7 +4,11 @@ A folder holds one Parquet file or directory per raw source table
 (``service_requests``, ``police_complaints``, ``alert_feeds``,
 ``acs_responses``, ``tract_crosswalk``, ``news_feeds``, ``risk_scenarios``).
 Every function returns an unmaterialised DataFrame, so Catalyst prunes
-columns and pushes filters down to the raw scans.
+columns and pushes filters down to the scans.
+
+The folder of a refresh (``refresh.refresh_marts``) holds the cleaned facts as
+well, partitioned by day.  Where a folder has them, they are read instead of
+being derived again, so a report over a window reads that window's days only.
 """
 
 from __future__ import annotations
@@ -13,10 +17,28 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boroughlens import session
 from boroughlens.operators import demographics, features, headlines, silver
-from boroughlens.sources import conform, feeds
+from boroughlens.sources import conform, feeds, sinks
+
+
+# Tables that a refresh keeps in its folder.
+CRIME_FACT = "crime_events"
+COMPLAINT_FACT = "complaints"
+STREET_SIGNALS = "street_signals"
+TRANSIT_ALERTS = "clean_transit_alerts"
+NTA = "nta_demographics"
+
+
+def input_version(spark: SparkSession, folder: str, *names: str) -> int:
+    """A number that changes when files of these raw tables come, go or change."""
+    total = 0
+    for name in names:
+        files = raw(spark, folder, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        total = total * 31 + (files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0] or 0)
+    return int(total)
 
 
 def raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,16 +60,26 @@ def bronze_crime(spark: SparkSession, folder: str) -> DataFrame:
     return conform.conform_police_complaints(raw(spark, folder, "police_complaints"), keep=("fetched_at",))
 
 
+def _stored_or(spark: SparkSession, folder: str, name: str, derive) -> DataFrame:
+    session.prepare(spark)
+    stored = sinks.stored_table(spark, os.path.join(folder, name))
+    return derive() if stored is None else stored
+
+
 def crime_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored_or(spark, folder, CRIME_FACT, lambda: _crime_fact(spark, folder))
+
+
+def _crime_fact(spark: SparkSession, folder: str) -> DataFrame:
     return silver.clean_crime_events(bronze_crime(spark, folder))
 
 
 def complaint_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.clean_service_requests(bronze_requests(spark, folder))
+    return _stored_or(spark, folder, COMPLAINT_FACT, lambda: silver.clean_service_requests(bronze_requests(spark, folder)))
 
 
 def street_signals(spark: SparkSession, folder: str, now: dt.datetime) -> DataFrame:
-    return silver.street_signals(bronze_requests(spark, folder), now)
+    return _stored_or(spark, folder, STREET_SIGNALS, lambda: silver.street_signals(bronze_requests(spark, folder), now))
 
 
 def alerts_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +88,7 @@ def alerts_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transit_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.clean_transit_alerts(alerts_bronze(spark, folder), spark)
+    return _stored_or(spark, folder, TRANSIT_ALERTS, lambda: silver.clean_transit_alerts(alerts_bronze(spark, folder), spark))
 
 
 def census_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,20 +110,13 @@ def crosswalk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nta(spark: SparkSession, folder: str) -> DataFrame:
-    return demographics.nta_demographics(census_tracts(spark, folder), crosswalk(spark, folder))
+    return _stored_or(spark, folder, NTA, lambda: demographics.nta_demographics(census_tracts(spark, folder), crosswalk(spark, folder)))
 
 
 def boroughs(spark: SparkSession, folder: str) -> DataFrame:
     return demographics.borough_demographics(nta(spark, folder))
 
 
-def risk_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly risk features.  The fact feeds three aggregates, so only the four
-    columns they need are kept and persisted, and the fact is deduplicated once."""
-    narrow = crime_fact(spark, folder).select("complaint_date", "borough", "complaint_hour", "law_category").persist()
-    return features.crime_risk_features(narrow, boroughs(spark, folder))
-
-
 def news_items(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     return feeds.parse_rss(raw(spark, folder, "news_feeds"))

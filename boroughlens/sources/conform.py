@@ -83,26 +83,26 @@ def conform_crosswalk(raw: DataFrame) -> DataFrame:
     return conform(raw, [(c, "text") for c in CROSSWALK_COLUMNS])
 
 
-def service_request_window(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def service_request_window(raw: DataFrame, start: dt.date, end: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed 311 rows created in the half-open window [start, end)."""
     if not start < end:
         raise ValueError("an ingest window needs start < end")
-    typed = conform_service_requests(raw)
+    typed = conform_service_requests(raw, keep=keep)
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time())
-    return typed.where((F.col("created_date") >= F.lit(lo)) & (F.col("created_date") < F.lit(hi)))
+    return typed.where((F.col("created_date") >= X.utc(lo)) & (F.col("created_date") < X.utc(hi)))
 
 
-def police_complaint_window(raw: DataFrame, source: str, start: dt.date, end: dt.date) -> DataFrame:
+def police_complaint_window(raw: DataFrame, source: str, start: dt.date, end: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed police complaint rows of one extract whose occurrence lies in [start, end)."""
     if source not in CRIME_SOURCES:
         raise ValueError(f"unknown crime source {source!r}; expected one of {CRIME_SOURCES}")
     if not start < end:
         raise ValueError("an ingest window needs start < end")
-    typed = conform_police_complaints(raw.where(F.col("source_dataset") == source))
+    typed = conform_police_complaints(raw.where(F.col("source_dataset") == source), keep=keep)
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time())
-    return typed.where((F.col("cmplnt_fr_dt") >= F.lit(lo)) & (F.col("cmplnt_fr_dt") < F.lit(hi)))
+    return typed.where((F.col("cmplnt_fr_dt") >= X.utc(lo)) & (F.col("cmplnt_fr_dt") < X.utc(hi)))
 
 
 # Columns of the 311 bronze view, with an always-NULL building id.
@@ -138,7 +138,7 @@ def read_pages(spark, path: str, columns: list[str], ts_col: str | None = None,
     ts = X.parse_source_ts(F.col(ts_col))
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time())
-    return df.where((ts >= F.lit(lo)) & (ts < F.lit(hi)))
+    return df.where((ts >= X.utc(lo)) & (ts < X.utc(hi)))
 
 
 def union_pages(frames: list[DataFrame]) -> DataFrame:

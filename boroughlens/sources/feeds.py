@@ -49,8 +49,8 @@ def decode_census(responses: DataFrame) -> DataFrame:
     rows = m.select(
         "acs_year", "county_fips",
         F.col("m")[0].alias("header"),
-        F.explode(F.slice("m", 2, 1_000_000_000)).alias("row"),
-    )
+        F.posexplode("m").alias("position", "row"),
+    ).where("position > 0")
 
     def field(name: str):
         return F.get(F.col("row"), F.array_position(F.col("header"), F.lit(name)).cast("int") - 1)

@@ -8,16 +8,30 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever stored there.
+
+    Any other failure to read is raised: taking it for a missing table would
+    overwrite what is stored.
+    """
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _empty_days(days: DataFrame, like: DataFrame, path: str, day_col: str) -> None:
+    """Overwrite the given day partitions with no rows; one entry per day."""
+    empty = like.limit(0).drop(day_col)
+    for row in days.collect():
+        empty.write.mode("overwrite").parquet(f"{path}/{day_col}={row[0].isoformat()}")
 
 
 def write_partitioned(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str, ...] = (), mode: str = "overwrite",
@@ -46,10 +60,23 @@ def write_partitioned(df: DataFrame, path: str, day_col: str, cluster_by: tuple[
     )
 
 
-def replace_days(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str, ...] = ()) -> None:
+def replace_days(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str, ...] = (), days: DataFrame | None = None) -> None:
     """Idempotent reload: each day present in ``df`` is replaced whole; other days
-    (including window days with no new rows) keep what they had."""
+    keep what they had.  ``days`` (one column) names further days that were
+    reloaded: those without rows in ``df`` are emptied."""
     write_partitioned(df, path, day_col, cluster_by, mode="overwrite")
+    stored = None if days is None else stored_table(df.sparkSession, path)
+    if stored is not None:
+        gone = days.toDF(day_col).distinct().join(df.select(day_col).distinct(), day_col, "left_anti")
+        _empty_days(stored.select(day_col).distinct().join(gone, day_col, "left_semi"), df, path, day_col)
+
+
+def replace_partitioned(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str, ...] = ()) -> None:
+    """Replace a whole day-partitioned table; days that ``df`` lacks go."""
+    (
+        df.hint("rebalance", day_col).sortWithinPartitions(day_col, *cluster_by)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day_col).parquet(path)
+    )
 
 
 def replace_range(
@@ -70,20 +97,17 @@ def replace_range(
     if df.isEmpty():
         return
     replace_days(df, path, day_col, cluster_by)
-    if not _table_exists(spark, path):
+    stored = stored_table(spark, path)
+    if stored is None:
         return
     new_days = df.select(day_col).distinct()
     stale = (
-        spark.read.parquet(path)
-        .select(day_col)
+        stored.select(day_col)
         .where((F.col(day_col) >= F.lit(start)) & (F.col(day_col) < F.lit(end)))
         .distinct()
         .join(new_days, day_col, "left_anti")
     )
-    # One entry per stale day partition; bounded by the length of the range.
-    empty = df.limit(0).drop(day_col)
-    for row in stale.collect():
-        empty.write.mode("overwrite").parquet(f"{path}/{day_col}={row[0].isoformat()}")
+    _empty_days(stale, df, path, day_col)
 
 
 def replace_table(df: DataFrame, path: str, cluster_by: tuple[str, ...] = ()) -> None:

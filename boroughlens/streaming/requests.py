@@ -25,14 +25,16 @@ from pyspark.sql import types as T
 from boroughlens import session
 from boroughlens.functions import exprs as X
 from boroughlens.operators import silver
-from boroughlens.sources import conform
+from boroughlens.sources import conform, sinks
 
 RAW_REQUEST_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name, _ in conform.SERVICE_REQUEST_COLUMNS]
     + [T.StructField("fetched_at", T.TimestampNTZType())]
 )
 INTERVAL = "5 minutes"
+# How a job runs: every five minutes until stopped, or once over what has landed.
 PRODUCTION_TRIGGER = {"processingTime": INTERVAL}
+CATCH_UP = {"availableNow": True}
 
 
 def read_request_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,20 +44,11 @@ def read_request_stream(spark: SparkSession, landing: str, max_files_per_trigger
     return reader.parquet(landing)
 
 
-def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception:
-        return None
-
-
-def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict) -> None:
     # The upserts cut lineage with checkpoint(); make sure the shared folder is set.
     session.storage_root(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    writer = writer.trigger(**trigger)
     query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -74,7 +67,7 @@ def interval_pairs(batch: DataFrame) -> DataFrame:
 
 
 def run_interval_counts(spark: SparkSession, landing: str, pairs_path: str, checkpoint: str,
-                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+                        trigger: dict = PRODUCTION_TRIGGER, max_files_per_trigger: int | None = None) -> None:
     """Stream landed records into a table of distinct (interval, request) pairs.
 
     Each batch overwrites its own ``batch_id`` partition, so a replayed batch
@@ -113,10 +106,10 @@ def _upsert_by_key(spark: SparkSession, batch_rows: DataFrame, path: str, key: s
     rewritten.  The stored days of the batch's keys come from a two-column
     scan (key, day); full rows are read only from the touched day partitions.
     """
-    current = _table_or_none(spark, path)
+    current = sinks.stored_table(spark, path)
     if current is None:
         winners = X.latest_per_key(batch_rows, [key], order)
-        winners.write.mode("overwrite").partitionBy(day_col).parquet(path)
+        sinks.write_partitioned(winners, path, day_col)
         return
     current = current.select(*batch_rows.columns)
     keys = batch_rows.select(key).distinct()
@@ -133,7 +126,7 @@ def _upsert_by_key(spark: SparkSession, batch_rows: DataFrame, path: str, key: s
     merged = touched.join(keys, key, "left_anti").unionByName(winners)
     # Cut the lineage from the table being rewritten before overwriting it.
     merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
+    sinks.write_partitioned(merged, path, day_col)
     present = {r[0] for r in merged.select(day_col).distinct().collect()}
     empty = merged.limit(0).drop(day_col)
     for day in touched_days:
@@ -167,7 +160,7 @@ def _fact_versions(batch: DataFrame) -> DataFrame:
 
 
 def run_complaint_fact(spark: SparkSession, landing: str, fact_path: str, checkpoint: str,
-                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+                       trigger: dict = PRODUCTION_TRIGGER, max_files_per_trigger: int | None = None) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         _upsert_by_key(spark, _fact_versions(batch), fact_path, "unique_key", "complaint_created_date", silver.signal_order())
 
@@ -187,7 +180,7 @@ def _signal_versions(batch: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def run_street_signals(spark: SparkSession, landing: str, table_path: str, checkpoint: str, now: dt.datetime,
-                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+                       trigger: dict = PRODUCTION_TRIGGER, max_files_per_trigger: int | None = None) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         _upsert_by_key(spark, _signal_versions(batch, now), table_path, "unique_key", "signal_date", silver.signal_order())
 

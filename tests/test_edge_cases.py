@@ -294,17 +294,8 @@ def test_rfc2822_dates(spark, text, expected):
     assert got == expected
 
 
-def test_map_sample_prefilter_is_exact(spark):
+def test_latest_window_of_an_empty_fact_is_null(spark):
     from boroughlens.operators import crime
 
-    rows = spark.range(0, 20000).select(
-        F.concat(F.lit("c"), F.col("id").cast("string")).alias("complaint_id"), F.lit("historic").alias("source_dataset"),
-        F.lit(dt.date(2024, 1, 1)).alias("complaint_date"), F.lit("BRONX").alias("borough"),
-        F.lit("FELONY").alias("law_category"), F.lit("X").alias("offense_description"), F.lit("P").alias("premise_type"),
-        F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.lit(40.8)).alias("latitude"), F.lit(-73.9).alias("longitude"),
-    )
-    plain = [r.complaint_id for r in crime.sample_map_points(rows, 100).collect()]
-    fast = [r.complaint_id for r in crime.sample_map_points(rows, 100, expected_rows=20000).collect()]
-    # An expected count far too high leaves too few survivors and falls back.
-    fallback = [r.complaint_id for r in crime.sample_map_points(rows, 100, expected_rows=10_000_000).collect()]
-    assert len(plain) == 100 and plain == fast == fallback
+    rows = _fact_days(spark, [dt.date(2026, 1, 1)]).limit(0)
+    assert list(crime.latest_window(rows, dt.date(2026, 5, 2)).first()) == [None, None, None]

@@ -77,9 +77,9 @@ def test_streams_equal_batch_across_restart(spark, scratch):
     rest = raw.where(F.hour("fetched_at") >= 2)
     for stage in (first, rest):  # land, run, stop; land more, restart from the checkpoint
         stage.coalesce(1).write.mode("append").parquet(landing)
-        S.run_complaint_fact(spark, landing, fact, os.path.join(scratch, "ck_fact"), max_files_per_trigger=1)
-        S.run_street_signals(spark, landing, sig, os.path.join(scratch, "ck_sig"), now, max_files_per_trigger=1)
-        S.run_interval_counts(spark, landing, pairs, os.path.join(scratch, "ck_pairs"), max_files_per_trigger=1)
+        S.run_complaint_fact(spark, landing, fact, os.path.join(scratch, "ck_fact"), S.CATCH_UP, max_files_per_trigger=1)
+        S.run_street_signals(spark, landing, sig, os.path.join(scratch, "ck_sig"), now, S.CATCH_UP, max_files_per_trigger=1)
+        S.run_interval_counts(spark, landing, pairs, os.path.join(scratch, "ck_pairs"), S.CATCH_UP, max_files_per_trigger=1)
     bronze = conform.conform_service_requests(raw, keep=("fetched_at",))
     batch_fact = silver.clean_service_requests(bronze).select(*S.STREAM_FACT_COLUMNS)
     got_fact = S.read_complaint_fact(spark, fact)
