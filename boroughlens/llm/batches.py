@@ -69,3 +69,8 @@ def map_texts(
 def text_key(*columns: Column) -> Column:
     """A 128-bit hash of some columns: rows with equal texts share results through it, whatever their ids."""
     return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
+
+
+def others(docs: DataFrame, text: str) -> Column:
+    """All columns but the text as one, whatever their names."""
+    return F.struct(*([F.col(c) for c in docs.columns if c != text] or [F.lit(None).alias("none")]))

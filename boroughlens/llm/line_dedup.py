@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boroughlens.llm.batches import map_texts, text_key
+from boroughlens.llm.batches import map_texts, others, text_key
 from boroughlens.llm.storage import land
 
 #: Lines that the rolling hash covers, and how many lines a chunk has on average beyond the least.
@@ -95,6 +95,5 @@ def drop_repeated_chunks(docs: DataFrame, id: str = "doc_id", text: str = "text"
         known.where("NOT is_first").join(kept, "hash").where("content = kept")
         .groupBy("key").agg(F.collect_set("chunk").alias("gone"))
     )
-    others = F.struct(F.lit(0).alias("row"), *(F.col(c) for c in docs.columns if c != text))
-    rows = docs.select(others.alias("row"), content.alias("text"), key.alias("key")).join(gone, "key", "left")
+    rows = docs.select(others(docs, text).alias("row"), content.alias("text"), key.alias("key")).join(gone, "key", "left")
     return map_texts(rows, "text", [F.col("row")], "text string, n_lines long, n_removed long", lambda: _without, [F.col("gone")])

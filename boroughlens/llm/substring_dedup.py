@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boroughlens.llm.batches import map_texts, text_key
+from boroughlens.llm.batches import map_texts, others, text_key
 from boroughlens.llm.storage import land
 
 WINDOW = 35
@@ -205,8 +205,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
     text becomes an empty one; texts shorter than the window stay as they are.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    others = F.struct(F.lit(0).alias("row"), *(F.col(c) for c in docs.columns if c != text))
-    keyed = docs.select(others.alias("row"), content.alias("text"), text_key(content).alias("key"))
+    keyed = docs.select(others(docs, text).alias("row"), content.alias("text"), text_key(content).alias("key"))
     joined = keyed.join(repeated_windows(docs, text, window), "key", "left")
     return map_texts(joined, "text", [F.col("row")], "text string, n_words long, n_removed long", lambda: _cut(window), [F.col("runs")])
 
