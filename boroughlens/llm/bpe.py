@@ -30,7 +30,7 @@ from boroughlens.llm.batches import map_texts
 #: Characters of a text that are split into words at once.
 BLOCK_CHARS = 1 << 18
 #: Words whose ids a task remembers before it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 #: Below this code point, character classes are the same in all Unicode versions, and no character combines.
 PLAIN_BELOW = "ɐ"
 
