@@ -84,7 +84,7 @@ class MergeList:
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply the merges, lowest rank and leftmost first, until none fits."""
-        ids, rank, none = list(ids), self.rank.get, len(self.made)
+        ids, rank, none = ids.copy(), self.rank.get, len(self.made)
         ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
         while ranks and (best := min(ranks)) < none:
             i = ranks.index(best)
@@ -98,8 +98,14 @@ class MergeList:
 
     def symbols(self, word: str) -> list[int]:
         """The vocabulary ids of a word's single symbols; the last carries the end mark."""
-        ids = [self.vocab[c] for c in word[:-1]]
-        return [*ids, self.vocab[word[-1] + self.suffix]]
+        ids = list(map(self.vocab.__getitem__, word))
+        ids[-1] = self.vocab[word[-1] + self.suffix]
+        return ids
+
+    def encode(self, word: str) -> list[int]:
+        """The tokens of one word; only a word beyond the lookahead needs to be streamed."""
+        symbols = self.symbols(word)
+        return self.merge(symbols) if len(symbols) < 4 * self.lookahead else list(self.transduce(symbols))
 
     def transduce(self, symbols: Iterable[int]) -> Iterator[int]:
         """Emit the tokens of one word, each as soon as it is stable."""
@@ -142,7 +148,7 @@ class Encoder:
         #: Whether words at both sides of a space are encoded apart and the space leaves no trace.
         self.by_word = self._words("a  b") == self._words("a") + self._words("b") and not any(re.search(r"\s", t) for t in self.special)
         self.plain = self._plain_split(spec)
-        self.word_ids = _Cache(lambda word: array("I", self.merges.transduce(self.merges.symbols(word))).tobytes())
+        self.word_ids = _Cache(lambda word: array("I", self.merges.encode(word)).tobytes())
         self.piece_ids = _Cache(self._piece)
         self.byte_symbol = byte_symbols()
 
@@ -161,6 +167,8 @@ class Encoder:
     def _piece(self, piece: str) -> bytes:
         if self.at_special and "<" in piece and len(parts := self.at_special.split(piece)) > 1:
             return b"".join(self.special.get(part) or self._piece(part) for part in parts if part)
+        if self.plain and piece.isascii() and piece.isprintable():
+            return b"".join(map(self.word_ids.__getitem__, self.plain.findall(piece.lower())))
         if self.plain and piece and max(piece) < PLAIN_BELOW:
             symbol = self.byte_symbol
             words = ("".join([symbol[b] for b in word.encode()]) if not word.isascii() else word for word in self.plain.findall(piece.lower()))
