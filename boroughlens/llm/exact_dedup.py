@@ -1,7 +1,7 @@
 """Identical documents, found by progressive refinement.
 
 Texts are first grouped by length, then by a hash of their beginning, and only
-those that still share a group are hashed in full.  No text is shuffled.
+those that still share a group are hashed in full.
 Everything runs as Spark SQL expressions.
 """
 
@@ -37,10 +37,11 @@ def _suspect_slots(keyed: DataFrame) -> Column:
     return every.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).getField("bits")).scalar()
 
 
-def mark_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def mark_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", columns: tuple[str, ...] = ("*",)) -> DataFrame:
     """`docs` as a column ``row`` with its class of equal texts beside it.
 
-    Columns: row (struct of all columns of `docs`, whatever their names),
+    Columns: row (struct of the chosen `columns` of `docs`, whatever their
+    names; without the text, no text is shuffled),
     class_key (equal for equal texts only), keep_id (the largest `id` among
     them), group_size, kept (whether this row has that id).  A null text equals
     an empty one.  Rows that repeat an id with the same text count as copies and
@@ -49,7 +50,7 @@ def mark_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     """
     content = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*columns).alias("row"),
         F.col(id).alias("id_"),
         F.octet_length(content).alias("length_"),
         F.xxhash64(F.left(content, F.lit(PREFIX_CHARS))).alias("prefix_"),

@@ -79,9 +79,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each one's text, and how many are equal."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    rows = exact_dedup.mark_duplicates(docs)
-    return rows.select("row.doc_id", "keep_id", "group_size", "kept", F.sha2(F.coalesce("row.text", F.lit("")), 256).alias("text_sha256"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    rows = exact_dedup.mark_duplicates(docs, columns=("doc_id", "text_sha256"))
+    return rows.select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
