@@ -278,21 +278,30 @@ def density_heatmap(density: DataFrame) -> DataFrame:
     ).orderBy("day_of_week", "hour")
 
 
+def _totals(rows: DataFrame, **levels: list[str]) -> DataFrame:
+    """Events ``n`` by several sets of columns, named in ``level``, from one pass over the rows.
+
+    The rows are counted by all the columns first, so only those counts are
+    grouped again.  Columns outside a level's own set are NULL in its rows.
+    """
+    keys = list(dict.fromkeys(k for own in levels.values() for k in own))
+    level = F.coalesce(*[F.when(F.grouping(own[0]) == 0, name) for name, own in levels.items()], F.lit("all"))
+    cells = rows.groupBy(*keys).agg(_count("_cell"))
+    return cells.groupingSets([*levels.values(), []], *keys).agg(level.alias("level"), F.sum("_cell").alias("n"))
+
+
 def filing_mix(rows: DataFrame) -> DataFrame:
     """Share of window crime by borough, else by law category, else one slice."""
-    by_borough = rows.where(F.col("borough").isNotNull()).groupBy("borough").agg(_count("crimes")).select(
-        F.lit(0).alias("_kind"), F.lit("borough").alias("slice_kind"), F.col("borough").alias("slice_name"), "crimes"
-    )
-    cat = X.strip("law_category")
-    by_law = rows.where(cat != "").groupBy(cat.alias("name")).agg(_count("crimes")).select(
-        F.lit(1).alias("_kind"), F.lit("law_category").alias("slice_kind"), F.col("name").alias("slice_name"), "crimes"
-    )
-    total = rows.agg(_count("crimes")).select(
-        F.lit(2).alias("_kind"), F.lit("all").alias("slice_kind"), F.lit("All events").alias("slice_name"), "crimes"
-    )
-    slices = by_borough.unionByName(by_law).unionByName(total).where(F.col("crimes") > 0)
-    # At most a handful of slices: the union is tiny, so these windows are cheap.
-    chosen = slices.withColumn("_first", F.min("_kind").over(Window.partitionBy())).where(F.col("_kind") == F.col("_first"))
+    named = rows.select("borough", X.strip("law_category").alias("law_category"))
+    slices = _totals(named, borough=["borough"], law_category=["law_category"]).select(
+        F.col("level").alias("slice_kind"),
+        F.when(F.col("level") == "all", "All events").otherwise(F.coalesce("borough", "law_category")).alias("slice_name"),
+        F.col("n").alias("crimes"),
+    ).where(F.col("slice_name").isNotNull() & ((F.col("slice_kind") != "law_category") | (F.col("slice_name") != "")))
+    # At most a handful of slices, so these windows are cheap.
+    order = F.array_position(F.array(*map(F.lit, ("borough", "law_category", "all"))), F.col("slice_kind"))
+    ranked = slices.withColumn("_kind", order)
+    chosen = ranked.withColumn("_first", F.min("_kind").over(Window.partitionBy())).where(F.col("_kind") == F.col("_first"))
     share = F.col("crimes") / F.sum("crimes").over(Window.partitionBy()).cast("double")
     return chosen.select("slice_kind", "slice_name", "crimes", share.alias("share")).orderBy(
         F.col("crimes").desc(), "slice_name"
@@ -304,54 +313,41 @@ JUNK_LABELS = ["", "(NULL)", "NULL", "N/A", "UNKNOWN", "UNSPECIFIED", "OTHER"]
 WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
 
-def _join_one_row_frames(frames: list[DataFrame]) -> DataFrame:
-    """Put side by side frames that each hold exactly one row (global aggregates)."""
-    keyed = [f.withColumn("_one", F.lit(1)) for f in frames]
-    out = keyed[0]
-    for f in keyed[1:]:
-        out = out.join(F.broadcast(f), "_one")
-    return out.drop("_one")
-
-
-def headline_metrics(rows: DataFrame, rates: DataFrame) -> DataFrame:
+def headline_metrics(rows: DataFrame, boroughs: DataFrame) -> DataFrame:
     """Headline figures of a crime window as one row.
 
     The lead offense skips junk labels and falls back to the leading law
-    category, then the busiest borough, then the plain total.
+    category, then the busiest borough, then the plain total.  Of equal counts
+    or rates the first by name (or by weekday and hour) leads, as in the
+    reports that list them.
     """
-    total = rows.agg(_count("total_crimes"))
-    offense = (
-        rows.where(~F.coalesce(X.upper_strip("offense_description"), F.lit("")).isin(JUNK_LABELS))
-        .groupBy("offense_description").agg(_count("n"))
-        .agg(F.max_by(F.struct("offense_description", "n"), F.struct("n", F.col("offense_description"))).alias("o"))
-    )
-    law = rows.where(F.col("law_category").isNotNull()).groupBy("law_category").agg(_count("n")).agg(
-        F.max_by(F.struct("law_category", "n"), F.struct("n", F.col("law_category"))).alias("l")
-    )
-    boro = rows.groupBy("borough").agg(_count("n")).agg(
-        F.max_by(F.struct("borough", "n"), F.struct("n", F.col("borough"))).alias("b")
-    )
-    cell = rows.groupBy("complaint_day_of_week", "complaint_hour").agg(_count("n")).agg(
-        F.max_by(
-            F.struct("complaint_day_of_week", "complaint_hour", "n"),
-            F.struct("n", -F.col("complaint_day_of_week"), -F.col("complaint_hour")),
-        ).alias("c")
-    )
-    rate = rates.agg(
-        F.max_by(F.struct("borough", "crime_rate_per_100k"), F.struct("crime_rate_per_100k", F.col("borough"))).alias("r")
+    totals = _totals(
+        rows, offense=["offense_description"], law=["law_category"], borough=["borough"], cell=["complaint_day_of_week", "complaint_hour"]
+    ).join(boroughs.select("borough", "total_population"), "borough", "left")
+    rated = totals.withColumn("rate", F.when(F.col("level") == "borough", X.safe_div(F.col("n") * F.lit(100000.0), "total_population")))
+
+    def lead(level: str, value: str, *names: str, where: Column = F.lit(True)) -> Column:
+        order = F.when((F.col("level") == level) & where & F.col(value).isNotNull(), F.struct(-F.col(value), *names))
+        return F.min_by(F.struct(*names, value), order)
+
+    named = ~F.coalesce(X.upper_strip("offense_description"), F.lit("")).isin(JUNK_LABELS)
+    one = rated.agg(
+        F.coalesce(F.max(F.when(F.col("level") == "all", F.col("n"))), F.lit(0)).alias("total_crimes"),
+        lead("offense", "n", "offense_description", where=named).alias("o"),
+        lead("law", "n", "law_category", where=F.col("law_category").isNotNull()).alias("l"),
+        lead("borough", "n", "borough").alias("b"),
+        lead("borough", "rate", "borough").alias("r"),
+        lead("cell", "n", "complaint_day_of_week", "complaint_hour").alias("c"),
     )
-    one = _join_one_row_frames([total, offense, law, boro, cell, rate])
     weekday = F.get(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("c.complaint_day_of_week").cast("int") - 1)
-    lead = F.coalesce(F.col("o.offense_description"), F.col("l.law_category"), F.col("b.borough"), F.lit("All events"))
-    lead_n = F.coalesce(F.col("o.n"), F.col("l.n"), F.col("b.n"), F.col("total_crimes"))
     return one.select(
         "total_crimes",
-        lead.alias("lead_offense"),
-        lead_n.alias("lead_offense_count"),
+        F.coalesce("o.offense_description", "l.law_category", "b.borough", F.lit("All events")).alias("lead_offense"),
+        F.coalesce("o.n", "l.n", "b.n", "total_crimes").alias("lead_offense_count"),
         F.col("b.borough").alias("top_borough"),
         F.col("b.n").alias("top_borough_count"),
         F.col("r.borough").alias("highest_rate_borough"),
-        F.col("r.crime_rate_per_100k").alias("highest_rate_per_100k"),
+        F.col("r.rate").alias("highest_rate_per_100k"),
         weekday.alias("peak_weekday"),
         F.col("c.complaint_hour").alias("peak_hour"),
         F.col("c.n").alias("peak_cell_count"),

@@ -438,8 +438,7 @@ def filing_mix(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START,
 
 def headline_metrics(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
     """Headline figures of a crime window: lead offense with fallbacks, top borough, highest rate and peak cell."""
-    rows = _window(spark, sf_dir, start, end, borough)
-    return crime.headline_metrics(rows, crime.crime_rate_per_100k(rows, T.boroughs(spark, sf_dir)))
+    return crime.headline_metrics(_window(spark, sf_dir, start, end, borough), T.boroughs(spark, sf_dir))
 
 
 # Avoidability.

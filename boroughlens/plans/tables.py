@@ -6,7 +6,7 @@ A folder holds one Parquet file or directory per raw source table
 Every function returns an unmaterialised DataFrame, so Catalyst prunes
 columns and pushes filters down to the scans.
 
-The folder of a refresh (``refresh.refresh_marts``) holds the cleaned facts as
+The folder of a refresh (``jobs.refresh_marts``) holds the cleaned facts as
 well, partitioned by day.  Where a folder has them, they are read instead of
 being derived again, so a report over a window reads that window's days only.
 """

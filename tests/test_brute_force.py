@@ -204,3 +204,32 @@ def test_results_ignore_input_order_and_partitioning(spark, small_dir):
     a = silver.clean_crime_events(bronze).collect()
     b = silver.clean_crime_events(bronze.repartition(7).sortWithinPartitions("fetched_at", ascending=False)).collect()
     assert sorted(a, key=repr) == sorted(b, key=repr)
+
+
+def _first(counts: Counter):
+    """The largest count; of equal ones the first by name."""
+    return min(((-n, name) for name, n in counts.items()), default=(0, None))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_headline_metrics_match_plain_counts(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    events = T.crime_fact(spark, folder).collect()
+    people = {r.borough: r.total_population for r in T.boroughs(spark, folder).collect()}
+    junk = {"", "(NULL)", "NULL", "N/A", "UNKNOWN", "UNSPECIFIED", "OTHER"}
+    offense = _first(Counter(e.offense_description for e in events if (e.offense_description or "").strip().upper() not in junk))
+    boroughs = Counter(e.borough for e in events)
+    busiest = _first(boroughs)
+    rate = min((-n * 100000.0 / people[b], b) for b, n in boroughs.items() if people.get(b))
+    peak = _first(Counter((e.complaint_day_of_week, e.complaint_hour) for e in events))
+    got = jobs.headline_metrics(spark, folder).first()
+    assert (got.total_crimes, got.lead_offense, got.lead_offense_count) == (len(events), offense[1], -offense[0])
+    assert (got.top_borough, got.top_borough_count, got.highest_rate_borough) == (busiest[1], -busiest[0], rate[1])
+    assert got.highest_rate_per_100k == pytest.approx(-rate[0])
+    days = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+    assert (got.peak_weekday, got.peak_hour, got.peak_cell_count) == (days[peak[1][0] - 1], peak[1][1], -peak[0])
+
+
+def test_headline_metrics_of_an_empty_window(spark, small_dir):
+    got = jobs.headline_metrics(spark, small_dir, dt.date(1900, 1, 1), dt.date(1900, 1, 2)).first()
+    assert (got.total_crimes, got.lead_offense, got.lead_offense_count, got.top_borough, got.peak_hour) == (0, "All events", 0, None, None)

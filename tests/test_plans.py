@@ -54,3 +54,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     p = plan(jobs.crime_by_borough(spark, small_dir))
     schema = p.split("ReadSchema: ")[1].split("\n")[0]
     assert "ofns_desc" not in schema and "cmplnt_num" in schema
+
+
+@pytest.mark.parametrize("name", ["headline_metrics", "filing_mix"])
+def test_several_figures_share_one_deduplication(spark, small_dir, name):
+    p = plan(getattr(jobs, name)(spark, small_dir))
+    assert p.count("WindowGroupLimit") == 2 and p.count("police_complaints") == 1  # a partial and a final limit
