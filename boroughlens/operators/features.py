@@ -82,16 +82,16 @@ def _day_borough_grid(daily: DataFrame, lo, hi) -> DataFrame:
     return boroughs.select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("feature_date"), "borough")
 
 
-def rolling_crime_history(fact: DataFrame, start=None, end=None) -> DataFrame:
+def rolling_crime_history(daily: DataFrame, start=None, end=None) -> DataFrame:
     """Per borough and day: incidents in the previous 7, 14 and 30 days and
     severity in the previous 14, excluding the day itself; zero-filled.
 
-    Days run over the fact's whole range (optionally bounded by start and
+    ``daily`` is the result of ``daily_severity``; it is read several times, so
+    a caller with a costly fact stores it first.  Days run over its whole range (optionally bounded by start and
     end).  The dense grid is small (days x boroughs), so the range windows,
     partitioned by borough, hold a few thousand rows per task whatever the
     event volume.
     """
-    daily = daily_severity(fact)
     lo, hi = date_bounds(daily)
     if start is not None and lo is not None:
         lo = max(lo, start)

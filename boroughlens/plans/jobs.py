@@ -528,8 +528,13 @@ def daily_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rolling_crime_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per borough and day: incidents in the previous 7, 14 and 30 days and severity in the previous 14."""
-    return features.rolling_crime_history(T.crime_fact(spark, sf_dir))
+    """Per borough and day: incidents in the previous 7, 14 and 30 days and severity in the previous 14.
+
+    The daily totals are written first, so the fact is built once.
+    """
+    path = session.new_run_dir(spark, "daily_severity")
+    features.daily_severity(T.crime_fact(spark, sf_dir)).write.parquet(path)
+    return features.rolling_crime_history(spark.read.parquet(path))
 
 
 # Paths of feature tables and models written by this process, by kind, folder and version of the input files.

@@ -233,3 +233,35 @@ def test_headline_metrics_match_plain_counts(spark, folder, request):
 def test_headline_metrics_of_an_empty_window(spark, small_dir):
     got = jobs.headline_metrics(spark, small_dir, dt.date(1900, 1, 1), dt.date(1900, 1, 2)).first()
     assert (got.total_crimes, got.lead_offense, got.lead_offense_count, got.top_borough, got.peak_hour) == (0, "All events", 0, None, None)
+
+
+def test_complaint_overview_matches_plain_counts(spark, small_dir):
+    rows = T.complaint_fact(spark, small_dir).where("complaint_created_date IS NOT NULL").collect()
+    got = defaultdict(dict)
+    for r in jobs.complaint_overview(spark, small_dir).collect():
+        got[r.section][r.label] = r.value
+    assert got["total"] == {"gold": len(rows)}
+    assert got["by_borough"] == Counter(r.borough for r in rows)
+    assert got["daily"] == Counter(str(r.complaint_created_date) for r in rows)
+    types = Counter(r.complaint_type for r in rows)
+    assert got["top_types"] and all(types[name] == n for name, n in got["top_types"].items())
+    assert sorted(got["top_types"].values()) == sorted(types.values())[-len(got["top_types"]):]
+
+
+def test_area_advice_covers_every_ranked_borough(spark, small_dir):
+    advice = jobs.area_advice(spark, small_dir).collect()
+    ranked = {r.borough for r in jobs.avoidability_scores(spark, small_dir).collect()}
+    assert len(advice) == len(ranked) and {r.borough for r in advice} == ranked
+    assert all(value for r in advice for value in r if isinstance(value, str))
+
+
+def test_predictions_carry_the_recent_offenses_of_their_borough(spark, small_dir, monkeypatch):
+    made_up = spark.createDataFrame(
+        [("BROOKLYN", 3, dt.date(2026, 5, 1), 1.5), ("NOWHERE", 3, dt.date(2026, 5, 1), 0.5)],
+        "borough string, hour bigint, feature_date date, predicted_crime_pressure_score double",
+    )
+    monkeypatch.setattr(jobs, "_predictions", lambda *args: made_up)
+    got = {r.borough: [tuple(o) for o in r.top_offenses] for r in jobs.attach_top_offenses(spark, small_dir).collect()}
+    recent = [r for r in jobs.recent_top_offenses(spark, small_dir).collect() if r.borough == "BROOKLYN"]
+    assert got["NOWHERE"] == [] and len(got["BROOKLYN"]) == len(recent)
+    assert set(got["BROOKLYN"]) == {(r.offense_description, r.crime_count) for r in recent}

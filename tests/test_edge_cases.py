@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from boroughlens.operators import avoidability, features, scenarios, silver
+from boroughlens.operators import avoidability, crime, features, scenarios, silver
 from boroughlens.sources import conform, feeds
 
 SR_COLS = [c for c, _ in conform.SERVICE_REQUEST_COLUMNS] + ["fetched_at"]
@@ -210,7 +210,7 @@ def _fact_days(spark, days):
 def test_history_excludes_the_day_itself(spark):
     d = dt.date(2024, 1, 10)
     fact = _fact_days(spark, [d, d + dt.timedelta(days=20)])
-    hist = {r.feature_date: r.recent_7d_incidents for r in features.rolling_crime_history(fact).collect()}
+    hist = {r.feature_date: r.recent_7d_incidents for r in features.rolling_crime_history(features.daily_severity(fact)).collect()}
     assert hist[d] == 0
     assert all(hist[d + dt.timedelta(days=k)] == 1 for k in range(1, 8))
     assert hist[d + dt.timedelta(days=8)] == 0
@@ -299,3 +299,15 @@ def test_latest_window_of_an_empty_fact_is_null(spark):
 
     rows = _fact_days(spark, [dt.date(2026, 1, 1)]).limit(0)
     assert list(crime.latest_window(rows, dt.date(2026, 5, 2)).first()) == [None, None, None]
+
+
+@pytest.mark.parametrize("rows, expected", [
+    ([("BRONX", "FELONY"), ("BRONX", None), ("QUEENS", "FELONY"), (None, "FELONY")], [("borough", "BRONX", 2), ("borough", "QUEENS", 1)]),
+    ([(None, "FELONY"), (None, " FELONY"), (None, " "), (None, None)], [("law_category", "FELONY", 2)]),
+    ([(None, ""), (None, None)], [("all", "All events", 2)]),
+    ([], []),
+])
+def test_filing_mix_falls_back_by_kind(spark, rows, expected):
+    got = crime.filing_mix(spark.createDataFrame(rows, "borough string, law_category string")).collect()
+    assert [(r.slice_kind, r.slice_name, r.crimes) for r in got] == expected
+    assert not got or sum(r.share for r in got) == pytest.approx(1)

@@ -60,3 +60,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_several_figures_share_one_deduplication(spark, small_dir, name):
     p = plan(getattr(jobs, name)(spark, small_dir))
     assert p.count("WindowGroupLimit") == 2 and p.count("police_complaints") == 1  # a partial and a final limit
+
+
+def test_crime_history_reads_stored_daily_totals(spark, small_dir):
+    p = plan(jobs.rolling_crime_history(spark, small_dir))
+    assert "police_complaints" not in p and "WindowGroupLimit" not in p
