@@ -120,6 +120,18 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def totals_by(rows: DataFrame, **levels: list[str]) -> DataFrame:
+    """Row counts ``n`` by several sets of columns, named in ``level``, from one pass over the rows.
+
+    The rows are counted by all the columns first, so only those counts are
+    grouped again.  Columns outside a level's own set are NULL in its rows.
+    """
+    keys = list(dict.fromkeys(k for own in levels.values() for k in own))
+    level = F.coalesce(*[F.when(F.grouping(own[0]) == 0, name) for name, own in levels.items()], F.lit("all"))
+    cells = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cell"))
+    return cells.groupingSets([*levels.values(), []], *keys).agg(level.alias("level"), F.sum("_cell").alias("n"))
+
+
 def check_window(start, end) -> None:
     if start is None or end is None:
         raise ValueError("start and end are required")

@@ -6,7 +6,7 @@ day column, so a day-partitioned fact is pruned to the window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boroughlens.functions import exprs as X
@@ -154,19 +154,18 @@ def complaint_overview(served: DataFrame, n_types: int = 8) -> DataFrame:
     """The 311 dashboard bundle as one long table: one row per metric entry.
 
     ``section`` names the part (total, by_borough, daily, top_types); ``label``
-    is the borough, day or type; ``value`` the count.  The served rows are
-    read once and aggregated per section.
+    is the source, borough, day or type; ``value`` the count.  Without rows the
+    total is 0 from the source 'none'.  One pass over the served rows counts
+    all sections.
     """
-    total = complaint_window_count(served).select(
-        F.lit("total").alias("section"), F.col("source").alias("label"), F.col("row_count").alias("value")
-    )
-    by_borough = complaints_by_borough(served).select(
-        F.lit("by_borough").alias("section"), F.col("borough").alias("label"), F.col("complaint_count").alias("value")
-    )
-    daily = complaints_daily(served).select(
-        F.lit("daily").alias("section"), F.col("day").cast("string").alias("label"), F.col("complaint_count").alias("value")
-    )
-    types = top_complaint_types(served, n_types).select(
-        F.lit("top_types").alias("section"), F.col("complaint_type").alias("label"), F.col("complaint_count").alias("value")
-    )
-    return total.unionByName(by_borough).unionByName(daily).unionByName(types)
+    if not 1 <= n_types <= 25:
+        raise ValueError("n_types must be in 1..25")
+    counts = X.totals_by(served, total=["source"], by_borough=["borough"], daily=["day"], top_types=["complaint_type"])
+    entries = counts.where("level <> 'all'").select(
+        F.col("level").alias("section"), F.coalesce("source", "borough", F.col("day").cast("string"), "complaint_type").alias("label"), F.col("n").alias("value")
+    ).where("label IS NOT NULL OR section = 'daily'")
+    none = served.sparkSession.createDataFrame([("total", "none", 0)], "section string, label string, value bigint")
+    place = F.row_number().over(Window.partitionBy("section").orderBy(F.col("value").desc(), "label"))
+    most = F.when(F.col("section") == "total", 1).when(F.col("section") == "top_types", n_types)
+    ranked = entries.unionByName(none).withColumn("_place", place)
+    return ranked.where(most.isNull() | (F.col("_place") <= most)).drop("_place")

@@ -278,22 +278,10 @@ def density_heatmap(density: DataFrame) -> DataFrame:
     ).orderBy("day_of_week", "hour")
 
 
-def _totals(rows: DataFrame, **levels: list[str]) -> DataFrame:
-    """Events ``n`` by several sets of columns, named in ``level``, from one pass over the rows.
-
-    The rows are counted by all the columns first, so only those counts are
-    grouped again.  Columns outside a level's own set are NULL in its rows.
-    """
-    keys = list(dict.fromkeys(k for own in levels.values() for k in own))
-    level = F.coalesce(*[F.when(F.grouping(own[0]) == 0, name) for name, own in levels.items()], F.lit("all"))
-    cells = rows.groupBy(*keys).agg(_count("_cell"))
-    return cells.groupingSets([*levels.values(), []], *keys).agg(level.alias("level"), F.sum("_cell").alias("n"))
-
-
 def filing_mix(rows: DataFrame) -> DataFrame:
     """Share of window crime by borough, else by law category, else one slice."""
     named = rows.select("borough", X.strip("law_category").alias("law_category"))
-    slices = _totals(named, borough=["borough"], law_category=["law_category"]).select(
+    slices = X.totals_by(named, borough=["borough"], law_category=["law_category"]).select(
         F.col("level").alias("slice_kind"),
         F.when(F.col("level") == "all", "All events").otherwise(F.coalesce("borough", "law_category")).alias("slice_name"),
         F.col("n").alias("crimes"),
@@ -321,7 +309,7 @@ def headline_metrics(rows: DataFrame, boroughs: DataFrame) -> DataFrame:
     or rates the first by name (or by weekday and hour) leads, as in the
     reports that list them.
     """
-    totals = _totals(
+    totals = X.totals_by(
         rows, offense=["offense_description"], law=["law_category"], borough=["borough"], cell=["complaint_day_of_week", "complaint_hour"]
     ).join(boroughs.select("borough", "total_population"), "borough", "left")
     rated = totals.withColumn("rate", F.when(F.col("level") == "borough", X.safe_div(F.col("n") * F.lit(100000.0), "total_population")))

@@ -248,6 +248,11 @@ def test_complaint_overview_matches_plain_counts(spark, small_dir):
     assert sorted(got["top_types"].values()) == sorted(types.values())[-len(got["top_types"]):]
 
 
+def test_complaint_overview_of_an_empty_window(spark, small_dir):
+    day = dt.date(1900, 1, 1)
+    assert [tuple(r) for r in jobs.complaint_overview(spark, small_dir, day, day).collect()] == [("total", "none", 0)]
+
+
 def test_area_advice_covers_every_ranked_borough(spark, small_dir):
     advice = jobs.area_advice(spark, small_dir).collect()
     ranked = {r.borough for r in jobs.avoidability_scores(spark, small_dir).collect()}

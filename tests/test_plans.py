@@ -56,10 +56,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ofns_desc" not in schema and "cmplnt_num" in schema
 
 
-@pytest.mark.parametrize("name", ["headline_metrics", "filing_mix"])
-def test_several_figures_share_one_deduplication(spark, small_dir, name):
-    p = plan(getattr(jobs, name)(spark, small_dir))
-    assert p.count("WindowGroupLimit") == 2 and p.count("police_complaints") == 1  # a partial and a final limit
+@pytest.mark.parametrize("name, table", [
+    ("headline_metrics", "police_complaints"), ("filing_mix", "police_complaints"), ("complaint_overview", "service_requests"),
+])
+def test_several_figures_share_one_pass(spark, small_dir, name, table):
+    assert plan(getattr(jobs, name)(spark, small_dir)).count(f"{table}.parquet") == 1
 
 
 def test_crime_history_reads_stored_daily_totals(spark, small_dir):
