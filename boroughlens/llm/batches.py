@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from boroughlens import session
+
 #: Bytes of text handled at once; a longer text forms a slice of its own.
 SLICE_BYTES = 4 << 20
 
@@ -44,6 +46,7 @@ def map_texts(
     of `outputs` (a DDL string).  Result rows begin with the `carry` columns.
     The columns `beside` go to the function as further lists.
     """
+    session.prepare(docs.sparkSession)
     text = F.col(text) if isinstance(text, str) else text
     source = docs.select(*carry, *(c.alias(f"beside_{i}") for i, c in enumerate(beside)), F.coalesce(text, F.lit("")).alias("text_"))
     carried = len(source.columns) - len(beside) - 1

@@ -29,8 +29,8 @@ from boroughlens.llm.batches import map_texts
 
 #: Characters of a text that are split into words at once.
 BLOCK_CHARS = 1 << 18
-#: Words whose ids a task remembers before it starts anew.
-CACHED_WORDS = 600_000
+#: Words seen lately whose ids a task remembers; those that do not come again are forgotten.
+CACHED_WORDS = 250_000
 #: Below this code point, character classes are the same in all Unicode versions, and no character combines.
 PLAIN_BELOW = "ɐ"
 
@@ -123,15 +123,26 @@ class MergeList:
 
 
 class _Cache(dict):
-    """Ids of the pieces seen so far, as little-endian 32-bit integers."""
+    """Ids of the pieces seen lately, as little-endian 32-bit integers.
+
+    Frequent pieces outlive a full cache: each is taken over from the one
+    before when it comes again.
+    """
 
     def __init__(self, compute):
         self.compute = compute
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = self.compute(piece)
+        ids = self.before.get(piece)
+        self[piece] = ids = self.compute(piece) if ids is None else ids
         return ids
 
+    def trim(self, size: int) -> None:
+        if len(self) > size:
+            self.before = self.copy()
+            self.clear()
+
 
 class Encoder:
     """Encodes whole texts like ``Tokenizer.encode(text, add_special_tokens=False)``."""
@@ -148,7 +159,7 @@ class Encoder:
         #: Whether words at both sides of a space are encoded apart and the space leaves no trace.
         self.by_word = self._words("a  b") == self._words("a") + self._words("b") and not any(re.search(r"\s", t) for t in self.special)
         self.plain = self._plain_split(spec)
-        self.word_ids = _Cache(lambda word: array("I", self.merges.encode(word)).tobytes())
+        self.word_ids = _Cache(self._word)
         self.piece_ids = _Cache(self._piece)
         self.byte_symbol = byte_symbols()
 
@@ -164,11 +175,19 @@ class Encoder:
             return regex.compile(steps[0]["pattern"]["Regex"].replace(r"\s", r"\t-\r \x85\xa0"))
         return None
 
+    def _word(self, word: str) -> bytes:
+        """The ids of a word, taken from the pieces if it has stood alone as one."""
+        known = self.plain and word.isascii() and self.piece_ids.get(word)
+        return known or array("I", self.merges.encode(word)).tobytes()
+
     def _piece(self, piece: str) -> bytes:
         if self.at_special and "<" in piece and len(parts := self.at_special.split(piece)) > 1:
             return b"".join(self.special.get(part) or self._piece(part) for part in parts if part)
         if self.plain and piece.isascii() and piece.isprintable():
-            return b"".join(map(self.word_ids.__getitem__, self.plain.findall(piece.lower())))
+            words = self.plain.findall(piece.lower())
+            if words == [piece]:  # remembered as a piece, so not once more as a word
+                return self.word_ids.get(piece) or self._word(piece)
+            return b"".join(map(self.word_ids.__getitem__, words))
         if self.plain and piece and max(piece) < PLAIN_BELOW:
             symbol = self.byte_symbol
             words = ("".join([symbol[b] for b in word.encode()]) if not word.isascii() else word for word in self.plain.findall(piece.lower()))
@@ -191,8 +210,7 @@ class Encoder:
             yield b"".join(map(self.piece_ids.__getitem__, block.replace("\n", " ").split(" ")))
             start = stop
             for cache in (self.piece_ids, self.word_ids):
-                if len(cache) > CACHED_WORDS:
-                    cache.clear()
+                cache.trim(CACHED_WORDS)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
