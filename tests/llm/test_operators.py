@@ -59,6 +59,16 @@ def test_encoding_equals_the_library(name):
         assert decode.decode(ours) == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_with_a_full_cache(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 5)
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", 20)
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    theirs, encode = Tokenizer.from_file(path), bpe.Encoder(path)
+    text = " ".join(f"{w} {w.title()}, ({w})" for w in sentences(8, 300).split())
+    assert np.frombuffer(encode.encode(text), "<u4").tolist() == theirs.encode(text, add_special_tokens=False).ids
+    assert len(encode.piece_ids) < 30 and len(encode.word_ids) < 30
+
+
 def test_long_words_stream_with_bounded_lookahead():
     merges = bpe.encoder(os.path.join(TOKENIZERS, "word_bpe_49k.json")).merges
     symbols = merges.symbols("".join(random.Random(5).choice("etaoin") for _ in range(9000)))
