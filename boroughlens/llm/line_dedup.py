@@ -1,99 +1,61 @@
-"""Removal of multi-line chunks that repeat across documents.
+"""Removal of passages of lines that repeat across documents.
 
-Lines are grouped into chunks whose ends depend on the lines themselves: a
-rolling hash over the last lines decides.  So lines inserted further up do not
-shift the chunks below, and equal passages form equal chunks.  Of each repeated
-chunk the first place stays; the others go if their bytes are equal.
+Every line is taken together with the next one.  If such a pair stands earlier,
+in the same document or another, both of its lines go.  A repeated passage of
+any length is a run of repeated pairs, so it goes as a whole wherever it begins
+and whatever surrounds it.
 """
 
 from __future__ import annotations
 
-import xxhash
+from hashlib import blake2b
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boroughlens.llm.batches import map_texts, others, text_key
 from boroughlens.llm.storage import land
 
-#: Lines that the rolling hash covers, and how many lines a chunk has on average beyond the least.
-ROLLING, SPREAD = 2, 3
-LEAST_LINES = 2
-MASK = (1 << 64) - 1
-
-
-def chunks(text: str) -> list[list[str]]:
-    """The lines of `text` in content-defined chunks; the last may be shorter than `LEAST_LINES`."""
-    out, own, rolled = [], [], 0
-    lines = text.split("\n")
-    hashes = [xxhash.xxh3_64_intdigest(line) for line in lines]
-    for i, line in enumerate(lines):
-        rolled = rolled * 3 + hashes[i] - (hashes[i - ROLLING] * 3**ROLLING if i >= ROLLING else 0) & MASK
-        own.append(line)
-        if len(own) >= LEAST_LINES and (rolled * 0x9E3779B97F4A7C15 & MASK) >> 32 < (1 << 32) // SPREAD:
-            out.append(own)
-            own = []
-    return [*out, own] if own else out
-
 
-def _hashes(texts):
+def _pairs(texts):
+    """The number of each line that has a next one, and a digest of the two."""
     rows, out = [], []
     for row, text in enumerate(texts):
-        for i, own in enumerate(chunks(text)):
-            if len(own) >= LEAST_LINES and any(map(str.strip, own)):
+        lines = text.split("\n")
+        for i, (line, after) in enumerate(zip(lines, lines[1:])):
+            if line.strip() or after.strip():
                 rows.append(row)
-                out.append((i, xxhash.xxh3_64_intdigest("\n".join(own)) - (1 << 63)))
-    return rows, list(zip(*out)) or [[], []]
-
-
-def _contents(texts, wanted):
-    """The chunks whose numbers are wanted."""
-    rows, out = [], []
-    for row, (text, own) in enumerate(zip(texts, wanted)):
-        all_ = chunks(text)
-        for i in sorted(own):
-            rows.append(row)
-            out.append((i, "\n".join(all_[i])))
+                out.append((i, blake2b(f"{line}\n{after}".encode(), digest_size=16).digest()))
     return rows, list(zip(*out)) or [[], []]
 
 
 def _without(texts, gone):
     out = []
     for text, own in zip(texts, gone):
-        all_ = chunks(text) if own else []
-        left = [c for i, c in enumerate(all_) if i not in set(own)] if own else None
-        lines = text.count("\n") + 1 if text else 0
-        out.append((text, lines, 0) if left is None else ("\n".join("\n".join(c) for c in left), lines, lines - sum(map(len, left))))
+        lines = text.split("\n") if text else []
+        dropped = {i + k for i in own or () for k in (0, 1)}
+        out.append(("\n".join([x for i, x in enumerate(lines) if i not in dropped]) if dropped else text, len(lines), len(dropped)))
     return None, list(zip(*out))
 
 
 def drop_repeated_chunks(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` without the later places of repeated chunks.
+    """`docs` without the later places of repeated passages.
 
     One row for each row of `docs`: row (struct of its other columns), text,
-    n_lines and n_removed (lines).  A chunk has two lines at least, one of them
-    with more than white space.  Its first place is that with the smallest `id`
-    and the earliest lines.  Rows that repeat both id and text count as one
-    document.  A null or empty text has no lines and becomes an empty one.
+    n_lines and n_removed (lines).  A passage has two lines at least, and no two
+    lines of only white space follow each other in it.  Places are ordered by
+    `id` and line.  Every line that goes has an equal one at an earlier place,
+    and the earliest stays.  Lines count as equal by a 128-bit cryptographic
+    digest.  Rows that repeat both id and text count as one document.  A null or
+    empty text has no lines and becomes an empty one.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     key = text_key(F.col(id), content)
     keyed = docs.select(F.col(id).alias("id"), key.alias("key"), content.alias("text"))
-    places = land(map_texts(keyed, "text", [F.struct("id", "key").alias("doc")], "chunk int, hash long", lambda: _hashes), "chunks")
-    places = places.select("doc", "chunk", "hash")
-    firsts = (
-        places.groupBy("hash").agg(F.count("*").alias("places"), F.min(F.struct("doc", "chunk")).alias("first")).where("places > 1").select("hash", "first")
-    )
-    repeated = places.join(firsts, "hash").select("hash", "doc", "chunk", F.struct("doc", "chunk").eqNullSafe(F.col("first")).alias("is_first"))
-    wanted = repeated.groupBy(F.col("doc.key").alias("key")).agg(F.collect_set("chunk").alias("wanted"))
-    contents = land(
-        map_texts(keyed.join(wanted, "key"), "text", [F.struct("id", "key").alias("doc")], "chunk int, content string", lambda: _contents, [F.col("wanted")]).distinct(),
-        "chunk_contents",
-    )
-    known = repeated.select("hash", "is_first", F.col("doc.key").alias("key"), "chunk").distinct().join(contents.select(F.col("doc.key").alias("key"), "chunk", "content"), ["key", "chunk"])
-    kept = known.where("is_first").select("hash", F.col("content").alias("kept"))
-    gone = (
-        known.where("NOT is_first").join(kept, "hash").where("content = kept")
-        .groupBy("key").agg(F.collect_set("chunk").alias("gone"))
-    )
+    places = land(map_texts(keyed, "text", [F.struct("id", "key").alias("doc")], "line int, pair binary", lambda: _pairs), "line_pairs")
+    firsts = places.groupBy("pair").agg(F.count("*").alias("places"), F.min(F.struct("doc", "line")).alias("first")).where("places > 1").select("pair", "first")
+    # A pair that shares a line with its own first place, as in a run of equal lines, leaves that place whole.
+    later = places.join(firsts, "pair").where("doc.key <> first.doc.key OR line > first.line + 1")
+    gone = later.groupBy(F.col("doc.key").alias("key")).agg(F.collect_set("line").alias("gone"))
     rows = docs.select(others(docs, text).alias("row"), content.alias("text"), key.alias("key")).join(gone, "key", "left")
     return map_texts(rows, "text", [F.col("row")], "text string, n_lines long, n_removed long", lambda: _without, [F.col("gone")])

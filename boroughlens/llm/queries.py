@@ -66,7 +66,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the chunks of lines that stand earlier elsewhere."""
+    """Each document's text without the passages of lines that stand earlier."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_chunks(docs).select("row.doc_id", "n_lines", "n_removed", "text")
 

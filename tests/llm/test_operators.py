@@ -207,6 +207,21 @@ def test_line_chunks_stay_at_their_first_place(spark):
     assert [rows[i].text for i in (4, 5, 6, 7)] == ["", "", "\n\n\n", "\n\n\n"]
 
 
+def test_short_passages_of_lines_go_wherever_they_begin(spark):
+    rnd = random.Random(4)
+    passages = [[sentences(rnd.randrange(10**6), 6) for _ in range(n)] for n in range(2, 11) for _ in range(2)]
+    texts, left = ["\n".join(f"{sentences(rnd.randrange(10**6), 5)}\n" + "\n".join(p) for p in passages)], []
+    for p in passages:
+        before, after = ([sentences(rnd.randrange(10**6), 5) for _ in range(rnd.randint(0, 3))] for _ in range(2))
+        texts.append("\n".join([*before, *p, *after]))
+        left.append(("\n".join(before + after), len(p)))
+    texts += ["same\n" * 5 + "end", passages[0][0] + "\nonly one line of it"]
+    rows = {r.row.doc_id: r for r in line_dedup.drop_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert rows[0].text == texts[0]
+    assert [(rows[i].text, rows[i].n_removed) for i in range(1, len(passages) + 1)] == left
+    assert rows[len(texts) - 2].text == "same\nsame\nend" and rows[len(texts) - 1].text == texts[-1]
+
+
 def test_languages(spark, docs, empty):
     # Made-up languages with their own syllables.
     def text(kind, seed):
