@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boroughlens.llm.batches import map_texts
+from boroughlens.llm.batches import map_texts, text_key
 from boroughlens.llm.components import components
 from boroughlens.llm.storage import land
 
@@ -190,11 +190,13 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
     """`docs` with one row for each group of near-duplicates, that with the smallest `id`.
 
-    Rows without an id belong to a group but stay only if no row of it has one;
-    of rows that repeat an id, one stays.
+    Ids may be null or repeat: rows are told apart by id and text together.  A
+    row without an id stays only if no row of its group has one.
     """
-    found = near_duplicates(docs, id, text, shingle, radius)
-    stay = found.where(F.col(id).eqNullSafe(F.col("component_id"))).select(F.col(id).alias("stay_")).distinct()
-    kept = docs.join(stay, F.col(id).eqNullSafe(F.col("stay_")), "left_semi")
-    one = Window.partitionBy(id).orderBy(F.lit(1))
-    return kept.withColumn("copy_", F.row_number().over(one)).where("copy_ = 1").drop("copy_")
+    key = text_key(F.col(id), F.coalesce(F.col(text), F.lit("")))
+    own = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), key.alias("key"))
+    found = near_duplicates(docs.select(own.alias("own"), F.col(text).alias("text")), "own", "text", shingle, radius)
+    stay = found.where("own.key = component_id.key").select(F.col("own.key").alias("key_")).distinct()
+    kept = docs.withColumn("key_", key).join(stay, "key_", "left_semi")
+    one = Window.partitionBy("key_").orderBy(F.lit(1))
+    return kept.withColumn("copy_", F.row_number().over(one)).where("copy_ = 1").select(*docs.columns)

@@ -84,6 +84,15 @@ def test_near_duplicates(docs, empty):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, c in got.values()})
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    texts = [sentences(300 + i, 80) for i in range(9)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(8, texts[7]), (9, texts[8])]
+    again = [(None, texts[0]), (7, texts[4]), (None, texts[7]), (7, texts[8]), (3, texts[1])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows + again, "doc_id long, text string")).collect()
+    ids = [None, 3, None, None, 7, 7, 7, 8, 7]
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(zip(ids, texts))
+
+
 def test_bit_planes_find_every_close_pair():
     rnd = np.random.default_rng(1)
     values = rnd.integers(0, 2**63, 40, dtype=np.uint64)[rnd.integers(0, 40, 300)] ^ (np.uint64(1) << rnd.integers(0, 64, 300, dtype=np.uint64))
