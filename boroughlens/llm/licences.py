@@ -1,7 +1,9 @@
 """Licences of files, from their notices or from the nearest folder above.
 
-The notice lines of a file are compared with known notices by the cosine of
-their TF-IDF vectors.  A file without a notice of its own takes the licence that
+The notice of a file is compared with known ones by the cosine of their TF-IDF
+vectors: its notice lines alone, these with the lines around them, and for
+licence files the whole text.  Known are one-line notices, the usual headers of
+source files and full licence texts.  A file without a notice of its own takes the licence that
 a licence file states for the nearest folder around it.
 Everything runs as Spark SQL expressions.
 """
@@ -9,16 +11,40 @@ Everything runs as Spark SQL expressions.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from importlib.resources import files as packaged
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boroughlens.llm.storage import listed
+from boroughlens.llm.storage import land, listed
 
 #: Lines that can be part of a licence notice.
 NOTICE = r"(?i)licen[cs]e|copyright|permission is|public domain|all rights reserved"
+#: Such a line with up to two lines before and after it, over which headers are wrapped.
+AROUND = rf"(?md)(?:^.*\n){{0,2}}^.*(?:{NOTICE}).*(?:\n.*){{0,2}}"
 #: Names of files that state the licence of their folder.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} Public License
+as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} Public License for more details.
+You should have received a copy of the GNU {0} Public License along with this program. If not, see <https://www.gnu.org/licenses/>."""
+#: Headers of source files by SPDX identifier.
+HEADERS = (
+    ("Apache-2.0", """Copyright Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
+permissions and limitations under the License."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("GPL-2.0", GNU_HEADER.format("General", "2")),
+    ("GPL-3.0", GNU_HEADER.format("General", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General", "3")),
+)
+#: Full texts by SPDX identifier.
+TEXTS = tuple(sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in packaged("boroughlens.llm").joinpath("licence_texts").iterdir()))
 #: Known notices by SPDX identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -36,9 +62,15 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Released into the public domain under CC0 1.0"),
     ("Proprietary", "Copyright (c) All rights reserved"),
+    *HEADERS,
+    *TEXTS,
 )
 
 
+def _name(path: Column) -> Column:
+    return F.element_at(F.split(path, "/"), -1)
+
+
 def _terms(rows: DataFrame) -> DataFrame:
     """How often each term stands in each `key`'s `notice`."""
     found = F.regexp_extract_all(F.lower("notice"), F.lit(r"([\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*)"), F.lit(1))
@@ -54,14 +86,20 @@ def _vectors(terms: DataFrame, rarity: DataFrame, unseen: float) -> tuple[DataFr
 def own_licences(files: DataFrame, path: str = "path", text: str = "text", templates: Iterable[tuple[str, str]] = TEMPLATES, least: float = 0.5) -> DataFrame:
     """Rows (path, licence, similarity) for files with a notice that is at least `least` similar to a known one."""
     templates = list(templates)
-    known = listed(files.sparkSession, ((i, *template) for i, template in enumerate(templates)), "key", "licence", "notice")
+    known = listed(files.sparkSession, ((i, licence) for i, (licence, _) in enumerate(templates)), "key", "licence")
     lines = F.filter(F.split(F.col(text), "\n"), lambda line: line.rlike(NOTICE))
-    notices = files.where(F.col(text).rlike(NOTICE)).select(F.col(path).alias("key"), F.concat_ws("\n", lines).alias("notice")).distinct()
-    known_terms = _terms(known)
+    around = F.regexp_extract_all(F.col(text), F.lit(AROUND), F.lit(0))
+    stated = files.where(F.col(text).rlike(NOTICE)).select(F.col(path).alias("path"), F.explode(F.array(
+        F.struct(F.lit("lines").alias("part"), F.concat_ws("\n", lines).alias("notice")),
+        F.struct(F.lit("around").alias("part"), F.concat_ws("\n", around).alias("notice")),
+    )).alias("of")).select("path", "of.*")
+    whole = files.where(_name(F.col(path)).rlike(LICENCE_FILE)).select(F.col(path).alias("path"), F.lit("whole").alias("part"), F.col(text).alias("notice"))
+    notices = stated.union(whole).distinct().select(F.struct("path", "part").alias("key"), "notice")
+    known_terms = land(_terms(listed(files.sparkSession, ((i, notice) for i, (_, notice) in enumerate(templates)), "key", "notice")), "licence_terms")
     rarity = known_terms.groupBy("term").agg((F.log((1 + len(templates)) / (1 + F.count("*"))) + 1).alias("rarity"))
     unseen = F.log(F.lit(1.0 + len(templates))) + 1
     theirs, their_norms = _vectors(known_terms, rarity, unseen)
-    ours, our_norms = _vectors(_terms(notices), rarity, unseen)
+    ours, our_norms = _vectors(land(_terms(notices), "notice_terms"), rarity, unseen)
     alike = (
         ours.join(theirs.select(F.col("key").alias("template"), "term", F.col("weight").alias("other")), "term")
         .groupBy("key", "template").agg(F.sum(F.col("weight") * F.col("other")).alias("dot"))
@@ -70,8 +108,8 @@ def own_licences(files: DataFrame, path: str = "path", text: str = "text", templ
         .join(known.select(F.col("key").alias("template"), "licence"), "template")
         .select("key", "licence", F.least(F.col("dot") / (F.col("norm") * F.col("other")), F.lit(1.0)).alias("similarity"))
     )
-    best = alike.groupBy("key").agg(F.max(F.struct(F.round("similarity", 6).alias("similarity"), "licence")).alias("best"))
-    return best.select(F.col("key").alias("path"), "best.licence", "best.similarity").where(F.col("similarity") >= least)
+    best = alike.groupBy("key.path").agg(F.max(F.struct(F.round("similarity", 6).alias("similarity"), "licence")).alias("best"))
+    return best.select("path", "best.licence", "best.similarity").where(F.col("similarity") >= least)
 
 
 def licences(files: DataFrame, path: str = "path", text: str = "text", templates: Iterable[tuple[str, str]] = TEMPLATES, least: float = 0.5) -> DataFrame:
@@ -82,10 +120,9 @@ def licences(files: DataFrame, path: str = "path", text: str = "text", templates
     licences that fit equally, the last by name counts.  Rows with one path are
     one file: their notices count together.  A null path has no licence.
     """
-    own = own_licences(files, path, text, templates, least)
-    name = F.element_at(F.split("path", "/"), -1)
+    own = land(own_licences(files, path, text, templates, least), "own_licences")
     folders = (
-        own.where(name.rlike(LICENCE_FILE))
+        own.where(_name(F.col("path")).rlike(LICENCE_FILE))
         .groupBy(F.regexp_replace("path", "/?[^/]*$", "").alias("folder"))
         .agg(F.max(F.struct("similarity", "licence")).alias("given"))
     )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
+from importlib import metadata
 
 import numpy as np
 import pytest
@@ -19,6 +21,15 @@ from . import plain
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 WORDS = [a + b for a in ("ka", "mo", "ri", "tu", "le", "so") for b in ("n", "st", "ra", "p", "", "lo")]
+PROSE = """The library opens at nine on weekdays and at ten on Saturdays. Readers may borrow up to six books for
+    three weeks, and longer if nobody else has asked for them. Maps, newspapers and the older city records stay in the
+    reading room, where a member of staff will fetch them within half an hour. Please leave bags and wet umbrellas in the
+    lockers by the stairs. On the second floor there are quiet desks with lamps, a copier that takes coins, and two rooms
+    that groups can reserve by telephone. Every Thursday evening a volunteer explains how to trace the history of a house:
+    who built it, which families lived there, and what became of the shop on the corner. Children are welcome at any time,
+    though the story hour fills quickly when it rains. If a book is lost, tell us soon; most of them turn up behind a sofa,
+    and we would rather wait a week than charge you for a new copy. Gifts of old photographs are always gladly accepted,
+    above all when somebody still remembers the names of the people in them and the year in which they were taken."""
 ODD = [None, "", " \n\t", "one", "One\x0btwo  three\n", "é́ ΣΑΣ İ ' 's 日本語 <|endoftext|>x 😀", "a" * 6000, "x y " * 300]
 
 
@@ -255,3 +266,21 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
         "a/b/z.py": ("CC-BY-NC-4.0", "a/b/z.py"), "ab/x.py": (None, None), None: (None, None),
     }
     assert len(got) == len(files)
+
+
+def test_real_licence_texts_and_headers(spark):
+    # Licence files of installed packages, and full texts wrapped anew below a made-up holder.
+    installed = {"pytest": "MIT", "urllib3": "MIT", "xxhash": "BSD-2-Clause", "psutil": "BSD-3-Clause", "zstandard": "BSD-3-Clause"}
+    want, texts = {}, {}
+    for name, licence in installed.items():
+        own = next(f for f in metadata.files(name) if f.name.startswith("LICENSE"))
+        want[f"{name}/LICENSE"], texts[f"{name}/LICENSE"] = licence, own.read_text()
+    for licence, text in licences.TEXTS:
+        want[f"{licence}/COPYING"], texts[f"{licence}/COPYING"] = licence, "Copyright 2020 Ann Example\n" + textwrap.fill(text, 60)
+    for licence, text in licences.HEADERS:
+        header = textwrap.indent(f"Copyright (C) 2021 Ann Example\n\n{textwrap.fill(text, 72)}", "# ", lambda line: True)
+        want[f"src/{licence}.py"], texts[f"src/{licence}.py"] = licence, header + "\n\nimport os\n\n" + "print(os.getcwd())\n" * 30
+    files = [*texts.items(), *((f"{p.split('/')[0]}/x/code.py", "x = 1") for p in texts if not p.startswith("src/")), ("prose/LICENSE", PROSE)]
+    got = {r.path: r.licence for r in licences.licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {p: got[p] for p in want} == want
+    assert all(got[f"{p.split('/')[0]}/x/code.py"] == x for p, x in want.items() if not p.startswith("src/")) and got["prose/LICENSE"] is None
