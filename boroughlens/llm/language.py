@@ -12,14 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boroughlens.llm.batches import map_texts
+from boroughlens.llm.batches import map_texts, text_key
 
 #: Slots that trigrams are hashed into.
 SLOTS = 4096
-#: Labelled texts of a language that its centroids are clustered from, on average.
+#: Distinct labelled texts of a language that its centroids are clustered from, at most.
 SAMPLE = 250
 CLUSTERS = 3
 #: Share of a centroid's own training texts that its distance limit leaves out.
@@ -77,9 +77,11 @@ def _cluster(vectors: np.ndarray, clusters: int) -> np.ndarray:
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = SAMPLE, clusters: int = CLUSTERS) -> Model:
     """Learn a model from rows with a text and a language; others are ignored.
 
-    How rare each trigram is comes from all rows.  The centroids come from about
-    `sample` texts of each language, chosen by a hash of the text; so the driver
-    receives at most that many vectors of `SLOTS` numbers for each language.
+    How rare each trigram is comes from all rows.  The centroids come from
+    `sample` distinct texts of each language, those with the lowest hashes, or
+    from all if there are fewer.  So every language has centroids, however often
+    its texts repeat, and the driver receives at most `sample` vectors of `SLOTS`
+    numbers for each.
     """
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(text).alias("text"), F.col(language).alias("lang"))
 
@@ -90,16 +92,18 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample:
 
         return compute
 
-    totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not totals:
+    total = rows.count()
+    if not total:
         raise ValueError("there are no labelled texts to learn from")
     found = np.zeros(SLOTS)
     for r in map_texts(rows, "text", [], "slot int, texts long", seen).groupBy("slot").sum("texts").collect():
         found[r[0]] = r[1]
-    weights = np.log((1 + sum(totals.values())) / (1 + found)) + 1
+    weights = np.log((1 + total) / (1 + found)) + 1
 
-    share = F.create_map(*(F.lit(x) for k, n in totals.items() for x in (k, min(1.0, sample / n))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
+    keyed = rows.withColumn("key", text_key("text"))
+    lowest = Window.partitionBy("lang").orderBy("key")
+    lowest = keyed.select("lang", "key").distinct().withColumn("nth", F.row_number().over(lowest)).where(F.col("nth") <= sample).drop("nth")
+    chosen = keyed.join(F.broadcast(lowest), ["lang", "key"]).dropDuplicates(["lang", "key"])
     counts = map_texts(chosen, "text", [F.col("lang")], "counts binary", lambda: lambda texts: (None, [[trigrams(t).astype("<f4").tobytes() for t in texts]]))
     model, vectors = Model(weights, np.empty(0), [], np.empty(0)), {}
     for r in counts.orderBy("lang", F.xxhash64("counts")).collect():

@@ -257,6 +257,16 @@ def test_languages(spark, docs, empty):
     assert language.identify(empty, learned).count() == 0
 
 
+def test_languages_whose_texts_repeat(spark):
+    # Made-up languages with three distinct texts each, repeated many times.
+    kinds = {"xa": "kamori", "xb": "theing", "xc": "sulvet", "xd": "bodnap"}
+    texts = {k: [" ".join("".join(random.Random(f"{k}{i}{j}").sample(v, 4)) for j in range(40)) for i in range(3)] for k, v in kinds.items()}
+    rows = [(t, k) for k, own in texts.items() for t in own for _ in range(300)]
+    learned = language.fit(spark.createDataFrame(rows, "text string, lang string"), sample=2, clusters=5)
+    assert Counter(learned.languages) == dict.fromkeys(kinds, 2)
+    assert all(learned.predict(t)[0] == k for k, own in texts.items() for t in own)
+
+
 def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."), ("a/x.py", "code"), ("a/b/c/y.py", None),
              ("a/b/z.py", "code\nLicensed under CC BY-NC 4.0.\ncode"), ("ab/x.py", "a licence to print money and other odd plans"), (None, "x"), ("a/x.py", "code")]
