@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from boroughlens.llm.batches import map_texts
 
 #: Bytes from which a band holds, and the lowest and highest ratio of raw to compressed size in it.
-BANDS = ((0, 0.0, 3.5), (256, 1.1, 3.5), (1024, 1.3, 4.5), (4096, 1.4, 6.0), (16384, 1.4, 8.0), (131072, 1.4, 12.0))
+#: Base64 of random data in lines reaches 1.14 at 384 bytes, 1.21 at 640, 1.26 at 1024, 1.31 at 4096 and 1.33 at
+#: most; the lowest ratios lie just above that.
+BANDS = (
+    (0, 0.0, 3.5), (256, 1.16, 3.5), (384, 1.23, 3.5), (640, 1.27, 3.5), (1024, 1.34, 4.5),
+    (4096, 1.4, 6.0), (16384, 1.4, 8.0), (131072, 1.4, 12.0),
+)
 CHUNK_BYTES = 8192
 #: A text is rejected if more than this share of its chunks is outside the limits.
 BAD_CHUNKS = 0.25

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import textwrap
@@ -153,6 +154,21 @@ def test_compression_limits_reject_repetition_and_noise():
     assert not quality.compression(os.urandom(5000), packer)[2]
 
 
+@pytest.mark.parametrize("width", [64, 76])
+def test_compression_limits_reject_base64_in_lines(width):
+    packer, rnd = quality.zstandard.ZstdCompressor(level=3), random.Random(width)
+    for size in (*range(256, 1024, 64), *range(1024, 4608, 128), 9000, 20000):
+        encoded = "\n".join(textwrap.wrap(base64.b64encode(rnd.randbytes(size)).decode(), width))[:size]  # made up for the test
+        assert not quality.compression(encoded.encode(), packer)[2], size
+
+
+def test_compression_limits_keep_short_prose():
+    prose = " ".join(line.strip() for line in PROSE.splitlines())
+    packer = quality.zstandard.ZstdCompressor(level=3)
+    for size in (260, 390, 645, 1030):
+        assert len(prose) >= size and quality.compression(prose[:size].encode(), packer)[2], size
+
+
 def test_repeated_spans(docs, empty):
     rows = {r.row.doc_id: r for r in substring_dedup.remove_repeats(docs).collect()}
     want = plain.repeated_spans(list(corpus().values()))
