@@ -12,6 +12,9 @@ Every operator takes a DataFrame of documents and returns a DataFrame:
 * ``licences``        - licence notices and their inheritance by folder
 * ``language``        - language identification
 * ``substring_dedup`` - removal of long word spans that repeat anywhere
+* ``periodic_runs``   - passages that repeat with a period, cut to one period
+* ``toxicity``        - toxic texts and their offending sentences
+* ``divergence``      - how the sources of a language differ in their words
 
 ``batches`` and ``storage`` hold what they share; ``queries`` applies each
 operator to a folder of tables.

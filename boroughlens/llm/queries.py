@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boroughlens import session
-from boroughlens.llm import bpe, exact_dedup, language, line_dedup, packing, quality, simhash, substring_dedup, url_rules
+from boroughlens.llm import bpe, divergence, exact_dedup, language, line_dedup, packing, quality, simhash, substring_dedup, toxicity, url_rules
 
 #: Which addresses a crawl may use: action, host, path.
 CRAWL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
@@ -108,3 +108,17 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return substring_dedup.remove_repeats(docs).select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's use of words lies from the other sources of its language, and its most typical terms."""
+    return divergence.audit(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and its offending sentences; a fifth of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    model = toxicity.fit(docs.where("NOT held_out"), _table(spark, folder, "labels"))
+    rows = toxicity.score(docs, model, ("doc_id", "held_out"))
+    return rows.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")

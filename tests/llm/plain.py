@@ -66,3 +66,50 @@ def text_counts(text: str | None) -> tuple:
         at[tuple(words[i : i + 5])].append(i)
     repeated = {j for places in at.values() if len(places) > 1 for i in places for j in range(i, i + 5)}
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), dup, len(repeated)
+
+
+def periodic_runs(words: list, least: int = 24, times: int = 3) -> list[tuple[int, int, int]]:
+    """Start, length and period of each run, by trying every period at every place."""
+    found = []
+    for period in range(1, len(words) // times + 1):
+        start = 0
+        while start + period < len(words):
+            end = start
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            length = end - start + period
+            shorter = (p for p in range(1, period) if words[start : start + length - p] == words[start + p : start + length])
+            if length >= max(least, times * period) and end > start and not any(shorter):
+                found.append((start, length, period))
+            start = end + 1
+    return sorted(found)
+
+
+def divergence(docs: list[tuple], min_docs: int, top: int) -> list[tuple]:
+    """Rows of the source audit for documents given as text, language and source."""
+    term = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+    uses, spread, groups = defaultdict(Counter), defaultdict(Counter), set()
+    for text, lang, source in ([x or "" for x in d] for d in docs):
+        words = [re.sub("[A-Z]+", lambda m: m[0].lower(), w) for w in term.findall(text)]
+        groups.add((lang, source))
+        uses[lang, source].update(words)
+        uses[lang].update(words)
+        spread[lang].update(set(words))
+
+    def shares(counts, kept):
+        total = sum(counts[t] for t in kept)
+        return {t: 1 + 10**9 * (counts[t] + 5) // (total + 5 * len(kept)) for t in kept}
+
+    rows = []
+    for lang, source in groups:
+        kept = [t for t, n in spread[lang].items() if n >= min_docs]
+        own, whole = shares(uses[lang, source], kept), shares(uses[lang], kept)
+        pairs = []
+        for _, other in (g for g in groups if g[0] == lang and g[1] != source):
+            theirs = shares(uses[lang, other], kept)
+            pairs.append((other, sum(abs(own[t] - theirs[t]) for t in kept)))
+        typical = [(t, own[t] - whole[t]) for t in kept if uses[lang, source][t] and own[t] > whole[t]]
+        for part, found, limit in (("pair", pairs, None), ("term", typical, top)):
+            found.sort(key=lambda r: (-r[1], r[0].encode()))
+            rows += [(lang, source, part, item, value, rank) for rank, (item, value) in enumerate(found[:limit], 1)]
+    return sorted(rows)
