@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from boroughlens.functions import exprs as X
 from boroughlens.operators import (
     avoidability, complaints, crime, demographics, features, headlines, history, models, quality, scenarios, silver,
 )
+from boroughlens.plans import facts
 from boroughlens.plans import tables as T
 from boroughlens.sources import conform, feeds, sinks
 
@@ -250,14 +252,12 @@ def richest_nta(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def complaint_data_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First and last complaint day and row count, from the fact or else from raw rows, naming the source."""
-    bronze = conform.conform_service_requests(T.raw(spark, sf_dir, "service_requests"))
-    return complaints.complaint_data_range(T.complaint_fact(spark, sf_dir), bronze)
+    return complaints.complaint_data_range(T.complaint_fact(spark, sf_dir), T.bronze_requests(spark, sf_dir))
 
 
 def complaints_with_fallback(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
     """Complaint rows of an inclusive window from the fact, or raw rows when the fact has none there."""
-    bronze = conform.conform_service_requests(T.raw(spark, sf_dir, "service_requests"))
-    return complaints.complaints_with_fallback(T.complaint_fact(spark, sf_dir), bronze, start, end)
+    return complaints.complaints_with_fallback(T.complaint_fact(spark, sf_dir), T.bronze_requests(spark, sf_dir), start, end)
 
 
 def complaint_window_count(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
@@ -475,21 +475,18 @@ def transit_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _latest_signal_day(spark: SparkSession, sf_dir: str, now: dt.datetime):
-    """Latest signal day, from the filtered versions: each request keeps its
-    newest created version, so the latest day over the deduplicated signals
-    is the latest day over all versions, and no shuffle is needed to find it."""
-    versions = silver.street_signal_versions(T.bronze_requests(spark, sf_dir), now)
-    return avoidability.latest_day(versions, "signal_date")
+    return avoidability.latest_day(T.signal_days(spark, sf_dir, now), "signal_date")
 
 
 def _latest_alert_day(spark: SparkSession, sf_dir: str):
-    """Latest snapshot day of the cleaned alerts, from the rows before their
-    deduplication (whose key includes the day)."""
-    rows = silver.transit_alert_rows(T.alerts_bronze(spark, sf_dir), spark).where(F.col("alert_id").isNotNull())
-    return avoidability.latest_day(rows, "snapshot_date")
+    return avoidability.latest_day(T.alert_days(spark, sf_dir), "snapshot_date")
 
 
 def _avoidability(spark: SparkSession, sf_dir: str, now: dt.datetime) -> DataFrame:
+    """The borough scores: those of the last refresh if the folder has them."""
+    stored = T.stored(spark, sf_dir, T.SCORES)
+    if stored is not None:
+        return stored
     signals = T.street_signals(spark, sf_dir, now)
     latest = _latest_signal_day(spark, sf_dir, now)
     street = avoidability.street_rollup(avoidability.street_category_scores(signals, latest))
@@ -556,16 +553,21 @@ def write_risk_features(fact: DataFrame, boroughs: DataFrame, path: str) -> None
     """Write the hourly feature table by day.  The fact feeds three aggregates:
     its four columns are kept while the table is written, then released."""
     narrow = fact.select("complaint_date", "borough", "complaint_hour", "law_category").persist()
-    # Every feature day holds boroughs x 24 rows, so days are uniform.
-    sinks.write_partitioned(
-        features.crime_risk_features(narrow, boroughs), path, "feature_date", ("borough", "hour"),
-        uniform_tasks=session.parallelism(fact.sparkSession),
-    )
-    narrow.unpersist()
+    try:
+        # Every feature day holds boroughs x 24 rows, so days are uniform.
+        sinks.write_partitioned(
+            features.crime_risk_features(narrow, boroughs), path, "feature_date", ("borough", "hour"),
+            uniform_tasks=session.parallelism(fact.sparkSession),
+        )
+    finally:
+        narrow.unpersist()
 
 
 def _feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The feature table of the present input files, partitioned by date."""
+    """The feature table of the last refresh, or else of the present input files, partitioned by date."""
+    stored = T.stored(spark, sf_dir, T.RISK_FEATURES)
+    if stored is not None:
+        return stored.select(*features.FEATURE_COLUMNS)
     path = _written_once(spark, "features", sf_dir, RISK_INPUTS, lambda p: write_risk_features(T.crime_fact(spark, sf_dir), T.boroughs(spark, sf_dir), p))
     return spark.read.parquet(path).select(*features.FEATURE_COLUMNS)
 
@@ -589,15 +591,19 @@ def write_risk_model(rows: DataFrame, path: str, now: dt.datetime) -> None:
     """Train the crime-risk forest on a feature table; write it with its holdout report and training summary."""
     # Fitting reads the rows several times (indexer, fills, bins, report).
     split = features.risk_split(rows).persist()
-    model = models.train_risk_model(split)
-    models.save_model(model, os.path.join(path, "model"))
-    models.risk_model_report(model, split).write.parquet(os.path.join(path, "report"))
-    features.risk_training_summary(rows, now).write.parquet(os.path.join(path, "summary"))
-    split.unpersist()
+    try:
+        model = models.train_risk_model(split)
+        models.save_model(model, os.path.join(path, "model"))
+        models.risk_model_report(model, split).write.mode("overwrite").parquet(os.path.join(path, "report"))
+        features.risk_training_summary(rows, now).write.mode("overwrite").parquet(os.path.join(path, "summary"))
+    finally:
+        split.unpersist()
 
 
 def _risk_model(spark: SparkSession, sf_dir: str) -> str:
-    """The folder of the forest for the present input files."""
+    """The folder of the last refresh's forest, or else of one for the present input files."""
+    if T.stored(spark, os.path.join(sf_dir, T.RISK_MODEL), "report") is not None:
+        return os.path.join(sf_dir, T.RISK_MODEL)
     return _written_once(spark, "risk_model", sf_dir, RISK_INPUTS, lambda p: write_risk_model(_feature_table(spark, sf_dir), p, NOW))
 
 
@@ -643,10 +649,12 @@ def _resolution_model(spark: SparkSession, sf_dir: str, today: dt.date) -> str:
     """The folder of the resolution-time model for the present input files."""
     def write(path: str) -> None:
         split = features.resolution_split(resolution_features(spark, sf_dir), today).persist()
-        model = models.train_resolution_model(split)
-        models.save_model(model, os.path.join(path, "model"))
-        models.resolution_model_report(model, split).write.parquet(os.path.join(path, "report"))
-        split.unpersist()
+        try:
+            model = models.train_resolution_model(split)
+            models.save_model(model, os.path.join(path, "model"))
+            models.resolution_model_report(model, split).write.parquet(os.path.join(path, "report"))
+        finally:
+            split.unpersist()
 
     return _written_once(spark, f"resolution_model_{today}", sf_dir, ("service_requests",), write)
 
@@ -828,13 +836,13 @@ def check_unique(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> Da
 # The daily job.
 
 
-def refresh_marts(spark: SparkSession, sources: str, root: str, requests: DataFrame, complaints_: DataFrame, alerts: DataFrame,
-                  today: dt.date, now: dt.datetime) -> list[str]:
-    """Rebuild the cleaned facts, demographics, borough scores, risk features, models and predictions under ``root``.
+def refresh_marts(spark: SparkSession, sources: str, root: str, requests: DataFrame, alerts: DataFrame, today: dt.date, now: dt.datetime) -> list[str]:
+    """Rebuild everything that stands on the two facts in ``root``: signals, alerts, demographics, borough scores,
+    risk features, models and predictions.
 
-    The facts come from the given bronze rows, the census tables from the
-    folder ``sources``.  Returns the names of the written tables.  Reports run
-    over ``root`` read its facts by day.
+    Signals and alerts come from the given raw rows, the census tables from the
+    folder ``sources``.  Returns the names of the written tables.  All reports
+    run over ``root``.
     """
     written: list[str] = []
 
@@ -848,21 +856,20 @@ def refresh_marts(spark: SparkSession, sources: str, root: str, requests: DataFr
         written.append(name)
         return sinks.read_table(spark, path)
 
-    fact = put(T.CRIME_FACT, silver.clean_crime_events(complaints_), "complaint_date", ("borough", "law_category"))
-    complaint_fact = put(T.COMPLAINT_FACT, silver.clean_service_requests(requests), "complaint_created_date", ("borough", "complaint_type"))
+    fact, complaint_fact = (sinks.read_table(spark, f.path(root)) for f in (facts.CRIMES, facts.COMPLAINTS))
     signals = put(T.STREET_SIGNALS, silver.street_signals(requests, now), "signal_date", ("borough", "signal_category"))
     clean_alerts = put(T.TRANSIT_ALERTS, silver.clean_transit_alerts(alerts, spark), "snapshot_date", ("borough_hint",))
-    boroughs = demographics.borough_demographics(put(T.NTA, T.nta(spark, sources)))
-    put("avoidability_scores", avoidability.avoidability_scores(
+    nta = demographics.nta_demographics(T.census_tracts(spark, sources), T.crosswalk(spark, sources))
+    boroughs = demographics.borough_demographics(put(T.NTA, nta))
+    put(T.SCORES, avoidability.avoidability_scores(
         avoidability.street_rollup(avoidability.street_category_scores(signals)), avoidability.crime_pressure_scores(fact),
         avoidability.transit_rollup(clean_alerts), avoidability.latest_day(signals, "signal_date"),
     ))
-    write_risk_features(fact, boroughs, os.path.join(root, "crime_risk_features"))
-    written.append("crime_risk_features")
-    rows = sinks.read_table(spark, os.path.join(root, "crime_risk_features"))
-    trained = session.new_run_dir(spark, "risk_model")
-    write_risk_model(rows, trained, now)
-    put("latest_risk_predictions", models.predict_latest_risk(models.load_model(os.path.join(trained, "model")), rows))
+    write_risk_features(fact, boroughs, os.path.join(root, T.RISK_FEATURES))
+    written.append(T.RISK_FEATURES)
+    rows = sinks.read_table(spark, os.path.join(root, T.RISK_FEATURES))
+    write_risk_model(rows, os.path.join(root, T.RISK_MODEL), now)
+    put("latest_risk_predictions", models.predict_latest_risk(models.load_model(os.path.join(root, T.RISK_MODEL, "model")), rows))
     resolved = features.resolution_features(complaint_fact)
     model = models.train_resolution_model(features.resolution_split(resolved, today))
     models.save_model(model, os.path.join(session.new_run_dir(spark, "resolution_model"), "model"))
@@ -870,39 +877,57 @@ def refresh_marts(spark: SparkSession, sources: str, root: str, requests: DataFr
     return written
 
 
+def publish(spark: SparkSession, sf_dir: str, root: str, today: dt.date = TODAY, now: dt.datetime = NOW) -> list[str]:
+    """Land the three daily sources whole under ``root`` and build everything on them; returns the names of the tables."""
+    session.prepare(spark)
+    raw = {
+        T.RAW_REQUESTS: (T.bronze_requests(spark, sf_dir), "created_date"),
+        "bronze_police_complaints": (T.bronze_crime(spark, sf_dir), "cmplnt_fr_dt"),
+        "bronze_transit_alerts": (T.alerts_bronze(spark, sf_dir), "snapshot_ts"),
+    }
+    stored = []
+    for name, (rows, time) in raw.items():
+        sinks.replace_partitioned(rows.withColumn("day", F.to_date(time)), os.path.join(root, name), "day")
+        stored.append(sinks.read_table(spark, os.path.join(root, name)))
+    requests, reports, alerts = stored
+    facts.build(facts.COMPLAINTS, requests, root)
+    facts.build(facts.CRIMES, reports, root)
+    return [*raw, T.CRIME_FACT, T.COMPLAINT_FACT, *refresh_marts(spark, sf_dir, root, requests.drop("day"), alerts.drop("day"), today, now)]
+
+
 def daily_refresh(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, now: dt.datetime = NOW) -> DataFrame:
     """A first load, end to end: land the three daily sources whole and build everything on them.
 
     Returns one row per written table with its row count.  Later days are
     cheaper with ``incremental_refresh``.
     """
-    session.prepare(spark)
     root = session.new_run_dir(spark, "daily_refresh")
-    bronze = {
-        "bronze_service_requests": (T.bronze_requests(spark, sf_dir).withColumn("created_day", F.to_date("created_date")), "created_day"),
-        "bronze_police_complaints": (T.bronze_crime(spark, sf_dir).withColumn("occurrence_day", F.to_date("cmplnt_fr_dt")), "occurrence_day"),
-        "bronze_transit_alerts": (T.alerts_bronze(spark, sf_dir).withColumn("snapshot_day", F.to_date("snapshot_ts")), "snapshot_day"),
-    }
-    for name, (rows, day) in bronze.items():
-        sinks.write_partitioned(rows, os.path.join(root, name), day)
-    stored = [sinks.read_table(spark, os.path.join(root, name)).drop(day) for name, (_, day) in bronze.items()]
-    names = [*bronze, *refresh_marts(spark, sf_dir, root, *stored, today, now)]
-    counts = [(name, sinks.read_table(spark, os.path.join(root, name)).count()) for name in names]
+    counts = [(name, sinks.read_table(spark, os.path.join(root, name)).count()) for name in publish(spark, sf_dir, root, today, now)]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def incremental_refresh(spark: SparkSession, sf_dir: str, first: dt.date | None = None, last: dt.date | None = None,
-                        lookback_days: int = 7, root: str | None = None) -> DataFrame:
-    """Daily runs from ``first`` to ``last`` over lasting tables.
+def borough_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The borough figures that the dashboard serves, one row per report and borough, from the tables in ``root`` alone."""
+    served = {
+        "complaints": (complaints_by_borough(spark, root), "complaint_count"),
+        "crimes": (crime_by_borough(spark, root), "crime_count"),
+        "street": (street_rollup(spark, root), "street_signal_score"),
+        "transit": (transit_rollup(spark, root), "transit_chaos_score"),
+        "avoidability": (_avoidability(spark, root, NOW), "raw_avoidability"),
+    }
+    rows = [df.select(F.lit(name).alias("report"), "borough", F.col(value).cast("bigint").alias("value")) for name, (df, value) in served.items()]
+    return reduce(DataFrame.union, rows)
 
-    The tables start with what was fetched before ``first``.  Each run sees what
-    was fetched up to the end of its day and reloads seven created days of 311
-    requests, the day before of police complaints and its own day of transit
-    alerts; other days keep their rows.  After the last run, everything built on
-    the tables is refreshed.  By default the two latest alert days are run.
 
-    Returns rows per table and stored day, with the run that replaced the day.
-    """
+def published_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish all tables, then answer the borough reports from them, without the raw ones."""
+    root = session.new_run_dir(spark, "published")
+    publish(spark, sf_dir, root)
+    return borough_reports(spark, root)
+
+
+def _run_days(spark: SparkSession, sf_dir: str, first: dt.date | None, last: dt.date | None, lookback_days: int, root: str) -> tuple[dt.date, list[DataFrame]]:
+    """Daily runs from ``first`` to ``last`` over the lasting tables in ``root``; returns the last day and what each run changed in the facts."""
     session.prepare(spark)
     requests, reports, feeds_ = (T.raw(spark, sf_dir, name) for name in ("service_requests", "police_complaints", "alert_feeds"))
     if last is None:
@@ -910,7 +935,6 @@ def incremental_refresh(spark: SparkSession, sf_dir: str, first: dt.date | None
     first = first or last - dt.timedelta(days=1)
     if first > last:
         raise ValueError("first must not be after last")
-    root = root or session.new_run_dir(spark, "incremental")
     paths = {name: os.path.join(root, f"bronze_{name}") for name in ("service_requests", "police_complaints", "transit_alerts")}
     kept, day = ("fetched_at",), dt.timedelta(days=1)
 
@@ -928,17 +952,59 @@ def incremental_refresh(spark: SparkSession, sf_dir: str, first: dt.date | None
         }
         for name, (rows, time) in starts.items():
             sinks.write_partitioned(stamped(rows, time, None).where(F.col("day") < F.lit(first)), paths[name], "day")
-    run = first
+    for fact, name in ((facts.COMPLAINTS, "service_requests"), (facts.CRIMES, "police_complaints")):
+        if sinks.stored_table(spark, fact.path(root)) is None:
+            facts.build(fact, sinks.read_table(spark, paths[name]).drop("last_run"), root)
+
+    def reload(fact: facts.Fact, name: str, start: dt.date, run: dt.date, replace) -> DataFrame:
+        """Replace the days from ``start`` up to the run's own day, and let the fact follow."""
+        days = (F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(run))
+        before = facts.state(fact, sinks.read_table(spark, paths[name]).where(days))
+        replace()
+        changes = facts.follow(fact, sinks.read_table(spark, paths[name]), days, before, root)
+        return changes.select(F.lit(run).alias("run_date"), F.lit(fact.name).alias("table_name"), "*")
+
+    changes, run = [], first
     while run <= last:
-        seen = run + day
-        batch = conform.service_request_window(known(requests, seen), run - lookback_days * day, run, keep=kept)
-        sinks.replace_days(stamped(batch, "created_date", run), paths["service_requests"], "day")
-        batch = conform.police_complaint_window(known(reports, seen), "ytd", run - day, run, keep=kept)
-        sinks.replace_range(spark, stamped(batch, "cmplnt_fr_dt", run), paths["police_complaints"], "day", run - day, run)
+        seen, start = run + day, run - lookback_days * day
+        batch = stamped(conform.service_request_window(known(requests, seen), start, run, keep=kept), "created_date", run)
+        changes.append(reload(facts.COMPLAINTS, "service_requests", start, run, lambda: sinks.replace_days(batch, paths["service_requests"], "day")))
+        batch = stamped(conform.police_complaint_window(known(reports, seen), "ytd", run - day, run, keep=kept), "cmplnt_fr_dt", run)
+        changes.append(reload(facts.CRIMES, "police_complaints", run - day, run, lambda: sinks.replace_range(spark, batch, paths["police_complaints"], "day", run - day, run)))
         own = known(feeds_, seen, "snapshot_ts").where(F.to_date("snapshot_ts") == F.lit(run))
         sinks.replace_days(stamped(feeds.flatten_alerts(own), "snapshot_ts", run), paths["transit_alerts"], "day", days=own.select(F.to_date("snapshot_ts")))
         run = seen
-    stored = {name: sinks.read_table(spark, path) for name, path in paths.items()}
-    refresh_marts(spark, sf_dir, root, *(t.drop("day", "last_run") for t in stored.values()), last, dt.datetime.combine(last + day, dt.time()))
+    return last, changes
+
+
+def incremental_refresh(spark: SparkSession, sf_dir: str, first: dt.date | None = None, last: dt.date | None = None,
+                        lookback_days: int = 7, root: str | None = None) -> DataFrame:
+    """Daily runs from ``first`` to ``last`` over lasting tables.
+
+    The tables start with what was fetched before ``first``.  Each run sees what
+    was fetched up to the end of its day and reloads seven created days of 311
+    requests, the day before of police complaints and its own day of transit
+    alerts; other days keep their rows.  The two facts follow each run, and days
+    of theirs on which nothing changes keep their files.  After the last run,
+    everything built on them is refreshed.  By default the two latest alert days
+    are run.
+
+    Returns rows per table and stored day, with the run that replaced the day.
+    """
+    root = root or session.new_run_dir(spark, "incremental")
+    last, _ = _run_days(spark, sf_dir, first, last, lookback_days, root)
+    stored = {name: sinks.read_table(spark, os.path.join(root, f"bronze_{name}")) for name in ("service_requests", "police_complaints", "transit_alerts")}
+    now = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+    refresh_marts(spark, sf_dir, root, *(stored[name].drop("day", "last_run") for name in ("service_requests", "transit_alerts")), last, now)
     days = [t.groupBy("day").agg(F.count("*").alias("row_count"), F.max("last_run").alias("last_run")).select(F.lit(name).alias("table_name"), "*") for name, t in stored.items()]
-    return days[0].union(days[1]).union(days[2])
+    return reduce(DataFrame.union, days)
+
+
+def refresh_changes(spark: SparkSession, sf_dir: str, first: dt.date | None = None, last: dt.date | None = None,
+                    lookback_days: int = 7, root: str | None = None) -> DataFrame:
+    """What each daily run of ``incremental_refresh`` changes in the complaint and crime facts.
+
+    One row per run, fact and day with a change: keys that came to the day, left
+    it, or stayed with other values, and the rows that the day has afterwards.
+    """
+    return reduce(DataFrame.union, _run_days(spark, sf_dir, first, last, lookback_days, root or session.new_run_dir(spark, "incremental"))[1])

@@ -30,6 +30,10 @@ COMPLAINT_FACT = "complaints"
 STREET_SIGNALS = "street_signals"
 TRANSIT_ALERTS = "clean_transit_alerts"
 NTA = "nta_demographics"
+RAW_REQUESTS = "bronze_service_requests"
+SCORES = "avoidability_scores"
+RISK_FEATURES = "crime_risk_features"
+RISK_MODEL = "crime_risk_model"
 
 
 def input_version(spark: SparkSession, folder: str, *names: str) -> int:
@@ -51,8 +55,9 @@ def raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def bronze_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every fetched 311 record, typed, with its fetch time."""
-    session.prepare(spark)
-    return conform.conform_service_requests(raw(spark, folder, "service_requests"), keep=("fetched_at",))
+    return _stored_or(
+        spark, folder, RAW_REQUESTS, lambda: conform.conform_service_requests(raw(spark, folder, "service_requests"), keep=("fetched_at",))
+    )
 
 
 def bronze_crime(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +65,15 @@ def bronze_crime(spark: SparkSession, folder: str) -> DataFrame:
     return conform.conform_police_complaints(raw(spark, folder, "police_complaints"), keep=("fetched_at",))
 
 
-def _stored_or(spark: SparkSession, folder: str, name: str, derive) -> DataFrame:
+def stored(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """A table that a refresh left in ``folder``, if there is one."""
     session.prepare(spark)
-    stored = sinks.stored_table(spark, os.path.join(folder, name))
-    return derive() if stored is None else stored
+    return sinks.stored_table(spark, os.path.join(folder, name))
+
+
+def _stored_or(spark: SparkSession, folder: str, name: str, derive) -> DataFrame:
+    found = stored(spark, folder, name)
+    return derive() if found is None else found
 
 
 def crime_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +92,22 @@ def street_signals(spark: SparkSession, folder: str, now: dt.datetime) -> DataFr
     return _stored_or(spark, folder, STREET_SIGNALS, lambda: silver.street_signals(bronze_requests(spark, folder), now))
 
 
+def signal_days(spark: SparkSession, folder: str, now: dt.datetime) -> DataFrame:
+    """Rows whose latest ``signal_date`` is that of the street signals.
+
+    Each request keeps its newest created version, so without a stored table
+    the versions tell the day, and no shuffle is needed to find it.
+    """
+    return _stored_or(spark, folder, STREET_SIGNALS, lambda: silver.street_signal_versions(bronze_requests(spark, folder), now))
+
+
+def alert_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose latest ``snapshot_date`` is that of the cleaned alerts: without a stored table, those before deduplication."""
+    return _stored_or(
+        spark, folder, TRANSIT_ALERTS, lambda: silver.transit_alert_rows(alerts_bronze(spark, folder), spark).where(F.col("alert_id").isNotNull())
+    )
+
+
 def alerts_bronze(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     return feeds.flatten_alerts(raw(spark, folder, "alert_feeds"))

@@ -11,11 +11,15 @@ from pyspark.sql import SparkSession
 # Settings every job relies on.  Source timestamps are zone-less UTC values, so
 # the session zone is pinned to UTC and timestamps are never shifted.  Rows go
 # to Python in batches of a few megabytes, so long texts need little memory.
+# Tables have a folder for each day: even a small one is written by several
+# tasks, and a task lists many folders.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }

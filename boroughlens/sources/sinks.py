@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boroughlens import session
+
 
 def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None if nothing was ever stored there.
@@ -71,6 +73,28 @@ def replace_days(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str,
         _empty_days(stored.select(day_col).distinct().join(gone, day_col, "left_semi"), df, path, day_col)
 
 
+def land(df: DataFrame, label: str) -> DataFrame:
+    """Store intermediate rows in the shared folder and return them from there: the plan starts anew."""
+    path = session.new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rewrite_days(df: DataFrame, path: str, day_col: str, days: list, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the listed day partitions by ``df``, which may be made from their present rows; a day without rows is emptied.
+
+    Returns the new rows, from where they were stored before the table was touched.
+    """
+    rows = land(df, "rewritten_days")
+    write_partitioned(rows, path, day_col, cluster_by)
+    present = {r[0] for r in rows.select(day_col).distinct().collect()}
+    for day in days:
+        if day not in present:
+            label = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+            rows.limit(0).drop(day_col).write.mode("overwrite").parquet(f"{path}/{day_col}={label}")
+    return rows
+
+
 def replace_partitioned(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str, ...] = ()) -> None:
     """Replace a whole day-partitioned table; days that ``df`` lacks go."""
     (

@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boroughlens import session
 from boroughlens.functions import exprs as X
 from boroughlens.operators import silver
-from boroughlens.sources import conform, sinks
+from boroughlens.sources import conform, key_days, sinks
 
 RAW_REQUEST_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name, _ in conform.SERVICE_REQUEST_COLUMNS]
@@ -45,8 +44,6 @@ def read_request_stream(spark: SparkSession, landing: str, max_files_per_trigger
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict) -> None:
-    # The upserts cut lineage with checkpoint(); make sure the shared folder is set.
-    session.storage_root(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**trigger)
     query = writer.start()
@@ -101,38 +98,28 @@ def _upsert_by_key(spark: SparkSession, batch_rows: DataFrame, path: str, key: s
     """Merge ``batch_rows`` into the day-partitioned table at ``path``.
 
     For every key in the batch the newest version (under ``order``) of the
-    stored row and the new rows wins.  Days touched by those keys, old or
-    new, are rewritten whole; other days are neither read in full nor
-    rewritten.  The stored days of the batch's keys come from a two-column
-    scan (key, day); full rows are read only from the touched day partitions.
+    stored row and the new rows wins.  The index beside the table names the
+    days on which the batch's keys lie; only those days are read and rewritten.
     """
+    index = f"{path.rstrip('/')}_key_days"
     current = sinks.stored_table(spark, path)
     if current is None:
         winners = X.latest_per_key(batch_rows, [key], order)
+        key_days.remember(winners.select(key, day_col), index)
         sinks.write_partitioned(winners, path, day_col)
         return
     current = current.select(*batch_rows.columns)
+    if sinks.stored_table(spark, index) is None:
+        key_days.remember(current.select(key, day_col), index)
+    key_days.remember(batch_rows.select(key, day_col), index)
     keys = batch_rows.select(key).distinct()
-    stored_days = current.select(key, day_col).join(keys, key, "left_semi").select(day_col)
-    # The days one micro-batch touches: a short list.
-    touched_days = [r[0] for r in stored_days.unionByName(batch_rows.select(day_col)).distinct().collect()]
-    known = [d for d in touched_days if d is not None]
-    in_touched = F.col(day_col).isin(known) if known else F.lit(False)
-    if None in touched_days:
-        in_touched = in_touched | F.col(day_col).isNull()
-    touched = current.where(in_touched)
-    stored = touched.join(keys, key, "left_semi")
-    winners = X.latest_per_key(stored.unionByName(batch_rows), [key], order)
-    merged = touched.join(keys, key, "left_anti").unionByName(winners)
-    # Cut the lineage from the table being rewritten before overwriting it.
-    merged = merged.checkpoint(eager=True)
-    sinks.write_partitioned(merged, path, day_col)
-    present = {r[0] for r in merged.select(day_col).distinct().collect()}
-    empty = merged.limit(0).drop(day_col)
-    for day in touched_days:
-        if day not in present:
-            label = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-            empty.write.mode("overwrite").parquet(f"{path}/{day_col}={label}")
+    held = current.where(key_days.on_days(day_col, key_days.days(keys, index))).join(keys, key, "left_semi")
+    winners = sinks.land(X.latest_per_key(held.unionByName(batch_rows), [key], order), "newest_versions")
+    # The days that one micro-batch touches: a short list.
+    touched = [r[0] for r in held.select(day_col).union(winners.select(day_col)).distinct().collect()]
+    if touched:
+        others = current.where(key_days.on_days(day_col, touched)).join(keys, key, "left_anti")
+        sinks.rewrite_days(others.unionByName(winners), path, day_col, touched)
 
 
 STREAM_FACT_COLUMNS = [

@@ -11,7 +11,7 @@ import duckdb
 
 RAW_TABLES = [
     "service_requests", "police_complaints", "alert_feeds", "acs_responses", "tract_crosswalk", "news_feeds",
-    "risk_scenarios", "part",
+    "risk_scenarios", "part", "pages", "documents",
 ]
 
 
