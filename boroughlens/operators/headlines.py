@@ -74,7 +74,7 @@ def dedupe_headlines(kept: DataFrame, docs: DataFrame) -> DataFrame:
         ["title_key"],
         [(F.col("feed") != "primary"), F.col("fetched_at").asc_nulls_last(), F.col("doc_id"), F.col("position")],
     )
-    return first.select("title_key", "title", "url", "published_at", "borough", "doc_id", "position")
+    return first.select("title_key", "title", "url", "published_at", "borough", "source", "doc_id", "position")
 
 
 def latest_secondary_fetch(docs: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ are filled with means learned from training rows only.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +107,30 @@ def predict_latest_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
+def risk_prediction_intervals(model: PipelineModel, features: DataFrame, level: float = 0.9) -> DataFrame:
+    """How far the forest's trees agree on each borough and hour of the latest feature date.
+
+    Every tree scores every row by itself.  ``lower_score`` and ``upper_score``
+    hold the middle ``level`` of the trees' predictions, interpolated between
+    neighbouring ones.
+    """
+    if not 0 <= level <= 1:
+        raise ValueError("level must lie between 0 and 1")
+    rows = score_risk(model, features.where(F.col("feature_date") == features.agg(F.max("feature_date")).scalar()))
+    forest = next(s for s in model.stages if isinstance(s, RandomForestRegressionModel))
+    names = [f"_tree_{i}" for i in range(forest.getNumTrees)]
+    for name, tree in zip(names, forest.trees):
+        rows = tree.setFeaturesCol(forest.getFeaturesCol()).setPredictionCol(name).transform(rows)
+    trees = rows.select("feature_date", "borough", "hour", "prediction", F.explode(F.array(*names)).alias("tree"))
+    bounds = [F.percentile("tree", F.lit(share)) for share in ((1 - level) / 2, (1 + level) / 2)]
+    return trees.groupBy("feature_date", "borough", "hour").agg(
+        F.greatest(F.min("tree"), F.least(F.max("tree"), F.first("prediction"))).alias("predicted_crime_pressure_score"),
+        F.count("tree").alias("tree_count"), F.stddev_pop("tree").alias("tree_stddev"),
+        bounds[0].alias("lower_score"), bounds[1].alias("upper_score"),
+        F.min("tree").alias("min_score"), F.max("tree").alias("max_score"),
+    )
+
+
 def _forest_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """Internal nodes of the saved forest: one row per split with its gain and cover."""
     # The saved pipeline keeps each stage under "<position>_<uid>"; match the
@@ -197,6 +223,37 @@ def resolution_model_report(model: PipelineModel, split: DataFrame) -> DataFrame
     )
 
 
+def resolution_backtest(features: DataFrame, folds: int = 5, days: int = 60) -> DataFrame:
+    """How well resolution times could have been predicted in the past.
+
+    Each of the ``folds`` windows of ``days`` days, back from the latest row, is
+    predicted by a model that has seen earlier rows only.  One row per window:
+    the rows before and in it, and the root mean squared error of the model and
+    of always expecting the mean; both are NULL if there are no rows to learn
+    from or to predict.
+    """
+    rows = features.persist()
+    found = []
+    try:
+        last = rows.agg(F.max("complaint_created_date")).first()[0]
+        for fold in range(folds if last else 0):
+            end = last - dt.timedelta(days=days * fold)
+            start = end - dt.timedelta(days=days - 1)
+            created = F.col("complaint_created_date")
+            past, window = rows.where(created < F.lit(start)), rows.where(created.between(start, end))
+            known = past.agg(F.count(F.lit(1)).alias("n"), F.avg("resolution_hours").alias("mean")).first()
+            size, errors = window.count(), (None, None)
+            if known["n"] and size:
+                scored = score_resolution(train_resolution_model(past.withColumn("is_eval", F.lit(False))), window)
+                rmse = lambda guess: F.sqrt(F.avg(F.pow(guess - F.col("resolution_hours"), 2)))
+                errors = tuple(scored.agg(rmse(F.col("prediction")), rmse(F.lit(known["mean"]))).first())
+            found.append((start, end, known["n"], size, *errors))
+    finally:
+        rows.unpersist()
+    schema = "window_start date, window_end date, train_rows bigint, eval_rows bigint, eval_rmse double, baseline_rmse double"
+    return features.sparkSession.createDataFrame(found, schema)
+
+
 def predict_resolution(model: PipelineModel, features: DataFrame) -> DataFrame:
     scored = score_resolution(model, features)
     return scored.select(

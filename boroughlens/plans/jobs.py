@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from boroughlens import session
 from boroughlens.functions import exprs as X
 from boroughlens.operators import (
-    avoidability, complaints, crime, demographics, features, headlines, history, models, quality, scenarios, silver,
+    avoidability, complaints, crime, demographics, features, headlines, history, models, nearby, quality, scenarios, silver,
 )
 from boroughlens.plans import facts
 from boroughlens.plans import tables as T
-from boroughlens.sources import conform, feeds, sinks
+from boroughlens.sources import batches, conform, feeds, sinks
 
 from boroughlens.params import COMPARE_BOROUGHS, INGEST_END, INGEST_START, NOW, TODAY, TREND_BOROUGH, WINDOW_END, WINDOW_START
 
@@ -121,6 +121,11 @@ def restate_days(raw: DataFrame, path: str, start: dt.date, end: dt.date, today:
     sinks.replace_days(batch, path, "created_day")
 
 
+def load_fetched_batches(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Backfill a raw 311 table with every fetched batch, each exactly once, and report what each one brought."""
+    return batches.report(batches.load(T.raw(spark, sf_dir, "service_requests"), root or session.new_run_dir(spark, "batches")))
+
+
 def convert_property_csv(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
     """Property-lot CSV to Parquet with lower-cased column names; returns the row count."""
     df = spark.read.option("header", True).option("inferSchema", True).csv(csv_path)
@@ -511,6 +516,11 @@ def area_advice(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> Dat
     return avoidability.area_advice(_avoidability(spark, sf_dir, now))
 
 
+def crime_near_signals(spark: SparkSession, sf_dir: str, radius_m: float = 250, days: int = 30, now: dt.datetime = NOW) -> DataFrame:
+    """Crimes close to each located street signal in the weeks after it was reported."""
+    return nearby.crime_near_signals(T.street_signals(spark, sf_dir, now), T.crime_fact(spark, sf_dir), radius_m, days)
+
+
 # Features and models.
 
 
@@ -625,6 +635,12 @@ def predict_latest_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sinks.read_table(spark, path).select("feature_date", "borough", "hour", "recent_14d_incidents", "predicted_crime_pressure_score")
 
 
+def risk_prediction_intervals(spark: SparkSession, sf_dir: str, level: float = 0.9) -> DataFrame:
+    """Spread of the forest's trees for every borough and hour of the latest date."""
+    model = models.load_model(os.path.join(_risk_model(spark, sf_dir), "model"))
+    return models.risk_prediction_intervals(model, _feature_table(spark, sf_dir), level)
+
+
 def risk_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per model input: split count, total and mean gain and mean cover, from the saved forest."""
     return models.risk_feature_importance(spark, os.path.join(_risk_model(spark, sf_dir), "model"))
@@ -673,6 +689,11 @@ def predict_resolution(spark: SparkSession, sf_dir: str, today: dt.date = TODAY)
     return sinks.read_table(spark, path)
 
 
+def resolution_backtest(spark: SparkSession, sf_dir: str, folds: int = 5) -> DataFrame:
+    """Error of the resolution-time model over windows of 60 days, each predicted from earlier requests only."""
+    return models.resolution_backtest(resolution_features(spark, sf_dir), folds)
+
+
 def resolution_placeholder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Placeholder predictions equal to the actual resolution hours."""
     return features.resolution_placeholder(resolution_features(spark, sf_dir))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from boroughlens.operators import features, headlines, models
@@ -82,7 +83,7 @@ def test_dedupe_prefers_primary(spark):
     )
     extra = docs.where("doc_id = 3").withColumn("doc_id", F.lit(99).cast("bigint"))
     out = headlines.dedupe_headlines(kept, docs.unionByName(extra))
-    assert out.count() == 7 and out.where("doc_id = 99").count() == 0
+    assert out.count() == 7 and out.where("doc_id = 99 OR source IS NULL").count() == 0
 
 
 def test_risk_forest_beats_the_mean(spark):
@@ -110,3 +111,27 @@ def test_risk_forest_beats_the_mean(spark):
     assert report.eval_rmse is not None and report.eval_rmse < report.baseline_rmse
     preds = models.predict_latest_risk(model, feats)
     assert preds.count() == 48 and preds.where("predicted_crime_pressure_score IS NULL").count() == 0
+
+
+def test_backtest_never_looks_ahead(spark):
+    draw, first = random.Random(3), dt.date(2025, 1, 1)
+    columns = "unique_key string, complaint_created_date date, created_month bigint, created_day_of_week bigint, borough string, complaint_type string, agency string, resolution_hours bigint"
+
+    def row(i, day, hours=None):
+        kind = draw.choice("AB")
+        return (str(i), first + dt.timedelta(days=day), 1, 1, "BRONX", kind if day < 170 else kind + "new", None, hours or {"A": 10, "B": 90}[kind] + draw.randrange(5))
+
+    rows = [row(i, draw.randrange(200)) for i in range(1500)] + [row(-1, 199)]
+    got = models.resolution_backtest(spark.createDataFrame(rows, columns), folds=4, days=60).collect()
+    assert [(r.window_start - first).days for r in got] == [140, 80, 20, -40]
+    for r in got:
+        past = [x[7] for x in rows if x[1] < r.window_start]
+        window = [x[7] for x in rows if r.window_start <= x[1] <= r.window_end]
+        assert (r.train_rows, r.eval_rows) == (len(past), len(window))
+        if past:
+            mean = sum(past) / len(past)
+            assert r.baseline_rmse == pytest.approx((sum((x - mean) ** 2 for x in window) / len(window)) ** 0.5)
+    assert got[3].eval_rmse is None and got[1].eval_rmse < 5 < got[1].baseline_rmse
+    later = [(*x[:7], 1000) if x[1] >= got[1].window_start + dt.timedelta(days=60) else x for x in rows]
+    assert models.resolution_backtest(spark.createDataFrame(later, columns), folds=4, days=60).collect()[1:] == got[1:]
+    assert models.resolution_backtest(spark.createDataFrame([], columns)).count() == 0
