@@ -52,6 +52,12 @@ class MergeList:
         self.suffix: str = model.get("end_of_word_suffix") or ""
         pairs = [m.split(" ", 1) if isinstance(m, str) else m for m in model["merges"]]
         self.rank = {(self.vocab[a], self.vocab[b]): i for i, (a, b) in enumerate(pairs)}
+        #: The same ranks by one number for each pair, which is faster to look up.
+        self.width = max(self.vocab.values()) + 1
+        self.packed = {a * self.width + b: i for (a, b), i in self.rank.items()}
+        #: Ids of single symbols inside a word and at its end, apart from the large vocabulary.
+        self.inside = {c: i for c, i in self.vocab.items() if len(c) == 1}
+        self.final = {c: self.vocab[c + self.suffix] for c in self.inside if c + self.suffix in self.vocab}
         self.made = [self.vocab[a + b] for a, b in pairs]
         self.length: dict[int, int] = {}
         self.lookahead = self._lookahead()
@@ -84,22 +90,22 @@ class MergeList:
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply the merges, lowest rank and leftmost first, until none fits."""
-        ids, rank, none = ids.copy(), self.rank.get, len(self.made)
-        ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
+        ids, rank, width, none = ids.copy(), self.packed.get, self.width, len(self.made)
+        ranks = [rank(a * width + b, none) for a, b in zip(ids, ids[1:])]
         while ranks and (best := min(ranks)) < none:
             i = ranks.index(best)
             ids[i] = made = self.made[best]
             del ids[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank((ids[i - 1], made), none)
+                ranks[i - 1] = rank(ids[i - 1] * width + made, none)
             if i < len(ranks):
-                ranks[i] = rank((made, ids[i + 1]), none)
+                ranks[i] = rank(made * width + ids[i + 1], none)
         return ids
 
     def symbols(self, word: str) -> list[int]:
         """The vocabulary ids of a word's single symbols; the last carries the end mark."""
-        ids = list(map(self.vocab.__getitem__, word))
-        ids[-1] = self.vocab[word[-1] + self.suffix]
+        ids = list(map(self.inside.__getitem__, word))
+        ids[-1] = self.final[word[-1]]
         return ids
 
     def encode(self, word: str) -> list[int]:
@@ -159,6 +165,7 @@ class Encoder:
         #: Whether words at both sides of a space are encoded apart and the space leaves no trace.
         self.by_word = self._words("a  b") == self._words("a") + self._words("b") and not any(re.search(r"\s", t) for t in self.special)
         self.plain = self._plain_split(spec)
+        self.plain_ascii = self._ascii_split()
         self.word_ids = _Cache(self._word)
         self.piece_ids = _Cache(self._piece)
         self.byte_symbol = byte_symbols()
@@ -175,6 +182,11 @@ class Encoder:
             return regex.compile(steps[0]["pattern"]["Regex"].replace(r"\s", r"\t-\r \x85\xa0"))
         return None
 
+    def _ascii_split(self):
+        """The same pattern for lower-cased ASCII text, where few characters are letters or digits."""
+        pattern = self.plain and self.plain.pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")
+        return re.compile(pattern) if pattern and r"\p" not in pattern else self.plain
+
     def _word(self, word: str) -> bytes:
         """The ids of a word, taken from the pieces if it has stood alone as one."""
         known = self.plain and word.isascii() and self.piece_ids.get(word)
@@ -184,7 +196,7 @@ class Encoder:
         if self.at_special and "<" in piece and len(parts := self.at_special.split(piece)) > 1:
             return b"".join(self.special.get(part) or self._piece(part) for part in parts if part)
         if self.plain and piece.isascii() and piece.isprintable():
-            words = self.plain.findall(piece.lower())
+            words = self.plain_ascii.findall(piece.lower())
             if words == [piece]:  # remembered as a piece, so not once more as a word
                 return self.word_ids.get(piece) or self._word(piece)
             return b"".join(map(self.word_ids.__getitem__, words))
