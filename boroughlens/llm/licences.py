@@ -72,15 +72,13 @@ def _name(path: Column) -> Column:
 
 
 def _terms(rows: DataFrame) -> DataFrame:
-    """How often each term stands in each `key`'s `notice`."""
+    """How often each term stands in each row's `notice`: rows (key, term, count), counted inside the row, without a shuffle."""
     found = F.regexp_extract_all(F.lower("notice"), F.lit(r"([\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*)"), F.lit(1))
-    return rows.select("key", F.explode(found).alias("term")).groupBy("key", "term").count()
-
-
-def _vectors(terms: DataFrame, rarity: DataFrame, unseen: float) -> tuple[DataFrame, DataFrame]:
-    """TF-IDF weights (key, term, weight) and lengths (key, norm)."""
-    weighed = terms.join(rarity, "term", "left").select("key", "term", ((1 + F.log("count")) * F.coalesce("rarity", F.lit(unseen))).alias("weight"))
-    return weighed, weighed.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    ordered = rows.select("key", F.array_sort(found).alias("terms")).where(F.size("terms") > 0)
+    last = F.filter(F.sequence(F.lit(0), F.size("terms") - 1), lambda i: ~F.get("terms", i).eqNullSafe(F.get("terms", i + 1)))
+    ends = ordered.select("key", "terms", last.alias("ends"))
+    counts = F.transform("ends", lambda end, n: F.struct(F.get("terms", end).alias("term"), (end - F.coalesce(F.get("ends", n - 1), F.lit(-1))).alias("count")))
+    return ends.select("key", F.inline(counts))
 
 
 def own_licences(files: DataFrame, path: str = "path", text: str = "text", templates: Iterable[tuple[str, str]] = TEMPLATES, least: float = 0.5) -> DataFrame:
@@ -98,10 +96,17 @@ def own_licences(files: DataFrame, path: str = "path", text: str = "text", templ
     known_terms = land(_terms(listed(files.sparkSession, ((i, notice) for i, (_, notice) in enumerate(templates)), "key", "notice")), "licence_terms")
     rarity = known_terms.groupBy("term").agg((F.log((1 + len(templates)) / (1 + F.count("*"))) + 1).alias("rarity"))
     unseen = F.log(F.lit(1.0 + len(templates))) + 1
-    theirs, their_norms = _vectors(known_terms, rarity, unseen)
-    ours, our_norms = _vectors(land(_terms(notices), "notice_terms"), rarity, unseen)
+    size = lambda count: 1 + F.log(count)
+    theirs = known_terms.join(rarity, "term").select("key", "term", (size("count") * F.col("rarity")).alias("weight"))
+    their_norms = theirs.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    # The templates' terms are few.  All others only add to a notice's length, so one number for each notice stands for them.
+    rare = F.col("rarity").isNull()
+    terms = _terms(notices).join(F.broadcast(rarity), "term", "left").select("key", F.when(~rare, F.col("term")).alias("term"), "rarity", "count", F.when(rare, F.pow(size("count") * unseen, 2)).alias("other"))
+    terms = land(terms.groupBy("key", "term", "rarity").agg(F.sum("count").alias("count"), F.sum("other").alias("other")), "notice_terms")
+    ours = terms.select("key", "term", (size("count") * F.col("rarity")).alias("weight"), "other")
+    our_norms = ours.groupBy("key").agg(F.sqrt(F.sum(F.coalesce("other", F.col("weight") * F.col("weight")))).alias("norm"))
     alike = (
-        ours.join(theirs.select(F.col("key").alias("template"), "term", F.col("weight").alias("other")), "term")
+        ours.drop("other").join(theirs.select(F.col("key").alias("template"), "term", F.col("weight").alias("other")), "term")
         .groupBy("key", "template").agg(F.sum(F.col("weight") * F.col("other")).alias("dot"))
         .join(our_norms, "key")
         .join(their_norms.select(F.col("key").alias("template"), F.col("norm").alias("other")), "template")
