@@ -54,7 +54,7 @@ class Model(NamedTuple):
 
     def predict(self, text: str) -> tuple[str, float, bool]:
         """Language, cosine to its nearest centroid, and whether that is too low."""
-        if not has_letter(text):
+        if not self.languages or not has_letter(text):
             return "und", 0.0, True
         cosines = self.centroids @ self.vector(trigrams(text))
         best = int(cosines.argmax())
@@ -81,7 +81,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample:
     `sample` distinct texts of each language, those with the lowest hashes, or
     from all if there are fewer.  So every language has centroids, however often
     its texts repeat, and the driver receives at most `sample` vectors of `SLOTS`
-    numbers for each.
+    numbers for each.  Without any labelled text no language is known.
     """
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(text).alias("text"), F.col(language).alias("lang"))
 
@@ -94,7 +94,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample:
 
     total = rows.count()
     if not total:
-        raise ValueError("there are no labelled texts to learn from")
+        return Model(np.ones(SLOTS), np.empty((0, SLOTS)), [], np.empty(0))
     found = np.zeros(SLOTS)
     for r in map_texts(rows, "text", [], "slot int, texts long", seen).groupBy("slot").sum("texts").collect():
         found[r[0]] = r[1]
@@ -124,7 +124,9 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample:
 def identify(docs: DataFrame, model: Model, carry: tuple = ("doc_id",), text: str = "text") -> DataFrame:
     """One row per document: the columns `carry`, lang_pred, score (cosine, 0 to 1) and rejected.
 
-    Texts that are null or have no letter get ``und``, score 0, and are rejected.
+    Texts that are null or have no letter get ``und``, score 0, and are rejected;
+    so do all texts if the model knows no language.  Every other text gets the
+    language of its nearest centroid, however far that is.
     """
 
     def make():

@@ -16,14 +16,17 @@ from boroughlens.llm.batches import map_texts
 
 #: Bytes from which a band holds, and the lowest and highest ratio of raw to compressed size in it.
 #: Base64 of random data in lines reaches 1.14 at 384 bytes, 1.21 at 640, 1.26 at 1024, 1.31 at 4096 and 1.33 at
-#: most; the lowest ratios lie just above that.
+#: most; the lowest ratios lie just above that.  They hold where most bytes are ASCII, as all of encoded data is.  Short
+#: prose in scripts with several bytes for each letter compresses less, but still better than noise.
 BANDS = (
     (0, 0.0, 3.5), (256, 1.16, 3.5), (384, 1.23, 3.5), (640, 1.27, 3.5), (1024, 1.34, 4.5),
     (4096, 1.4, 6.0), (16384, 1.4, 8.0), (131072, 1.4, 12.0),
 )
+NOISE = 1.02
 CHUNK_BYTES = 8192
 #: A text is rejected if more than this share of its chunks is outside the limits.
 BAD_CHUNKS = 0.25
+ASCII = bytes(range(128))
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 WINDOW = 5
@@ -53,9 +56,11 @@ def repeated_words(words: list, window: int = WINDOW) -> int:
     return int(covered.sum())
 
 
-def _outside(size: int, packed: int) -> bool:
-    _, low, high = next(b for b in reversed(BANDS) if size >= b[0])
-    return not low <= size / packed <= high
+def _outside(data: bytes, packed: int) -> bool:
+    _, low, high = next(b for b in reversed(BANDS) if len(data) >= b[0])
+    if low and 2 * len(data.translate(None, ASCII)) > len(data):
+        low = NOISE
+    return not low <= len(data) / packed <= high
 
 
 def compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
@@ -66,8 +71,8 @@ def compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[floa
     bad = 0.0
     if len(text) > CHUNK_BYTES:
         chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES // 2, CHUNK_BYTES)]
-        bad = sum(_outside(len(c), len(compressor.compress(c))) for c in chunks) / len(chunks)
-    return len(text) / packed, bad, not _outside(len(text), packed) and bad <= BAD_CHUNKS
+        bad = sum(_outside(c, len(compressor.compress(c))) for c in chunks) / len(chunks)
+    return len(text) / packed, bad, not _outside(text, packed) and bad <= BAD_CHUNKS
 
 
 def _measure(text: str, compressor: zstandard.ZstdCompressor) -> tuple:

@@ -273,6 +273,24 @@ def test_languages(spark, docs, empty):
     assert language.identify(empty, learned).count() == 0
 
 
+def test_no_language_is_known_without_labels(spark, docs, empty):
+    for unlabelled in (empty, docs.where("text IS NULL"), docs):
+        model = language.fit(unlabelled.withColumn("lang", F.lit(None).cast("string")))
+        assert {(r.lang_pred, r.score) for r in language.identify(docs, model).collect()} == {("und", 0.0)}
+
+
+@pytest.mark.parametrize("prose", [
+    "图书馆平日九点开门， 周六十点开门。 读者最多可以借六本书， 期限三周， 如果没有其他人预约， 还可以续借。 地图、 报纸和旧的城市档案留在阅览室里， 工作人员会在半小时内取来。 请把包和湿雨伞放在楼梯旁的柜子里。 二楼有带台灯的安静书桌， 一台投币复印机， 还有两间可以电话预订的小房间。",
+    "図書館は平日は九時に、 土曜日は十時に開きます。 本は六冊まで三週間借りることができ、 ほかに希望者がいなければ延長もできます。 地図や新聞、 古い市の記録は閲覧室にあり、 係の者が三十分以内にお持ちします。 かばんや濡れた傘は階段のそばの棚に入れてください。 二階には静かな机と小さな部屋があります。",
+    "ห้องสมุดเปิดเก้าโมงในวันธรรมดา และสิบโมงในวันเสาร์ ผู้อ่านยืมหนังสือได้หกเล่ม เป็นเวลาสามสัปดาห์ หากไม่มีผู้อื่นจองไว้ ก็ยืมต่อได้ แผนที่ หนังสือพิมพ์ และเอกสารเก่าของเมือง อยู่ในห้องอ่าน เจ้าหน้าที่จะนำมาให้ภายในครึ่งชั่วโมง โปรดเก็บกระเป๋าและร่มเปียก ไว้ในตู้ข้างบันได",
+], ids=["Chinese", "Japanese", "Thai"])
+def test_compression_limits_keep_prose_in_other_scripts(prose):
+    packer = quality.zstandard.ZstdCompressor(level=3)
+    for size in range(90, len(prose) + 1, 10):
+        assert quality.compression(prose[:size].encode(), packer)[2], size
+    assert not quality.compression((prose * 20).encode(), packer)[2]
+
+
 def test_languages_whose_texts_repeat(spark):
     # Made-up languages with three distinct texts each, repeated many times.
     kinds = {"xa": "kamori", "xb": "theing", "xc": "sulvet", "xd": "bodnap"}
