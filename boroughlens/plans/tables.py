@@ -37,20 +37,23 @@ RISK_MODEL = "crime_risk_model"
 
 
 def input_version(spark: SparkSession, folder: str, *names: str) -> int:
-    """A number that changes when files of these raw tables come, go or change."""
+    """A number that changes when files of these raw tables come, go or change.  Files are listed, not opened."""
     total = 0
     for name in names:
-        files = raw(spark, folder, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        total = total * 31 + (files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0] or 0)
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_raw_path(folder, name))
+        state = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+        total = total * 31 + (files.agg(F.sum(state)).first()[0] or 0)
     return int(total)
 
 
+def _raw_path(folder: str, name: str) -> str:
+    path = os.path.join(folder, f"{name}.parquet")
+    return path if os.path.exists(path) or "://" in folder else os.path.join(folder, name)
+
+
 def raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     session.prepare(spark)
-    path = os.path.join(folder, f"{name}.parquet")
-    if not os.path.exists(path) and "://" not in folder:
-        path = os.path.join(folder, name)
-    return spark.read.parquet(path)
+    return spark.read.parquet(_raw_path(folder, name))
 
 
 def bronze_requests(spark: SparkSession, folder: str) -> DataFrame:
