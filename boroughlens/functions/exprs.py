@@ -120,6 +120,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def row_total(rows: DataFrame) -> Column:
+    """Number of rows, or of the rows counted in ``event_count`` where the table holds stored counts."""
+    return F.coalesce(F.sum("event_count"), F.lit(0)) if "event_count" in rows.columns else F.count(F.lit(1))
+
+
 def totals_by(rows: DataFrame, **levels: list[str]) -> DataFrame:
     """Row counts ``n`` by several sets of columns, named in ``level``, from one pass over the rows.
 
@@ -128,7 +133,7 @@ def totals_by(rows: DataFrame, **levels: list[str]) -> DataFrame:
     """
     keys = list(dict.fromkeys(k for own in levels.values() for k in own))
     level = F.coalesce(*[F.when(F.grouping(own[0]) == 0, name) for name, own in levels.items()], F.lit("all"))
-    cells = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cell"))
+    cells = rows.groupBy(*keys).agg(row_total(rows).alias("_cell"))
     return cells.groupingSets([*levels.values(), []], *keys).agg(level.alias("level"), F.sum("_cell").alias("n"))
 
 

@@ -24,29 +24,38 @@ def crime_in_window(fact: DataFrame, start, end, borough: str | None = None) ->
     return rows.where(F.col("borough") == b) if b is not None else rows
 
 
-def _count(name: str = "crime_count") -> Column:
-    return F.count(F.lit(1)).alias(name)
+def _count(rows: DataFrame, name: str = "crime_count") -> Column:
+    return X.row_total(rows).alias(name)
+
+
+#: What the counting reports group by, besides the day.
+COUNTED_BY = ("borough", "law_category", "offense_description", "complaint_day_of_week", "complaint_hour")
+
+
+def day_counts(fact: DataFrame) -> DataFrame:
+    """Events per day and the columns that most reports group by; such reports give the same over these rows as over the fact."""
+    return fact.groupBy("complaint_date", *COUNTED_BY).agg(F.count(F.lit(1)).alias("event_count"))
 
 
 # All-time marts.
 
 
 def crime_by_borough_day(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("complaint_date", "borough", "law_category", "offense_description").agg(_count())
+    return fact.groupBy("complaint_date", "borough", "law_category", "offense_description").agg(_count(fact))
 
 
 def crime_by_hour(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("complaint_hour").isNotNull()).groupBy("complaint_hour", "borough", "law_category").agg(_count())
+    return fact.where(F.col("complaint_hour").isNotNull()).groupBy("complaint_hour", "borough", "law_category").agg(_count(fact))
 
 
 def offense_counts(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("offense_description", "law_category", "borough").agg(_count())
+    return fact.groupBy("offense_description", "law_category", "borough").agg(_count(fact))
 
 
 def borough_law_counts(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy("borough", "law_category")
-        .agg(_count("events"))
+        .agg(_count(fact, "events"))
         .orderBy(F.col("events").desc(), F.col("borough").asc_nulls_first(), F.col("law_category").asc_nulls_first())
     )
 
@@ -54,7 +63,7 @@ def borough_law_counts(fact: DataFrame) -> DataFrame:
 def top_offense_names(fact: DataFrame, n: int = 25) -> DataFrame:
     return (
         fact.groupBy("offense_description")
-        .agg(_count("events"))
+        .agg(_count(fact, "events"))
         .orderBy(F.col("events").desc(), F.col("offense_description").asc_nulls_first())
         .limit(n)
     )
@@ -64,7 +73,7 @@ def top_offense_names(fact: DataFrame, n: int = 25) -> DataFrame:
 
 
 def crime_data_range(fact: DataFrame) -> DataFrame:
-    return fact.agg(F.min("complaint_date").alias("min_day"), F.max("complaint_date").alias("max_day"), _count("row_count"))
+    return fact.agg(F.min("complaint_date").alias("min_day"), F.max("complaint_date").alias("max_day"), _count(fact, "row_count"))
 
 
 def latest_window(fact: DataFrame, today: dt.date, days: int = 90) -> DataFrame:
@@ -79,18 +88,18 @@ def latest_window(fact: DataFrame, today: dt.date, days: int = 90) -> DataFrame:
 
 
 def crime_window_count(rows: DataFrame) -> DataFrame:
-    return rows.agg(_count("row_count"))
+    return rows.agg(_count(rows, "row_count"))
 
 
 def crime_by_borough(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("borough").agg(_count()).orderBy(F.col("crime_count").desc(), F.col("borough"))
+    return rows.groupBy("borough").agg(_count(rows)).orderBy(F.col("crime_count").desc(), F.col("borough"))
 
 
 def crime_by_law_category(rows: DataFrame) -> DataFrame:
     return (
         rows.where(F.col("law_category").isNotNull())
         .groupBy("law_category")
-        .agg(_count())
+        .agg(_count(rows))
         .orderBy(F.col("crime_count").desc(), F.col("law_category"))
     )
 
@@ -98,7 +107,7 @@ def crime_by_law_category(rows: DataFrame) -> DataFrame:
 def weekday_hour_density(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(F.col("complaint_day_of_week").alias("day_of_week"), F.col("complaint_hour").alias("hour"))
-        .agg(_count())
+        .agg(_count(rows))
         .orderBy("day_of_week", "hour")
     )
 
@@ -106,7 +115,7 @@ def weekday_hour_density(rows: DataFrame) -> DataFrame:
 def hourly_profile(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("complaint_hour", "law_category")
-        .agg(_count())
+        .agg(_count(rows))
         .orderBy(F.col("complaint_hour").asc_nulls_first(), F.col("law_category").asc_nulls_first())
     )
 
@@ -115,14 +124,14 @@ def daily_offense_ranks(rows: DataFrame) -> DataFrame:
     counts = (
         rows.where(F.col("offense_description").isNotNull())
         .groupBy(F.col("complaint_date").alias("day"), "offense_description")
-        .agg(_count())
+        .agg(_count(rows))
     )
     w = Window.partitionBy("day").orderBy(F.col("crime_count").desc(), F.col("offense_description"))
     return counts.withColumn("offense_rank", F.row_number().over(w).cast("bigint"))
 
 
 def daily_crime_trend(rows: DataFrame, top: int = 5) -> DataFrame:
-    totals = rows.groupBy(F.col("complaint_date").alias("day")).agg(_count())
+    totals = rows.groupBy(F.col("complaint_date").alias("day")).agg(_count(rows))
     ranked = daily_offense_ranks(rows).where(F.col("offense_rank") <= top)
     nested = ranked.groupBy("day").agg(
         F.array_sort(F.collect_list(F.struct("offense_rank", "offense_description", "crime_count"))).alias("_top")
@@ -149,7 +158,7 @@ def top_offenses(rows: DataFrame, n: int = 10) -> DataFrame:
         raise ValueError("n must be in 1..25")
     return (
         rows.groupBy(offense_label().alias("offense_description"), "law_category")
-        .agg(_count())
+        .agg(_count(rows))
         .orderBy(F.col("crime_count").desc(), F.col("offense_description"), F.col("law_category").asc_nulls_first())
         .limit(n)
     )
@@ -161,7 +170,7 @@ def crime_rate_per_100k(rows: DataFrame, boroughs: DataFrame) -> DataFrame:
     ``boroughs`` holds one row per borough name (a handful), so it is
     broadcast; the event side is aggregated before the join.
     """
-    counts = rows.groupBy("borough").agg(_count())
+    counts = rows.groupBy("borough").agg(_count(rows))
     joined = counts.join(boroughs, "borough", "inner")
     rate = X.safe_div(F.col("crime_count") * F.lit(100000.0), "total_population")
     return joined.select(

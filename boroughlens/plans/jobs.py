@@ -341,46 +341,51 @@ def route_disruption_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def crime_data_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First and last event day and event count of the crime fact."""
-    return crime.crime_data_range(T.crime_fact(spark, sf_dir))
+    return crime.crime_data_range(T.crime_counts(spark, sf_dir))
 
 
 def _window(spark, sf_dir, start, end, borough=None) -> DataFrame:
     return crime.crime_in_window(T.crime_fact(spark, sf_dir), start, end, borough)
 
 
+def _counts(spark, sf_dir, start, end, borough=None) -> DataFrame:
+    """What a report that only counts reads of a window."""
+    return crime.crime_in_window(T.crime_counts(spark, sf_dir), start, end, borough)
+
+
 def crime_window_count(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
     """Crime events in an inclusive window, optionally for one borough."""
-    return crime.crime_window_count(_window(spark, sf_dir, start, end, borough))
+    return crime.crime_window_count(_counts(spark, sf_dir, start, end, borough))
 
 
 def crime_by_borough(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
     """Crime events per borough in a window, largest first."""
-    return crime.crime_by_borough(_window(spark, sf_dir, start, end, borough))
+    return crime.crime_by_borough(_counts(spark, sf_dir, start, end, borough))
 
 
 def crime_by_law_category(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
     """Crime events per law category in a window, largest first."""
-    return crime.crime_by_law_category(_window(spark, sf_dir, start, end, borough))
+    return crime.crime_by_law_category(_counts(spark, sf_dir, start, end, borough))
 
 
 def weekday_hour_density(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
     """Crime events per weekday (Sunday = 1) and hour in a window, sparse."""
-    return crime.weekday_hour_density(_window(spark, sf_dir, start, end, borough))
+    return crime.weekday_hour_density(_counts(spark, sf_dir, start, end, borough))
 
 
 def hourly_profile(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
     """Crime events per hour and law category in a window, all boroughs."""
-    return crime.hourly_profile(_window(spark, sf_dir, start, end))
+    return crime.hourly_profile(_counts(spark, sf_dir, start, end))
 
 
 def daily_offense_ranks(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
     """Offenses ranked by events within each day of a window."""
-    return crime.daily_offense_ranks(_window(spark, sf_dir, start, end, borough))
+    return crime.daily_offense_ranks(_counts(spark, sf_dir, start, end, borough))
 
 
 def daily_crime_trend(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
     """Daily crime totals in a window with each day's five leading offenses."""
-    return crime.daily_crime_trend(_window(spark, sf_dir, start, end, borough))
+    return crime.daily_crime_trend(_counts(spark, sf_dir, start, end, borough))
 
 
 def top_offenses(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None, n: int = 10) -> DataFrame:
@@ -390,7 +395,7 @@ def top_offenses(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START
 
 def crime_rate_per_100k(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
     """Crime events per 100,000 residents by borough in a window, highest first."""
-    return crime.crime_rate_per_100k(_window(spark, sf_dir, start, end, borough), T.boroughs(spark, sf_dir))
+    return crime.crime_rate_per_100k(_counts(spark, sf_dir, start, end, borough), T.boroughs(spark, sf_dir))
 
 
 def sample_map_points(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None, n: int = 1500) -> DataFrame:
@@ -438,12 +443,12 @@ def density_heatmap(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_ST
 
 def filing_mix(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
     """Share of window crime by borough, else by law category, else one all-events slice."""
-    return crime.filing_mix(_window(spark, sf_dir, start, end, borough))
+    return crime.filing_mix(_counts(spark, sf_dir, start, end, borough))
 
 
 def headline_metrics(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None) -> DataFrame:
     """Headline figures of a crime window: lead offense with fallbacks, top borough, highest rate and peak cell."""
-    return crime.headline_metrics(_window(spark, sf_dir, start, end, borough), T.boroughs(spark, sf_dir))
+    return crime.headline_metrics(_counts(spark, sf_dir, start, end, borough), T.boroughs(spark, sf_dir))
 
 
 # Avoidability.
@@ -913,7 +918,7 @@ def publish(spark: SparkSession, sf_dir: str, root: str, today: dt.date = TODAY,
     requests, reports, alerts = stored
     facts.build(facts.COMPLAINTS, requests, root)
     facts.build(facts.CRIMES, reports, root)
-    return [*raw, T.CRIME_FACT, T.COMPLAINT_FACT, *refresh_marts(spark, sf_dir, root, requests.drop("day"), alerts.drop("day"), today, now)]
+    return [*raw, T.CRIME_FACT, T.CRIME_COUNTS, T.COMPLAINT_FACT, *refresh_marts(spark, sf_dir, root, requests.drop("day"), alerts.drop("day"), today, now)]
 
 
 def daily_refresh(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, now: dt.datetime = NOW) -> DataFrame:

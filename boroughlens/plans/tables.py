@@ -27,6 +27,7 @@ from boroughlens.sources import conform, feeds, sinks
 # Tables that a refresh keeps in its folder.
 CRIME_FACT = "crime_events"
 COMPLAINT_FACT = "complaints"
+CRIME_COUNTS = "crime_day_counts"
 STREET_SIGNALS = "street_signals"
 TRANSIT_ALERTS = "clean_transit_alerts"
 NTA = "nta_demographics"
@@ -83,6 +84,11 @@ def crime_fact(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_or(spark, folder, CRIME_FACT, lambda: _crime_fact(spark, folder))
 
 
+def crime_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored daily counts of the crime fact, or the fact itself: reports that only count take either."""
+    return _stored_or(spark, folder, CRIME_COUNTS, lambda: crime_fact(spark, folder))
+
+
 def _crime_fact(spark: SparkSession, folder: str) -> DataFrame:
     return silver.clean_crime_events(bronze_crime(spark, folder))
 

@@ -1,5 +1,6 @@
 """Reports answered from published tables equal those from the raw ones."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -12,6 +13,8 @@ REPORTS = [
     jobs.complaint_data_range, jobs.complaint_window_count, jobs.complaints_by_borough, jobs.complaints_daily, jobs.top_complaint_types,
     jobs.complaint_overview, jobs.crime_by_borough, jobs.street_category_scores, jobs.street_rollup, jobs.transit_rollup,
     jobs.avoidability_rankings, jobs.area_advice, jobs.crime_rate_per_100k,
+    jobs.crime_data_range, jobs.crime_window_count, jobs.crime_by_law_category, jobs.density_heatmap, jobs.hourly_profile, jobs.daily_crime_trend,
+    jobs.top_offenses, jobs.filing_mix, jobs.headline_metrics,
 ]
 
 
@@ -28,6 +31,13 @@ def test_reports_over_published_tables(spark, small_dir, published, report):
     assert spark_rows(report(spark, published)) == spark_rows(report(spark, small_dir))
 
 
+def test_counting_reports_read_the_stored_counts_of_their_days(spark, published):
+    report = jobs.crime_by_borough(spark, published, dt.date(2025, 1, 1), dt.date(2025, 1, 31))
+    files = report.inputFiles()
+    assert files and all("/crime_day_counts/" in f for f in files)
+    assert "PartitionFilters: [isnotnull(complaint_date" in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_risk_is_served_from_the_published_model(spark, published):
     rows = jobs.predict_latest_risk(spark, published).collect()
     stored = sinks.read_table(spark, os.path.join(published, "latest_risk_predictions"))
