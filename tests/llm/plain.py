@@ -113,3 +113,18 @@ def divergence(docs: list[tuple], min_docs: int, top: int) -> list[tuple]:
             found.sort(key=lambda r: (-r[1], r[0].encode()))
             rows += [(lang, source, part, item, value, rank) for rank, (item, value) in enumerate(found[:limit], 1)]
     return sorted(rows)
+
+
+def without_repeated_lines(texts):
+    """Texts, in order, without the lines of each pair of neighbouring lines that stands earlier without sharing a line."""
+    first, out = {}, []
+    for n, text in enumerate(texts):
+        lines = text.split("\n")
+        gone = set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            if any(map(str.strip, pair)):
+                at = first.setdefault(pair, (n, i))
+                if at[0] < n or i > at[1] + 1:
+                    gone |= {i, i + 1}
+        out.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+    return out

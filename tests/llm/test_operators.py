@@ -258,6 +258,41 @@ def test_short_passages_of_lines_go_wherever_they_begin(spark):
     assert rows[len(texts) - 2].text == "same\nsame\nend" and rows[len(texts) - 1].text == texts[-1]
 
 
+def test_repeated_lines_match_a_plain_version(spark):
+    # Made-up texts from few lines, so that passages overlap, touch and repeat in one text.
+    rnd = random.Random(9)
+    stock = [f"line {i} {sentences(i, 3)}" for i in range(25)] + ["", " ", "same"]
+    shared = [[rnd.choice(stock) for _ in range(30)] for _ in range(3)]
+    texts = []
+    for i in range(60):
+        own = [f"own {i} {k}" for k in range(rnd.randint(0, 6))]
+        at = rnd.randint(0, len(own))
+        passage = rnd.choice(shared)[rnd.randint(0, 10):rnd.randint(12, 30)] if i % 3 else rnd.choices(stock, k=rnd.randint(1, 8))
+        texts.append("\n".join(own[:at] + passage + own[at:]))
+    rows = [(i, t, "x") for i, t in enumerate([*texts, None, "", texts[1]])] + [(3, texts[3], "again"), (None, texts[4], "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, line string")
+    order = sorted({(-1 if i is None else i, t or "") for i, t, _ in rows})
+    left = plain.without_repeated_lines([t for _, t in order])
+    expected = {(i, t): kept for (i, t), kept in zip(order, left)}
+    got = line_dedup.drop_repeated_chunks(docs).collect()
+    assert sorted((-1 if r.row.doc_id is None else r.row.doc_id, r.row.line, r.text) for r in got) == sorted(
+        (-1 if i is None else i, c, expected[-1 if i is None else i, t or ""]) for i, t, c in rows
+    )
+
+
+def test_line_chunks_resist_shifts():
+    lines = [f"{i} {sentences(i, 4)}" for i in range(200)]
+    chunks = {tuple(lines[a:a + n]) for a, n in line_dedup.chunk_spans(lines)}
+    shifted = ["new", *lines[:90], "inserted", *lines[90:]]
+    again = {tuple(shifted[a:a + n]) for a, n in line_dedup.chunk_spans(shifted)}
+    assert len(chunks) > 20 and len(chunks & again) > 0.8 * len(chunks)
+    assert line_dedup.chunk_spans([]) == []
+
+
+def test_repeated_lines_of_an_empty_table(empty):
+    assert line_dedup.drop_repeated_chunks(empty).count() == 0
+
+
 def test_languages(spark, docs, empty):
     # Made-up languages with their own syllables.
     def text(kind, seed):
