@@ -6,9 +6,9 @@ micro-batch through ``foreachBatch`` in a way that is safe to replay: a
 restarted query re-runs at most the last batch, and re-running a batch
 leaves the same tables.
 
-* ``run_interval_counts`` keeps distinct (interval, request) pairs per batch;
-  the five-minute counts are a query over those pairs.  No watermark is
-  used, so late records still count.
+* ``run_interval_counts`` remembers in the streaming state which requests each
+  five-minute interval has had, and writes how many new ones a batch brings.
+  No watermark is used, so late records still count.
 * ``run_complaint_fact`` and ``run_street_signals`` upsert by ``unique_key``:
   for the keys of a batch they pick the newest version among the stored row
   and the new rows, and rewrite only the day partitions those keys touch.
@@ -34,6 +34,8 @@ INTERVAL = "5 minutes"
 # How a job runs: every five minutes until stopped, or once over what has landed.
 PRODUCTION_TRIGGER = {"processingTime": INTERVAL}
 CATCH_UP = {"availableNow": True}
+# Streaming state that may outgrow an executor's memory.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_request_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,34 +57,34 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict) -> None:
 # Five-minute interval counts.
 
 
-def interval_pairs(batch: DataFrame) -> DataFrame:
-    typed = conform.conform_service_requests(batch)
+def new_interval_requests(records: DataFrame) -> DataFrame:
+    """Each (interval, request) pair of a stream once, however often and in whatever batches the request is fetched."""
+    typed = conform.conform_service_requests(records)
     created = typed.where(F.col("created_date").isNotNull())
-    return created.select(
-        F.window("created_date", INTERVAL).start.alias("interval_start"), "unique_key"
-    ).distinct()
+    return created.select(F.window("created_date", INTERVAL).start.alias("interval_start"), "unique_key").dropDuplicates()
 
 
-def run_interval_counts(spark: SparkSession, landing: str, pairs_path: str, checkpoint: str,
+def run_interval_counts(spark: SparkSession, landing: str, counts_path: str, checkpoint: str,
                         trigger: dict = PRODUCTION_TRIGGER, max_files_per_trigger: int | None = None) -> None:
-    """Stream landed records into a table of distinct (interval, request) pairs.
+    """Stream landed records into a table of the requests that each batch adds to an interval.
 
-    Each batch overwrites its own ``batch_id`` partition, so a replayed batch
-    replaces its earlier output instead of adding to it.
+    The pairs seen so far are kept on disk by the state store.  A replayed
+    batch starts from the state before it and overwrites its own ``batch_id``
+    partition, so it neither loses nor repeats a request.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = interval_pairs(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(pairs_path)
+        added = batch.groupBy("interval_start").agg(F.count(F.lit(1)).alias("added_count")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counts_path)
 
-    _run(read_request_stream(spark, landing, max_files_per_trigger), handle, checkpoint, trigger)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+    _run(new_interval_requests(read_request_stream(spark, landing, max_files_per_trigger)), handle, checkpoint, trigger)
 
 
-def interval_counts(pairs: DataFrame) -> DataFrame:
-    """Distinct requests per five-minute created interval."""
+def interval_counts(added: DataFrame) -> DataFrame:
+    """Distinct requests per five-minute created interval, from what each batch added."""
     return (
-        pairs.select("interval_start", "unique_key").distinct()
-        .groupBy("interval_start")
-        .agg(F.count(F.lit(1)).alias("request_count"))
+        added.groupBy("interval_start")
+        .agg(F.sum("added_count").alias("request_count"))
         .select(
             "interval_start",
             (F.col("interval_start") + F.expr(f"INTERVAL {INTERVAL}")).alias("interval_end"),
