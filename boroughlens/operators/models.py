@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ RISK_TREES, RISK_DEPTH, SEED = 80, 12, 42
 RISK_NUMERIC = [c for c in RISK_INPUTS if c not in ("borough", "is_weekend")]
 RESOLUTION_CATEGORIES = ["complaint_type", "agency", "borough"]
 RESOLUTION_NUMERIC = ["created_month", "created_day_of_week"]
+# How many rows of a category weigh as much as the overall mean.
+CATEGORY_SMOOTHING = 10.0
 
 
 def _risk_frame(df: DataFrame) -> DataFrame:
@@ -172,24 +174,34 @@ def _resolution_frame(df: DataFrame) -> DataFrame:
 
 def train_resolution_model(split: DataFrame) -> PipelineModel:
     """Boosted trees with default settings; evaluation rows serve as the
-    validation set, so only training rows shape the trees."""
+    validation set, so only training rows shape the trees.
+
+    A category enters as the mean resolution time of its training rows, drawn
+    towards the overall mean where there are few of them; one that training has
+    not seen enters as the overall mean.  So trees split thousands of categories
+    with as many bins as any other number.
+    """
     frame = _resolution_frame(split).withColumn("_label", F.col("resolution_hours").cast("double"))
     indexers = [
         StringIndexer(inputCol=f"_c_{c}", outputCol=f"_i_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in RESOLUTION_CATEGORIES
     ]
-    fitted = Pipeline(stages=indexers).fit(frame.where(~F.col("is_eval")))
-    widest = max(len(m.labels) for m in fitted.stages) + 2
-    has_eval = not split.where(F.col("is_eval")).isEmpty()
-    gbt = GBTRegressor(
-        featuresCol="_features", labelCol="_label", predictionCol="prediction", seed=SEED, maxBins=max(32, widest),
+    means = TargetEncoder(
+        inputCols=[f"_i_{c}" for c in RESOLUTION_CATEGORIES], outputCols=[f"_m_{c}" for c in RESOLUTION_CATEGORIES],
+        labelCol="_label", targetType="continuous", smoothing=CATEGORY_SMOOTHING, handleInvalid="keep",
     )
+    fitted = Pipeline(stages=[*indexers, means]).fit(frame.where(~F.col("is_eval")))
+    has_eval = not split.where(F.col("is_eval")).isEmpty()
+    gbt = GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="prediction", seed=SEED)
     if has_eval:
         gbt.setValidationIndicatorCol("is_eval")
+    # The encoder passes on that its inputs were categories; a new expression is a plain number.
+    plain = ", ".join(f"_m_{c} + 0D AS _v_{c}" for c in RESOLUTION_CATEGORIES)
     stages = [
         *fitted.stages,
+        SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"),
         VectorAssembler(
-            inputCols=[f"_i_{c}" for c in RESOLUTION_CATEGORIES] + [f"_n_{c}" for c in RESOLUTION_NUMERIC],
+            inputCols=[f"_v_{c}" for c in RESOLUTION_CATEGORIES] + [f"_n_{c}" for c in RESOLUTION_NUMERIC],
             outputCol="_features", handleInvalid="keep",
         ),
         gbt,

@@ -135,3 +135,19 @@ def test_backtest_never_looks_ahead(spark):
     later = [(*x[:7], 1000) if x[1] >= got[1].window_start + dt.timedelta(days=60) else x for x in rows]
     assert models.resolution_backtest(spark.createDataFrame(later, columns), folds=4, days=60).collect()[1:] == got[1:]
     assert models.resolution_backtest(spark.createDataFrame([], columns)).count() == 0
+
+
+def test_resolution_times_of_thousands_of_types(spark, scratch):
+    # Made-up requests: each of 10,000 complaint types takes its own time; some types come after training only.
+    columns = "unique_key string, complaint_created_date date, created_month bigint, created_day_of_week bigint, borough string, complaint_type string, agency string, resolution_hours bigint, is_eval boolean"
+    day = dt.date(2025, 1, 1)
+    rows = [(f"{i}-{k}", day, 1, 1 + k, "BRONX", f"type {i}", None, i % 100, False) for i in range(10_000) for k in range(3)]
+    rows += [(f"e{i}", day, 1, 1, "BRONX", f"type {i}", "new", i % 100, True) for i in range(0, 10_000, 50)]
+    rows += [(f"u{i}", day, 1, 1, None, f"unseen {i}", None, 50, True) for i in range(20)]
+    split = spark.createDataFrame(rows, columns)
+    model = models.train_resolution_model(split)
+    report = models.resolution_model_report(model, split).first()
+    assert (report.train_rows, report.eval_rows) == (30_000, 220) and report.eval_mae < report.baseline_mae / 2
+    stored = models.load_model(models.save_model(model, f"{scratch}/model"))
+    unseen = [r.predicted_resolution_hours for r in models.predict_resolution(stored, split.where("complaint_type LIKE 'unseen%'")).collect()]
+    assert len(unseen) == 20 and all(25 < guess < 75 for guess in unseen)
