@@ -180,21 +180,35 @@ def crime_rate_per_100k(rows: DataFrame, boroughs: DataFrame) -> DataFrame:
     ).orderBy(F.col("crime_rate_per_100k").desc_nulls_last(), F.col("borough"))
 
 
+#: The most events that a map shows.
+MAX_MAP_POINTS = 5000
+
+
+def _hashed_points(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "complaint_id", "source_dataset", "complaint_date", "borough", "law_category", "offense_description",
+        "premise_type", "latitude", "longitude", X.stable_hash("complaint_id").alias("_h"),
+    )
+
+
+def day_map_points(fact: DataFrame) -> DataFrame:
+    """The geocoded events of each day and borough that a map sample can hold.
+
+    Samples merge: the smallest hashes of a window are among the smallest of its
+    days, so ``sample_map_points`` gives the same over these rows as over the fact.
+    """
+    order = Window.partitionBy("complaint_date", "borough").orderBy("_h", "complaint_id")
+    return _hashed_points(fact).withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= MAX_MAP_POINTS).drop("_h", "_r")
+
+
 def sample_map_points(rows: DataFrame, n: int = 1500) -> DataFrame:
     """The ``n`` geocoded events with the smallest stable id hash.
 
     Each task keeps its own best ``n`` rows before they are merged.
     """
-    if not 1 <= n <= 5000:
-        raise ValueError("n must be in 1..5000")
-    return (
-        rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .select(
-            "complaint_id", "source_dataset", "complaint_date", "borough", "law_category", "offense_description",
-            "premise_type", "latitude", "longitude", X.stable_hash("complaint_id").alias("_h"),
-        )
-        .orderBy("_h", "complaint_id").limit(n).drop("_h")
-    )
+    if not 1 <= n <= MAX_MAP_POINTS:
+        raise ValueError(f"n must be in 1..{MAX_MAP_POINTS}")
+    return _hashed_points(rows).orderBy("_h", "complaint_id").limit(n).drop("_h")
 
 
 def offense_family(offense: Column) -> Column:

@@ -28,8 +28,8 @@ class Fact(NamedTuple):
     day: str
     clean: Callable[[DataFrame], DataFrame]
     cluster: tuple[str, ...]
-    #: Daily counts kept beside the fact: their table, and how they follow from its rows.
-    counts: tuple[str, Callable[[DataFrame], DataFrame]] | None = None
+    #: Tables of daily figures kept beside the fact, and how each follows from its rows.
+    daily: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = ()
 
     def path(self, root: str) -> str:
         return os.path.join(root, self.table)
@@ -39,7 +39,8 @@ class Fact(NamedTuple):
 
 
 COMPLAINTS = Fact("complaint_fact", T.COMPLAINT_FACT, "unique_key", "unique_key", "complaint_created_date", silver.clean_service_requests, ("borough", "complaint_type"))
-CRIMES = Fact("crime_fact", T.CRIME_FACT, "cmplnt_num", "complaint_id", "complaint_date", silver.clean_crime_events, ("borough", "law_category"), (T.CRIME_COUNTS, crime.day_counts))
+CRIMES = Fact("crime_fact", T.CRIME_FACT, "cmplnt_num", "complaint_id", "complaint_date", silver.clean_crime_events, ("borough", "law_category"),
+              ((T.CRIME_COUNTS, crime.day_counts), (T.CRIME_MAP_POINTS, crime.day_map_points)))
 CHANGES = "day date, added_count bigint, removed_count bigint, changed_count bigint, row_count bigint"
 
 
@@ -47,9 +48,8 @@ def build(fact: Fact, raw: DataFrame, root: str) -> None:
     """Write the whole fact and the index of the raw rows (their day is in the column ``day``)."""
     key_days.remember(raw.select(fact.raw_key, "day"), fact.index(root))
     sinks.replace_partitioned(fact.clean(raw.drop("day")), fact.path(root), fact.day, fact.cluster)
-    if fact.counts:
-        table, count = fact.counts
-        sinks.replace_partitioned(count(sinks.read_table(raw.sparkSession, fact.path(root))), os.path.join(root, table), fact.day)
+    for table, summarise in fact.daily:
+        sinks.replace_partitioned(summarise(sinks.read_table(raw.sparkSession, fact.path(root))), os.path.join(root, table), fact.day)
 
 
 def state(fact: Fact, raw: DataFrame) -> DataFrame:
@@ -92,8 +92,7 @@ def follow(fact: Fact, raw: DataFrame, reloaded: Column, before: DataFrame, root
         return spark.createDataFrame([], CHANGES)
     kept = stored.where(key_days.on_days(fact.day, touched)).join(differing.select(F.col("key").alias(fact.key)), fact.key, "left_anti")
     rows = sinks.rewrite_days(kept.unionByName(differing.where("now IS NOT NULL").select("now.*")), fact.path(root), fact.day, touched, fact.cluster)
-    if fact.counts:
-        table, count = fact.counts
-        sinks.rewrite_days(count(rows), os.path.join(root, table), fact.day, touched)
+    for table, summarise in fact.daily:
+        sinks.rewrite_days(summarise(rows), os.path.join(root, table), fact.day, touched)
     sizes = rows.groupBy(F.col(fact.day).alias("of")).agg(F.count(F.lit(1)).alias("row_count"))
     return counts.join(sizes, F.col("day").eqNullSafe(F.col("of")), "left").select("day", "added_count", "removed_count", "changed_count", F.coalesce("row_count", F.lit(0)).alias("row_count"))

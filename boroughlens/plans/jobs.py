@@ -400,7 +400,7 @@ def crime_rate_per_100k(spark: SparkSession, sf_dir: str, start: dt.date = WINDO
 
 def sample_map_points(spark: SparkSession, sf_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, borough: str | None = None, n: int = 1500) -> DataFrame:
     """Repeatable sample of up to n geocoded events in a window, by stable id hash."""
-    return crime.sample_map_points(_window(spark, sf_dir, start, end, borough), n)
+    return crime.sample_map_points(crime.crime_in_window(T.crime_map_points(spark, sf_dir), start, end, borough), n)
 
 
 def latest_window(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, days: int = 90) -> DataFrame:
@@ -918,7 +918,7 @@ def publish(spark: SparkSession, sf_dir: str, root: str, today: dt.date = TODAY,
     requests, reports, alerts = stored
     facts.build(facts.COMPLAINTS, requests, root)
     facts.build(facts.CRIMES, reports, root)
-    return [*raw, T.CRIME_FACT, T.CRIME_COUNTS, T.COMPLAINT_FACT, *refresh_marts(spark, sf_dir, root, requests.drop("day"), alerts.drop("day"), today, now)]
+    return [*raw, T.CRIME_FACT, T.CRIME_COUNTS, T.CRIME_MAP_POINTS, T.COMPLAINT_FACT, *refresh_marts(spark, sf_dir, root, requests.drop("day"), alerts.drop("day"), today, now)]
 
 
 def daily_refresh(spark: SparkSession, sf_dir: str, today: dt.date = TODAY, now: dt.datetime = NOW) -> DataFrame:

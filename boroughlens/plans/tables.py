@@ -28,6 +28,7 @@ from boroughlens.sources import conform, feeds, sinks
 CRIME_FACT = "crime_events"
 COMPLAINT_FACT = "complaints"
 CRIME_COUNTS = "crime_day_counts"
+CRIME_MAP_POINTS = "crime_day_map_points"
 STREET_SIGNALS = "street_signals"
 TRANSIT_ALERTS = "clean_transit_alerts"
 NTA = "nta_demographics"
@@ -89,6 +90,11 @@ def crime_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_or(spark, folder, CRIME_COUNTS, lambda: crime_fact(spark, folder))
 
 
+def crime_map_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored map points of each day, or the fact itself: a map sample takes either."""
+    return _stored_or(spark, folder, CRIME_MAP_POINTS, lambda: crime_fact(spark, folder))
+
+
 def _crime_fact(spark: SparkSession, folder: str) -> DataFrame:
     return silver.clean_crime_events(bronze_crime(spark, folder))
 

@@ -5,7 +5,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from boroughlens.operators import crime
 from boroughlens.plans import facts, jobs
 from boroughlens.plans import tables as T
 from boroughlens.sources import key_days, sinks
@@ -38,8 +37,9 @@ def test_facts_equal_a_rebuild_after_each_run(spark, odd_dir, scratch):
         for fact in (facts.COMPLAINTS, facts.CRIMES):
             now[fact.name] = by_key(fact, sinks.read_table(spark, fact.path(root)))
             assert now[fact.name] == by_key(fact, rebuilt(spark, fact, root))
-        counts = sinks.read_table(spark, os.path.join(root, T.CRIME_COUNTS))
-        assert spark_rows(counts) == spark_rows(crime.day_counts(sinks.read_table(spark, facts.CRIMES.path(root))).select(*counts.columns))
+        for table, summarise in facts.CRIMES.daily:
+            daily = sinks.read_table(spark, os.path.join(root, table))
+            assert spark_rows(daily) == spark_rows(summarise(sinks.read_table(spark, facts.CRIMES.path(root))).select(*daily.columns))
         if before:
             want = {}
             for fact in (facts.COMPLAINTS, facts.CRIMES):

@@ -14,7 +14,7 @@ REPORTS = [
     jobs.complaint_overview, jobs.crime_by_borough, jobs.street_category_scores, jobs.street_rollup, jobs.transit_rollup,
     jobs.avoidability_rankings, jobs.area_advice, jobs.crime_rate_per_100k,
     jobs.crime_data_range, jobs.crime_window_count, jobs.crime_by_law_category, jobs.density_heatmap, jobs.hourly_profile, jobs.daily_crime_trend,
-    jobs.top_offenses, jobs.filing_mix, jobs.headline_metrics,
+    jobs.top_offenses, jobs.filing_mix, jobs.headline_metrics, jobs.sample_map_points,
 ]
 
 
@@ -38,6 +38,14 @@ def test_counting_reports_read_the_stored_counts_of_their_days(spark, published)
     assert "PartitionFilters: [isnotnull(complaint_date" in report._jdf.queryExecution().executedPlan().toString()
 
 
+def test_map_samples_read_the_stored_points_of_their_days(spark, small_dir, published):
+    window = dt.date(2025, 1, 1), dt.date(2025, 3, 31)
+    for args in ((*window, None, 40), (*window, "queens", 7)):
+        served = jobs.sample_map_points(spark, published, *args)
+        assert all("/crime_day_map_points/" in f for f in served.inputFiles())
+        assert served.count() and spark_rows(served) == spark_rows(jobs.sample_map_points(spark, small_dir, *args))
+
+
 def test_risk_is_served_from_the_published_model(spark, published):
     rows = jobs.predict_latest_risk(spark, published).collect()
     stored = sinks.read_table(spark, os.path.join(published, "latest_risk_predictions"))
