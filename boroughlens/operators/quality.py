@@ -11,7 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def check_not_null(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+#: Columns of the published tables that must not be NULL.
+REQUIRED = {
+    "clean_service_requests": ("unique_key", "complaint_created_date"),
+    "street_signals": ("unique_key", "signal_date", "signal_category"),
+    "clean_transit_alerts": ("alert_id", "snapshot_date", "borough_hint"),
+    "clean_crime_events": ("complaint_id", "complaint_date"),
+    "clean_census_tracts": ("tract_geoid",),
+    "clean_tract_crosswalk": ("tract_geoid", "nta_code"),
+    "nta_demographics": ("nta_code",),
+    "avoidability_scores": ("borough", "avoidability_score"),
+    "crime_risk_features": ("feature_date", "borough", "hour", "crime_pressure_score"),
+    "predict_latest_risk": ("predicted_crime_pressure_score",),
+}
+
+
+def check_not_null(tables: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
     """``tables`` maps a table name to (frame, columns that must not be NULL)."""
     parts = []
     for name, (df, cols) in tables.items():

@@ -829,20 +829,19 @@ def _published(spark: SparkSession, sf_dir: str, now: dt.datetime):
 
 
 def check_not_null(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
-    """The declared not-NULL checks of the published tables with their NULL counts."""
-    t = _published(spark, sf_dir, now)
-    return quality.check_not_null({
-        "clean_service_requests": (t["clean_service_requests"], ["unique_key", "complaint_created_date"]),
-        "street_signals": (t["street_signals"], ["unique_key", "signal_date", "signal_category"]),
-        "clean_transit_alerts": (t["clean_transit_alerts"], ["alert_id", "snapshot_date", "borough_hint"]),
-        "clean_crime_events": (t["clean_crime_events"], ["complaint_id", "complaint_date"]),
-        "clean_census_tracts": (t["clean_census_tracts"], ["tract_geoid"]),
-        "clean_tract_crosswalk": (t["clean_tract_crosswalk"], ["tract_geoid", "nta_code"]),
-        "nta_demographics": (t["nta_demographics"], ["nta_code"]),
-        "avoidability_scores": (t["avoidability_scores"], ["borough", "avoidability_score"]),
-        "crime_risk_features": (_feature_table(spark, sf_dir), ["feature_date", "borough", "hour", "crime_pressure_score"]),
-        "predict_latest_risk": (_predictions(spark, sf_dir), ["predicted_crime_pressure_score"]),
-    })
+    """The declared not-NULL checks of the published tables with their NULL counts.
+
+    What a refresh counted while it wrote its tables is not counted again.
+    """
+    tables = {
+        **{name: lambda df=df: df for name, df in _published(spark, sf_dir, now).items()},
+        "crime_risk_features": lambda: _feature_table(spark, sf_dir),
+        "predict_latest_risk": lambda: _predictions(spark, sf_dir),
+    }
+    known = T.stored(spark, sf_dir, T.NULL_COUNTS)
+    counted = set() if known is None else {r[0] for r in known.select("table_name").distinct().collect()}
+    fresh = quality.check_not_null({name: (tables[name](), columns) for name, columns in quality.REQUIRED.items() if name not in counted})
+    return fresh if known is None else fresh.unionByName(known.withColumn("passed", F.col("null_count") == 0))
 
 
 def check_unique(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
@@ -871,21 +870,25 @@ def refresh_marts(spark: SparkSession, sources: str, root: str, requests: DataFr
     run over ``root``.
     """
     written: list[str] = []
+    nulls: list[tuple[str, str, int]] = []
 
-    def put(name: str, df: DataFrame, day_col: str | None = None, cluster=()) -> DataFrame:
-        path = os.path.join(root, name)
+    def put(name: str, df: DataFrame, day_col: str | None = None, cluster=(), check: str | None = None) -> DataFrame:
+        path, check = os.path.join(root, name), check or name
+        required = quality.REQUIRED.get(check, ())
         if day_col:
             # The whole table is rebuilt: days without rows must go as well.
-            sinks.replace_partitioned(df, path, day_col, cluster)
+            found = sinks.replace_partitioned(df, path, day_col, cluster, required)
         else:
-            sinks.replace_table(df, path, cluster)
+            found = sinks.replace_table(df, path, cluster, required)
+        nulls.extend((check, column, n) for column, n in found.items())
         written.append(name)
         return sinks.read_table(spark, path)
 
     fact, complaint_fact = (sinks.read_table(spark, f.path(root)) for f in (facts.CRIMES, facts.COMPLAINTS))
     signals = put(T.STREET_SIGNALS, silver.street_signals(requests, now), "signal_date", ("borough", "signal_category"))
     clean_alerts = put(T.TRANSIT_ALERTS, silver.clean_transit_alerts(alerts, spark), "snapshot_date", ("borough_hint",))
-    nta = demographics.nta_demographics(T.census_tracts(spark, sources), T.crosswalk(spark, sources))
+    tracts, crosswalk = put(T.TRACTS, T.census_tracts(spark, sources)), put(T.CROSSWALK, T.crosswalk(spark, sources))
+    nta = demographics.nta_demographics(tracts, crosswalk)
     boroughs = demographics.borough_demographics(put(T.NTA, nta))
     put(T.SCORES, avoidability.avoidability_scores(
         avoidability.street_rollup(avoidability.street_category_scores(signals)), avoidability.crime_pressure_scores(fact),
@@ -895,11 +898,12 @@ def refresh_marts(spark: SparkSession, sources: str, root: str, requests: DataFr
     written.append(T.RISK_FEATURES)
     rows = sinks.read_table(spark, os.path.join(root, T.RISK_FEATURES))
     write_risk_model(rows, os.path.join(root, T.RISK_MODEL), now)
-    put("latest_risk_predictions", models.predict_latest_risk(models.load_model(os.path.join(root, T.RISK_MODEL, "model")), rows))
+    put("latest_risk_predictions", models.predict_latest_risk(models.load_model(os.path.join(root, T.RISK_MODEL, "model")), rows), check="predict_latest_risk")
     resolved = features.resolution_features(complaint_fact)
     model = models.train_resolution_model(features.resolution_split(resolved, today))
     models.save_model(model, os.path.join(session.new_run_dir(spark, "resolution_model"), "model"))
     put("predictions_resolution_time", models.predict_resolution(model, resolved), cluster=("borough", "complaint_type"))
+    put(T.NULL_COUNTS, spark.createDataFrame(nulls, "table_name string, column_name string, null_count bigint"))
     return written
 
 

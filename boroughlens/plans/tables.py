@@ -31,9 +31,12 @@ CRIME_COUNTS = "crime_day_counts"
 CRIME_MAP_POINTS = "crime_day_map_points"
 STREET_SIGNALS = "street_signals"
 TRANSIT_ALERTS = "clean_transit_alerts"
+TRACTS = "clean_census_tracts"
+CROSSWALK = "clean_tract_crosswalk"
 NTA = "nta_demographics"
 RAW_REQUESTS = "bronze_service_requests"
 SCORES = "avoidability_scores"
+NULL_COUNTS = "null_counts"
 RISK_FEATURES = "crime_risk_features"
 RISK_MODEL = "crime_risk_model"
 
@@ -138,7 +141,7 @@ def census_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_tracts(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.clean_census_tracts(census_bronze(spark, folder))
+    return _stored_or(spark, folder, TRACTS, lambda: silver.clean_census_tracts(census_bronze(spark, folder)))
 
 
 def crosswalk_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +150,7 @@ def crosswalk_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crosswalk(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.clean_tract_crosswalk(crosswalk_bronze(spark, folder))
+    return _stored_or(spark, folder, CROSSWALK, lambda: silver.clean_tract_crosswalk(crosswalk_bronze(spark, folder)))
 
 
 def nta(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boroughlens import session
@@ -95,12 +95,34 @@ def rewrite_days(df: DataFrame, path: str, day_col: str, days: list, cluster_by:
     return rows
 
 
-def replace_partitioned(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str, ...] = ()) -> None:
-    """Replace a whole day-partitioned table; days that ``df`` lacks go."""
+def _watch_nulls(df: DataFrame, required: tuple[str, ...]) -> tuple[DataFrame, Observation | None]:
+    """``df`` with a count of the NULLs in ``required`` that fills while the rows are written.
+
+    The rows must not be shuffled afterwards: only tasks that write count once
+    even if they are run again.
+    """
+    if not required:
+        return df, None
+    seen = Observation()
+    return df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in required]), seen
+
+
+def _nulls(seen: Observation | None, required: tuple[str, ...]) -> dict[str, int]:
+    found = seen.get if seen else {}
+    return {c: found.get(c) or 0 for c in required}
+
+
+def replace_partitioned(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str, ...] = (), required: tuple[str, ...] = ()) -> dict[str, int]:
+    """Replace a whole day-partitioned table; days that ``df`` lacks go.
+
+    Returns how many NULLs were written to each column of ``required``.
+    """
+    rows, seen = _watch_nulls(df.hint("rebalance", day_col), required)
     (
-        df.hint("rebalance", day_col).sortWithinPartitions(day_col, *cluster_by)
+        rows.sortWithinPartitions(day_col, *cluster_by)
         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day_col).parquet(path)
     )
+    return _nulls(seen, required)
 
 
 def replace_range(
@@ -134,10 +156,12 @@ def replace_range(
     _empty_days(stale, df, path, day_col)
 
 
-def replace_table(df: DataFrame, path: str, cluster_by: tuple[str, ...] = ()) -> None:
-    """Truncate and load."""
-    out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
+def replace_table(df: DataFrame, path: str, cluster_by: tuple[str, ...] = (), required: tuple[str, ...] = ()) -> dict[str, int]:
+    """Truncate and load.  Returns how many NULLs were written to each column of ``required``."""
+    rows, seen = _watch_nulls(df, required)
+    out = rows.sortWithinPartitions(*cluster_by) if cluster_by else rows
     out.write.mode("overwrite").parquet(path)
+    return _nulls(seen, required)
 
 
 def append_table(df: DataFrame, path: str, day_col: str, cluster_by: tuple[str, ...] = ()) -> None:

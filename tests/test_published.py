@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from boroughlens.operators import quality
 from boroughlens.plans import jobs
 from boroughlens.sources import sinks
 from compare import spark_rows
@@ -61,6 +62,19 @@ def test_risk_is_served_from_the_published_model(spark, published):
         assert s.min_score <= s.predicted_crime_pressure_score <= s.max_score and s.tree_stddev >= 0
 
 
+def test_checks_over_published_tables(spark, published):
+    checks = jobs.check_not_null(spark, published)
+    got = {(r.table_name, r.column_name): (r.null_count, r.passed) for r in checks.collect()}
+    assert set(got) == {(name, column) for name, columns in quality.REQUIRED.items() for column in columns}
+    assert all(passed == (n == 0) for n, passed in got.values())
+    files = {f.split(f"{published}/")[-1].split("/")[0] for f in checks.inputFiles()}
+    assert files == {"null_counts", "complaints", "crime_events", "crime_risk_features"}
+    for name in ("street_signals", "clean_transit_alerts", "nta_demographics", "avoidability_scores"):
+        table = sinks.read_table(spark, os.path.join(published, name))
+        assert all(got[name, c][0] == table.where(f"{c} IS NULL").count() for c in quality.REQUIRED[name])
+    assert jobs.check_unique(spark, published).count() == 0
+
+
 def test_borough_reports(spark, small_dir, published):
     got = {(r.report, r.borough): r.value for r in jobs.borough_reports(spark, published).collect()}
     assert {b: v for (name, b), v in got.items() if name == "crimes"} == {r.borough: r.crime_count for r in jobs.crime_by_borough(spark, small_dir).collect()}

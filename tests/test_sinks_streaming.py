@@ -48,6 +48,16 @@ def test_replace_days_keeps_window_days_without_rows(spark, scratch):
     assert sorted((r.day, r.v) for r in spark.read.parquet(path).collect()) == [(d1, "new0"), (d2, "old1")]
 
 
+def test_nulls_are_counted_while_writing(spark, scratch):
+    day = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([(day, None), (day, "a"), (None, None), (day, "b")], "day date, v string")
+    path = os.path.join(scratch, "t")
+    for df, want in ((rows, {"v": 2, "day": 1}), (rows.limit(0), {"v": 0, "day": 0}), (rows.where("false"), {"v": 0, "day": 0})):
+        assert sinks.replace_table(df, path, ("v",), ("v", "day")) == want
+        assert sinks.replace_partitioned(df, f"{path}_days", "day", ("v",), ("v", "day")) == want
+    assert sinks.replace_table(rows, path) == {} and sinks.read_table(spark, path).count() == 4
+
+
 def _versions(spark):
     # Made-up 311 versions: key 1 changes status and moves day; key 2 repeats exactly.
     f = [dt.datetime(2024, 1, 1, h) for h in range(6)]
