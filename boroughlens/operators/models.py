@@ -10,6 +10,7 @@ are filled with means learned from training rows only.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
@@ -26,6 +27,20 @@ RESOLUTION_CATEGORIES = ["complaint_type", "agency", "borough"]
 RESOLUTION_NUMERIC = ["created_month", "created_day_of_week"]
 # How many rows of a category weigh as much as the overall mean.
 CATEGORY_SMOOTHING = 10.0
+# How many training rows a task holds while trees grow.
+ROWS_PER_TASK = 32_768
+
+
+def in_few_tasks(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows`` dealt by their key to tasks of about ``ROWS_PER_TASK`` rows.
+
+    While trees grow, each task sends sums for every node that its rows reach:
+    a table of many small files would send them once for each handful of files.
+    A row's task and place follow from its key, so the random draws of a fit do
+    not depend on how the table is stored.
+    """
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    return rows.repartition(max(1, tasks), *key).sortWithinPartitions(*key)
 
 
 def _risk_frame(df: DataFrame) -> DataFrame:

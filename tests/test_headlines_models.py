@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boroughlens.operators import features, headlines, models
+from boroughlens.plans import jobs
 from boroughlens.sources import feeds
 
 
@@ -113,6 +114,21 @@ def test_risk_forest_beats_the_mean(spark):
     assert preds.count() == 48 and preds.where("predicted_crime_pressure_score IS NULL").count() == 0
 
 
+def test_risk_forest_ignores_how_its_table_is_stored(spark, scratch, monkeypatch):
+    monkeypatch.setattr(models, "RISK_TREES", 3)
+    rows = spark.range(4800).select(
+        F.date_add(F.lit(dt.date(2025, 1, 1)), (F.col("id") / 48).cast("int")).alias("feature_date"),
+        F.when(F.col("id") % 2 == 0, "BRONX").otherwise("QUEENS").alias("borough"), F.expr("id div 2 % 24").alias("hour"),
+        F.expr("pmod(xxhash64(id), 9)").alias("crime_pressure_score"), F.lit(False).alias("is_weekend"),
+        *[F.expr(f"pmod(xxhash64(id, '{c}'), 50)").alias(c) for c in models.RISK_NUMERIC if c != "hour"],
+    )
+    reports = []
+    for files in (1, 40):
+        jobs.write_risk_model(rows.repartition(files), f"{scratch}/{files}", jobs.NOW)
+        reports.append(spark.read.parquet(f"{scratch}/{files}/report").first())
+    assert reports[0] == reports[1]
+
+
 def test_backtest_never_looks_ahead(spark):
     draw, first = random.Random(3), dt.date(2025, 1, 1)
     columns = "unique_key string, complaint_created_date date, created_month bigint, created_day_of_week bigint, borough string, complaint_type string, agency string, resolution_hours bigint"
