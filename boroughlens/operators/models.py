@@ -25,6 +25,7 @@ RISK_TREES, RISK_DEPTH, SEED = 80, 12, 42
 RISK_NUMERIC = [c for c in RISK_INPUTS if c not in ("borough", "is_weekend")]
 RESOLUTION_CATEGORIES = ["complaint_type", "agency", "borough"]
 RESOLUTION_NUMERIC = ["created_month", "created_day_of_week"]
+RESOLUTION_INPUTS = [*(f"_c_{c}" for c in RESOLUTION_CATEGORIES), *(f"_n_{c}" for c in RESOLUTION_NUMERIC)]
 # How many rows of a category weigh as much as the overall mean.
 CATEGORY_SMOOTHING = 10.0
 # How many training rows a task holds while trees grow.
@@ -187,6 +188,18 @@ def _resolution_frame(df: DataFrame) -> DataFrame:
     )
 
 
+def _alike(frame: DataFrame) -> DataFrame:
+    """Rows with the same inputs as one row: how many they are, and their mean label.
+
+    Trees that lessen the squared error split both tables alike, as what varies
+    among rows with the same inputs stays together.  So their fit grows with the
+    combinations of inputs, not with the requests.  Evaluation rows keep their
+    own labels: the error on them says when to stop.
+    """
+    own = F.when(F.col("is_eval"), F.col("_label")).alias("_own")
+    return frame.groupBy(*RESOLUTION_INPUTS, "is_eval", own).agg(F.count(F.lit(1)).cast("double").alias("_weight"), F.avg("_label").alias("_label")).drop("_own")
+
+
 def train_resolution_model(split: DataFrame) -> PipelineModel:
     """Boosted trees with default settings; evaluation rows serve as the
     validation set, so only training rows shape the trees.
@@ -197,32 +210,35 @@ def train_resolution_model(split: DataFrame) -> PipelineModel:
     with as many bins as any other number.
     """
     frame = _resolution_frame(split).withColumn("_label", F.col("resolution_hours").cast("double"))
-    indexers = [
-        StringIndexer(inputCol=f"_c_{c}", outputCol=f"_i_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in RESOLUTION_CATEGORIES
-    ]
-    means = TargetEncoder(
-        inputCols=[f"_i_{c}" for c in RESOLUTION_CATEGORIES], outputCols=[f"_m_{c}" for c in RESOLUTION_CATEGORIES],
-        labelCol="_label", targetType="continuous", smoothing=CATEGORY_SMOOTHING, handleInvalid="keep",
-    )
-    fitted = Pipeline(stages=[*indexers, means]).fit(frame.where(~F.col("is_eval")))
-    has_eval = not split.where(F.col("is_eval")).isEmpty()
-    gbt = GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="prediction", seed=SEED)
-    if has_eval:
-        gbt.setValidationIndicatorCol("is_eval")
-    # The encoder passes on that its inputs were categories; a new expression is a plain number.
-    plain = ", ".join(f"_m_{c} + 0D AS _v_{c}" for c in RESOLUTION_CATEGORIES)
-    stages = [
-        *fitted.stages,
-        SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"),
-        VectorAssembler(
-            inputCols=[f"_v_{c}" for c in RESOLUTION_CATEGORIES] + [f"_n_{c}" for c in RESOLUTION_NUMERIC],
-            outputCol="_features", handleInvalid="keep",
-        ),
-        gbt,
-    ]
-    fit_rows = frame if has_eval else frame.where(~F.col("is_eval"))
-    return Pipeline(stages=stages).fit(fit_rows)
+    alike = _alike(frame).persist()
+    try:
+        indexers = Pipeline(stages=[
+            StringIndexer(inputCol=f"_c_{c}", outputCol=f"_i_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
+            for c in RESOLUTION_CATEGORIES
+        ]).fit(alike.where(~F.col("is_eval")))
+        means = TargetEncoder(
+            inputCols=[f"_i_{c}" for c in RESOLUTION_CATEGORIES], outputCols=[f"_m_{c}" for c in RESOLUTION_CATEGORIES],
+            labelCol="_label", targetType="continuous", smoothing=CATEGORY_SMOOTHING, handleInvalid="keep",
+        ).fit(indexers.transform(frame.where(~F.col("is_eval"))))
+        has_eval = not alike.where(F.col("is_eval")).isEmpty()
+        gbt = GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="prediction", weightCol="_weight", seed=SEED)
+        if has_eval:
+            gbt.setValidationIndicatorCol("is_eval")
+        # The encoder passes on that its inputs were categories; a new expression is a plain number.
+        plain = ", ".join(f"_m_{c} + 0D AS _v_{c}" for c in RESOLUTION_CATEGORIES)
+        stages = [
+            *indexers.stages, means,
+            SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"),
+            VectorAssembler(
+                inputCols=[f"_v_{c}" for c in RESOLUTION_CATEGORIES] + [f"_n_{c}" for c in RESOLUTION_NUMERIC],
+                outputCol="_features", handleInvalid="keep",
+            ),
+            gbt,
+        ]
+        fit_rows = alike if has_eval else alike.where(~F.col("is_eval"))
+        return Pipeline(stages=stages).fit(in_few_tasks(fit_rows, *RESOLUTION_INPUTS, "is_eval", "_label"))
+    finally:
+        alike.unpersist()
 
 
 def score_resolution(model: PipelineModel, rows: DataFrame) -> DataFrame:

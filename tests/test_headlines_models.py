@@ -129,6 +129,20 @@ def test_risk_forest_ignores_how_its_table_is_stored(spark, scratch, monkeypatch
     assert reports[0] == reports[1]
 
 
+def test_resolution_trees_grow_from_rows_with_equal_inputs(spark, monkeypatch):
+    sizes, fit = [], models.in_few_tasks
+    monkeypatch.setattr(models, "in_few_tasks", lambda rows, *key: sizes.append(rows.count()) or fit(rows, *key))
+    split = spark.range(20_000).select(
+        F.col("id").cast("string").alias("unique_key"), F.lit(dt.date(2025, 1, 1)).alias("complaint_created_date"), F.lit(1).alias("created_month"),
+        (F.col("id") % 7).alias("created_day_of_week"), F.lit("BRONX").alias("borough"), F.expr("concat('type ', id % 10)").alias("complaint_type"),
+        F.lit(None).cast("string").alias("agency"), F.expr("id % 10 * 20 + id % 7 + pmod(xxhash64(id), 5)").alias("resolution_hours"), F.lit(False).alias("is_eval"),
+    )
+    scored = models.predict_resolution(models.train_resolution_model(split), split)
+    assert sizes == [70]
+    means = scored.groupBy("complaint_type").agg(F.avg("actual_resolution_hours").alias("is"), F.avg("predicted_resolution_hours").alias("guess")).collect()
+    assert all(r["guess"] == pytest.approx(r["is"], abs=1) for r in means)
+
+
 def test_backtest_never_looks_ahead(spark):
     draw, first = random.Random(3), dt.date(2025, 1, 1)
     columns = "unique_key string, complaint_created_date date, created_month bigint, created_day_of_week bigint, borough string, complaint_type string, agency string, resolution_hours bigint"
