@@ -37,3 +37,9 @@ def test_two_place_rounding_is_half_away_from_zero(spark, values):
     got = [r.r for r in df.select(X.round_half_away("v", 2).alias("r")).collect()]
     want = [float(decimal.Decimal(repr(v * 100.0)).quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP)) / 100.0 for v in values]
     assert got == want
+
+
+def test_strip_takes_outer_space_only(spark):
+    """White space before a line separator is inner text, as the separator itself stays."""
+    row = spark.createDataFrame([(" \t\x0b a \u2028", "\r\n\f")], "t string, u string").select(X.strip("t"), X.strip("u")).first()
+    assert tuple(row) == ("a \u2028", "")
