@@ -1,10 +1,11 @@
 """Crimes close to street signals, in place and time.
 
-Places are put into grid cells as wide as the search radius, and days into
-blocks as long as the search time, so everything near a signal lies in its own
-cell and block or a neighbouring one.  Events and signals at the same spot and
-day are counted together before they meet: a busy building costs one row a day,
-however many records it has.
+Places are put into grid cells twice as wide as the search radius, and days
+into blocks half as long as the search time.  A signal lies in one cell and
+block; a crime is copied to those within its reach, two along each side and
+three in time.  Events and
+signals at the same spot and day are counted together before they meet: a busy
+building costs one row a day, however many records it has.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from boroughlens.operators.avoidability import LATE_NIGHT_HOURS
 from boroughlens.operators.silver import NYC_LAT, NYC_LON
 
 EARTH_RADIUS_M = 6_371_000
+SIGNAL_COLUMNS = ("unique_key", "signal_date", "borough", "signal_category", "latitude", "longitude")
 
 
 def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -27,11 +29,10 @@ def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Co
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def cells(radius_m: float) -> tuple[Column, Column]:
-    """Grid cell of the columns ``latitude`` and ``longitude``; points of the city within the radius lie in neighbouring cells."""
+def reach(radius_m: float) -> tuple[float, float]:
+    """Degrees of latitude and longitude within which all points of the city lie that are closer than the radius."""
     high = math.degrees(max(radius_m, 1.0) / EARTH_RADIUS_M) * 1.001
-    wide = high / math.cos(math.radians(NYC_LAT[1] + high))
-    return F.floor(F.col("latitude") / high), F.floor(F.col("longitude") / wide)
+    return high, high / math.cos(math.radians(NYC_LAT[1] + high))
 
 
 def crime_near_signals(signals: DataFrame, events: DataFrame, radius_m: float = 250, days: int = 30) -> DataFrame:
@@ -44,24 +45,20 @@ def crime_near_signals(signals: DataFrame, events: DataFrame, radius_m: float =
     if radius_m < 0 or days < 0:
         raise ValueError("radius and days must not be negative")
     located = signals.where(F.col("latitude").between(*NYC_LAT) & F.col("longitude").between(*NYC_LON))
-    row, column = cells(radius_m)
-    block = lambda day: F.floor(F.unix_date(day) / (days + 1))
-    around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    crimes = (
-        events.groupBy("latitude", "longitude", F.col("complaint_date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("complaint_hour").isin(LATE_NIGHT_HOURS)).alias("late"))
-        .select("latitude", "longitude", "day", "n", "late", row.alias("row"), column.alias("column"), block("day").alias("block"))
+    high, wide = reach(radius_m)
+    axes = {"row": ("latitude", high, 2 * high), "column": ("longitude", wide, 2 * wide)}
+    block = lambda day: F.floor(F.unix_date(day) / (days // 2 + 1))
+    crimes = events.groupBy("latitude", "longitude", F.col("complaint_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("complaint_hour").isin(LATE_NIGHT_HOURS)).alias("late")
+    ).withColumn("block", F.explode(F.sequence(block(F.date_sub("day", days)), block(F.col("day")))))
+    for name, (place, far, size) in axes.items():
+        crimes = crimes.withColumn(name, F.explode(F.sequence(F.floor((F.col(place) - far) / size), F.floor((F.col(place) + far) / size))))
+    spots = located.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "signal_date").distinct().select(
+        "*", F.floor(F.col("lat") / axes["row"][2]).alias("row"), F.floor(F.col("lon") / axes["column"][2]).alias("column"), block("signal_date").alias("block"),
     )
-    spots = (
-        located.select("latitude", "longitude", "signal_date").distinct()
-        .withColumn("r", F.explode(around)).withColumn("c", F.explode(around)).withColumn("b", F.explode(F.array(F.lit(0), F.lit(1))))
-        .select(
-            F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "signal_date",
-            (row + F.col("r")).alias("row"), (column + F.col("c")).alias("column"), (block("signal_date") + F.col("b")).alias("block"),
-        )
-    )
-    near = crimes.join(spots, ["row", "column", "block"]).where(
+    near = spots.join(crimes, ["row", "column", "block"]).where(
         F.col("day").between(F.col("signal_date"), F.date_add("signal_date", days))
+        & (F.abs(F.col("lat") - F.col("latitude")) <= high) & (F.abs(F.col("lon") - F.col("longitude")) <= wide)
         & (distance_m(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude")) <= radius_m)
     )
     counts = near.groupBy(F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "signal_date").agg(F.sum("n").alias("n"), F.sum("late").alias("late"))

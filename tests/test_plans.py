@@ -66,3 +66,8 @@ def test_several_figures_share_one_pass(spark, small_dir, name, table):
 def test_crime_history_reads_stored_daily_totals(spark, small_dir):
     p = plan(jobs.rolling_crime_history(spark, small_dir))
     assert "police_complaints" not in p and "WindowGroupLimit" not in p
+
+
+def test_crimes_near_signals_read_stored_signals(spark, small_dir):
+    """Signals are needed twice: for their places, and for the rows that get the counts."""
+    assert not [f for f in jobs.crime_near_signals(spark, small_dir).inputFiles() if "service_requests" in f]
