@@ -9,6 +9,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from boroughlens.operators import silver
 from boroughlens.plans import jobs
 
 
@@ -68,6 +69,16 @@ def test_crime_history_reads_stored_daily_totals(spark, small_dir):
     assert "police_complaints" not in p and "WindowGroupLimit" not in p
 
 
+def test_checks_clean_each_table_once(spark, small_dir, monkeypatch):
+    """Borough scores stand on the tables that are checked, and are not made from the raw ones again."""
+    calls = []
+    for name in ("street_signals", "clean_crime_events", "clean_transit_alerts"):
+        clean = getattr(silver, name)
+        monkeypatch.setattr(silver, name, lambda *args, name=name, clean=clean: calls.append(name) or clean(*args))
+    jobs.check_unique(spark, small_dir)
+    assert sorted(calls) == ["clean_crime_events", "clean_transit_alerts", "street_signals"]
+
+
 def test_crimes_near_signals_read_stored_signals(spark, small_dir):
     """Signals are needed twice: for their places, and for the rows that get the counts."""
     assert not [f for f in jobs.crime_near_signals(spark, small_dir).inputFiles() if "service_requests" in f]
