@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boroughlens.llm.batches import map_texts, others, text_key
-from boroughlens.llm.storage import land
+from boroughlens.llm.storage import land, lent
 
 WINDOW = 35
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -177,18 +177,19 @@ def repeated_windows(docs: DataFrame, text: str = "text", window: int = WINDOW)
     """
     content = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(text_key(content).alias("key"), content.alias("text"))
-    anchors = land(map_texts(keyed, "text", [F.col("key")], "start int, node long, context long", lambda: _graph(window)), "anchors")
-    nodes = (
-        anchors.groupBy("node")
-        .agg(F.count("*").alias("places"), F.count("context").alias("inner"), F.min("context").alias("least"), F.max("context").alias("most"))
-        .where("places > 1")
-        .select("node", F.expr("cast(places = inner AND least = most AS int)").alias("through"))
-    )
-    flags = anchors.join(nodes, "node").groupBy("key").agg(F.collect_set(F.expr("2L * start + through")).alias("flags"))
-    judged = land(
-        map_texts(keyed.join(flags, "key"), "text", [F.col("key")], "known array<int>, starts array<int>, hashes array<long>", lambda: _windows(window), [F.col("flags")]),
-        "windows",
-    )
+    graph = map_texts(keyed, "text", [F.col("key")], "start int, node long, context long", lambda: _graph(window))
+    with lent(graph, "anchors") as anchors:  # one for every dozen words or so
+        nodes = (
+            anchors.groupBy("node")
+            .agg(F.count("*").alias("places"), F.count("context").alias("inner"), F.min("context").alias("least"), F.max("context").alias("most"))
+            .where("places > 1")
+            .select("node", F.expr("cast(places = inner AND least = most AS int)").alias("through"))
+        )
+        flags = anchors.join(nodes, "node").groupBy("key").agg(F.collect_set(F.expr("2L * start + through")).alias("flags"))
+        judged = land(
+            map_texts(keyed.join(flags, "key"), "text", [F.col("key")], "known array<int>, starts array<int>, hashes array<long>", lambda: _windows(window), [F.col("flags")]),
+            "windows",
+        )
     open_ = judged.select("key", F.posexplode("starts").alias("i", "start"), "hashes").select("key", "start", F.expr("hashes[2 * i]").alias("a"), F.expr("hashes[2 * i + 1]").alias("b"))
     twice = open_.groupBy("a", "b").count().where("count > 1").select("a", "b")
     found = open_.join(twice, ["a", "b"], "left_semi").select("key", F.array("start", F.col("start") + 1).alias("runs"))

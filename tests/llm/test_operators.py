@@ -9,12 +9,14 @@ import textwrap
 import zlib
 from collections import Counter
 from importlib import metadata
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from boroughlens import session
 from boroughlens.llm import bpe, exact_dedup, language, licences, line_dedup, packing, quality, simhash, substring_dedup, url_rules
 from boroughlens.llm.components import components
 
@@ -186,6 +188,15 @@ def test_repeated_spans_of_shuffled_passages(spark, seed):
     assert [plain.WORD.findall(r.text) for r in sorted(rows, key=lambda r: r.row.doc_id)] == plain.repeated_spans(texts)
 
 
+def test_repeated_spans_give_up_their_anchors(spark, docs):
+    def written() -> set:
+        return {str(p) for p in Path(session.storage_root(spark).removeprefix("file:")).glob("boroughlens/anchors-*/*.parquet")}
+
+    before = written()
+    assert substring_dedup.repeated_windows(docs).count() > 0
+    assert sum(spark.read.parquet(p).count() for p in written() - before) == 0
+
+
 def test_packing(docs, empty):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     rows = packing.pack_documents(docs, path, capacity=256, with_ids=True).collect()
