@@ -43,3 +43,11 @@ def test_only_a_missing_path_counts_as_no_table(spark, scratch):
         file.write("not a table")
     with pytest.raises(Exception, match="broken"):
         sinks.stored_table(spark, broken)
+
+
+def test_source_times_are_parsed_as_they_are(spark):
+    texts = ["2024-01-01T13:05:00.000", "2024-02-30T00:00:00", "2024-01-01 13:05:00", "T", "", None]
+    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select(X.parse_source_ts("t").cast("string").alias("t"))
+    assert [r.t for r in parsed.collect()] == ["2024-01-01 13:05:00"] + [None] * 5
+    # Rewriting each text first took longer than parsing it.
+    assert "replace" not in parsed._jdf.queryExecution().optimizedPlan().toString()
